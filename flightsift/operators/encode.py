@@ -11,18 +11,20 @@ so a hot value never moves more than one row per partition. Indices come from
 a window over the counted dictionary, whose size is the number of distinct
 values, not the number of rows.
 
-Applying a dictionary is one equi-join per column. The size of each column's
-dictionary is known after fitting; a column with at most
-``broadcast_max_values`` values is joined by broadcast (no shuffle of the big
-table), a larger one by a shuffle join, where adaptive execution splits skewed
-values.
+Applying a dictionary needs no shuffle of the big table when the
+dictionaries are small: their sizes are known after fitting, and when they
+hold at most ``broadcast_max_values`` values in all, the values are handed to
+MLlib's ``StringIndexerModel``, which looks each row up in a hash map shipped
+with the tasks. Its nominal metadata is removed, so learners treat indices as
+ordered numbers. A column with a larger dictionary is joined to it by a
+shuffle join instead, where adaptive execution splits skewed values.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,16 +74,27 @@ class CategoryDictionary:
         mode = invalid or self.invalid
         if mode not in INVALID_MODES:
             raise ValueError(f"invalid must be one of {INVALID_MODES}")
+        small = [c for c in self.columns if self.sizes.get(c, 0) <= self.broadcast_max_values]
+        if sum(self.sizes.get(c, 0) for c in small) > self.broadcast_max_values:
+            small = []
         out = df
-        for column in self.columns:
+        if small:
+            # dictionaries of checked size ride along with the tasks; no join, no shuffle
+            # one single-column model per column: the multi-column model gives every
+            # column the first column's label count as its index for unseen values
+            labels = self.labels(small)
+            out = out.drop(*[index_name(c) for c in small if index_name(c) in out.columns])
+            for c in small:
+                model = StringIndexerModel.from_labels(labels[c], inputCol=c, outputCol=index_name(c),
+                                                       handleInvalid=mode)
+                out = model.transform(out).withMetadata(index_name(c), {})
+        for column in [c for c in self.columns if c not in small]:
             target = index_name(column)
-            lookup = (self.dictionary.where(F.col("column_name") == F.lit(column))
-                      .select(F.col("value").alias("__value"),
-                              F.col("category_index").alias("__index")))
-            if self.sizes.get(column, 0) <= self.broadcast_max_values:
-                lookup = F.broadcast(lookup)
             how = "inner" if mode == "skip" else "left"
-            joined = out.join(lookup, quoted(column).cast("string") == F.col("__value"), how)
+            value = quoted(column).cast("string")
+            lookup = (self.dictionary.where(F.col("column_name") == F.lit(column))
+                      .select(F.col("value").alias("__value"), F.col("category_index").alias("__index")))
+            joined = out.join(lookup, value == F.col("__value"), how)
             if mode == "keep":
                 index = F.coalesce(F.col("__index"), F.lit(float(self.sizes.get(column, 0))))
             elif mode == "error":
@@ -94,6 +107,21 @@ class CategoryDictionary:
             out = joined.select(*kept, index.cast("double").alias(target))
         return out
 
+    def labels(self, cols: list[str]) -> dict[str, list[str]]:
+        """The values of each column in index order (dictionaries of checked size only)."""
+        if not hasattr(self, "_labels"):
+            self._labels = {}
+        missing = [c for c in cols if c not in self._labels]
+        if missing:
+            rows = (self.dictionary.where(F.col("column_name").isin(missing))
+                    .select("column_name", "value", "category_index").collect())
+            grouped: dict[str, list[tuple[float, str]]] = {c: [] for c in missing}
+            for r in rows:
+                grouped[r["column_name"]].append((r["category_index"], r["value"]))
+            for c in missing:
+                self._labels[c] = [v for _, v in sorted(grouped[c])]
+        return {c: self._labels[c] for c in cols}
+
 
 def fit_categories(df: DataFrame, cols: list[str], invalid: str = "keep",
                    broadcast_max_values: int = BROADCAST_MAX_VALUES) -> CategoryDictionary:

@@ -9,7 +9,10 @@ distributed way instead:
 1. rows are first counted per (group, score), so ties and repeated rows
    collapse with map-side combining;
 2. the counted cells are range-partitioned on (group, score); each range is
-   a bucket, and buckets are ordered like the scores they hold;
+   a bucket, and buckets are ordered like the scores they hold. The bucket
+   ids are checkpointed to the shared checkpoint folder, because range
+   bounds come from sampling and must not change between the two uses below
+   or when a lost task is recomputed;
 3. a window inside each (group, bucket) gives the local prefix, a window over
    the per-bucket totals (at most ``buckets`` rows per group) gives each
    bucket's offset, and a broadcast join of those offsets, whose size is
@@ -24,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
 from .clean import quoted
 
 NUM_BINS = 1000
@@ -38,8 +42,9 @@ def prefix_sums(cells: DataFrame, group_cols: list[str], order_col: str, value_c
     spark = cells.sparkSession
     n = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                        spark.sparkContext.defaultParallelism)
+    ensure_checkpoint_dir(spark)
     ranged = cells.repartitionByRange(n, *[F.col(g) for g in group_cols], F.col(order_col)) \
-        .withColumn("__bucket", F.spark_partition_id())
+        .withColumn("__bucket", F.spark_partition_id()).checkpoint()
     local = Window.partitionBy(*group_cols, "__bucket").orderBy(order_col) \
         .rowsBetween(Window.unboundedPreceding, -1)
     with_local = ranged.select(

@@ -23,15 +23,14 @@ one grouped aggregation, which makes its parameters checkable exactly.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC,
                                        LogisticRegression, NaiveBayes, RandomForestClassifier)
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +39,8 @@ from .metrics import roc_auc
 
 SEED = 42
 FEATURES = "features"
+FIT_PARALLELISM = 6
+"""Fits submitted at once by cross-validation and by the comparison jobs."""
 
 KINDS = ("logistic", "tree", "forest", "gbt", "naive_bayes", "svc")
 CLASSIFIER_NAMES = {
@@ -106,50 +107,87 @@ def predict(model: PipelineModel, df: DataFrame, kind: str, keep: list[str] | No
 
 @dataclass
 class CrossValidation:
-    """Per-fold held-out results and the model refitted on all training rows."""
+    """Per-fold held-out results, every grid point's mean AUC and the refitted model."""
 
     folds: DataFrame
     model: PipelineModel
     best_params: dict
+    grid_scores: list[tuple[dict, float | None]]
+
+
+def expand_grid(grid: dict[str, list] | None) -> list[dict]:
+    """Every combination of the listed parameter values ([{}] for no grid)."""
+    maps = [{}]
+    for name, values in (grid or {}).items():
+        maps = [{**m, name: v} for m in maps for v in values]
+    return maps
+
+
+def exact_auc(scored: DataFrame, label: str, score: str = "score") -> float | None:
+    """Exact ROC area of one scored table, as a number."""
+    row = roc_auc(scored.withColumn("__all", F.lit(0)), ["__all"], label, score).first()
+    return None if row is None else row["auc"]
+
+
+def run_parallel(tasks: list, parallelism: int) -> list:
+    """Run independent Spark fits from a thread pool; results in task order.
+
+    Each task submits its own jobs, so small iterative fits overlap instead of
+    queueing behind each other's scheduling delays; on a cluster the jobs
+    share executors under the session's scheduler.
+    """
+    if parallelism <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
 
 
 def cross_validate(train: DataFrame, kind: str, features: list[str], label: str, fold_col: str,
-                   weight: str | None = None, seed: int = SEED, grid: list[dict] | None = None,
-                   parallelism: int = 1) -> CrossValidation:
+                   weight: str | None = None, seed: int = SEED, grid: dict[str, list] | None = None,
+                   folds: int = 5, parallelism: int = FIT_PARALLELISM) -> CrossValidation:
     """k-fold cross-validation on the folds in ``fold_col``, then a refit on every row.
 
     Folds come from the data (for instance from the record key), so all
-    copies of an oversampled record share a fold. MLlib's CrossValidator picks
-    the best grid point by binned AUC and refits it; each fold's model then
-    scores its held-out rows for an exact AUC, ties counting half.
+    copies of an oversampled record share a fold. For every grid point and
+    fold, a model is fitted on the other folds and scores the held-out fold
+    with the exact ROC area (ties counting half); the grid point with the
+    best mean AUC is refitted on all training rows. Fits run concurrently.
     """
-    pipeline = make_pipeline(kind, features, label, weight, seed)
-    classifier = pipeline.getStages()[-1]
-    builder = ParamGridBuilder()
-    maps = [{}]
-    if grid:
-        for name, values in grid[0].items():
-            builder = builder.addGrid(classifier.getParam(name), values)
-        maps = builder.build()
-    metric_col = "rawPrediction"
-    evaluator = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol=metric_col,
-                                              metricName="areaUnderROC")
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=maps, evaluator=evaluator,
-                        foldCol=fold_col, collectSubModels=True, parallelism=parallelism, seed=seed)
-    fitted = cv.fit(train)
-    best = max(range(len(maps)), key=lambda i: fitted.avgMetrics[i])
-    fold_values = sorted(r[0] for r in train.select(fold_col).distinct().collect())
-    per_fold = None
-    for f, sub in zip(fold_values, fitted.subModels):
-        held = train.where(quoted(fold_col) == f)
-        scored = predict(sub[best], held, kind, keep=[label])
-        auc = roc_auc(scored.withColumn("__fold", F.lit(f)), ["__fold"], label, "score")
-        rows = held.agg(F.count(F.lit(1)).alias("rows_held_out")).withColumn("__fold", F.lit(f))
-        result = rows.join(auc.select("__fold", "auc"), "__fold", "left")
-        per_fold = result if per_fold is None else per_fold.unionByName(result)
-    best_params = {p.name: v for p, v in maps[best].items()}
-    folds = per_fold.select(F.col("__fold").cast("int").alias("fold"), "rows_held_out", "auc")
-    return CrossValidation(folds, fitted.bestModel, best_params)
+    maps = expand_grid(grid)
+    fold_values = list(range(folds))
+
+    def fold_task(params: dict, f: int):
+        def run():
+            fit_rows = train.where(quoted(fold_col) != f)
+            held = train.where(quoted(fold_col) == f)
+            model = fit_classifier(fit_rows, kind, features, label, weight, seed, **params)
+            scored = predict(model, held, kind, keep=[label])
+            stats = scored.agg(F.count(F.lit(1)).alias("n")).first()
+            return int(stats["n"]), exact_auc(scored, label)
+        return run
+
+    tasks = [fold_task(m, f) for m in maps for f in fold_values]
+    single = len(maps) == 1
+    if single:
+        tasks.append(lambda: fit_classifier(train, kind, features, label, weight, seed))
+    results = run_parallel(tasks, parallelism)
+    per_map = [results[i * folds:(i + 1) * folds] for i in range(len(maps))]
+
+    def mean_auc(rows):
+        values = [a for _, a in rows if a is not None]
+        return sum(values) / len(values) if values else None
+
+    grid_scores = [(m, mean_auc(rows)) for m, rows in zip(maps, per_map)]
+    best = max(range(len(maps)), key=lambda i: -1.0 if grid_scores[i][1] is None else grid_scores[i][1])
+    if single:
+        model = results[-1]
+    else:
+        model = fit_classifier(train, kind, features, label, weight, seed, **maps[best])
+    spark = train.sparkSession
+    fold_rows = [(f, n, a) for f, (n, a) in zip(fold_values, per_map[best])]
+    folds_df = spark.createDataFrame(fold_rows, "fold int, rows_held_out bigint, auc double")
+    return CrossValidation(folds_df, model, dict(maps[best]), grid_scores)
 
 
 def naive_bayes_parameters(train: DataFrame, features: list[str], label: str,

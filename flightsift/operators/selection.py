@@ -66,21 +66,40 @@ def _per_feature(df: DataFrame, cols: list[str], parts: dict[str, callable],
     return long.select("feature", *extra, *[F.col(f"__s.{k}").alias(k) for k in parts])
 
 
+def _class_long(df: DataFrame, label: str, cols: list[str]) -> DataFrame:
+    """(feature, label, rows, mean, variance) for each feature and class present.
+
+    One grouped aggregation on the label (two groups, so the shuffle carries
+    two rows per partition); the variance of a class whose values are all
+    equal is exactly 0, which a merged variance can miss by rounding.
+    """
+    y = quoted(label)
+
+    def stats(c: Column) -> Column:
+        x = c.cast("double")
+        variance = F.when((F.count(x) >= 2) & (F.min(x) == F.max(x)), F.lit(0.0)).otherwise(F.var_samp(x))
+        return F.struct(F.avg(x).alias("mean"), variance.alias("variance"))
+
+    grouped = df.groupBy(y.cast("int").alias("label")).agg(
+        F.count(F.lit(1)).alias("rows"), *[stats(quoted(c)).alias(c) for c in cols])
+    long = grouped.unpivot(ids=["label", "rows"], values=list(cols), variableColumnName="feature",
+                           valueColumnName="__s")
+    return long.select("feature", "label", "rows", F.col("__s.mean").alias("mean"),
+                       F.col("__s.variance").alias("variance"))
+
+
 def _class_stats(df: DataFrame, label: str, cols: list[str]) -> DataFrame:
     """Per feature: class sizes n0, n1, class means m0, m1, sample variances v0, v1."""
-    y = quoted(label)
+    long = _class_long(df, label, cols)
 
-    def in_class(k):
-        return lambda c: F.when(y == F.lit(k), c.cast("double"))
+    def pick(value: str, k: int) -> Column:
+        return F.max(F.when(F.col("label") == k, F.col(value)))
 
-    parts = {
-        "m0": lambda c: F.avg(in_class(0)(c)),
-        "m1": lambda c: F.avg(in_class(1)(c)),
-        "v0": lambda c: F.var_samp(in_class(0)(c)),
-        "v1": lambda c: F.var_samp(in_class(1)(c)),
-    }
-    extra = {"n0": F.count_if(y == F.lit(0)), "n1": F.count_if(y == F.lit(1))}
-    return _per_feature(df, cols, parts, extra)
+    wide = long.groupBy("feature").agg(
+        F.coalesce(pick("rows", 0), F.lit(0)).alias("n0"), F.coalesce(pick("rows", 1), F.lit(0)).alias("n1"),
+        pick("mean", 0).alias("m0"), pick("mean", 1).alias("m1"),
+        pick("variance", 0).alias("v0"), pick("variance", 1).alias("v1"))
+    return wide
 
 
 def class_moments(df: DataFrame, label: str, cols: list[str]) -> DataFrame:
@@ -88,12 +107,7 @@ def class_moments(df: DataFrame, label: str, cols: list[str]) -> DataFrame:
 
     Variance has divisor rows - 1 and is NULL for a class with fewer than two rows.
     """
-    stats = _class_stats(df, label, cols)
-    zero = stats.select("feature", F.lit(0).alias("label"), F.col("n0").alias("rows"),
-                        F.col("m0").alias("mean"), F.col("v0").alias("variance"))
-    one = stats.select("feature", F.lit(1).alias("label"), F.col("n1").alias("rows"),
-                       F.col("m1").alias("mean"), F.col("v1").alias("variance"))
-    return zero.unionByName(one).where(F.col("rows") > 0)
+    return _class_long(df, label, cols)
 
 
 def fisher_scores(df: DataFrame, label: str, cols: list[str]) -> DataFrame:
@@ -129,10 +143,21 @@ def mad_scores(df: DataFrame, label: str, cols: list[str]) -> DataFrame:
     return _rank(scored, [F.col("score").desc(), F.col("feature").asc()])
 
 
+def _varies(c: Column) -> Column:
+    """True when a column takes at least two values (exact, unlike a rounded variance)."""
+    return F.min(c) != F.max(c)
+
+
 def _pearson(x: Column, y: Column) -> Column:
-    """Pearson's r as an aggregate; NULL when undefined or not finite, clipped to [-1, 1]."""
+    """Pearson's r as an aggregate; NULL when undefined or not finite, clipped to [-1, 1].
+
+    A constant column is detected exactly (its minimum equals its maximum):
+    Spark's merged variance of a constant column can be a rounding residue
+    rather than 0.
+    """
     r = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
-    return F.when(_finite(r), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    defined = _varies(x) & _varies(y) & _finite(r)
+    return F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def label_correlations(df: DataFrame, label: str, cols: list[str]) -> DataFrame:

@@ -50,13 +50,34 @@ def _categorical_needed(features: list[str], categorical: list[str]) -> list[str
     return [c for c in categorical if E.index_name(c) in wanted]
 
 
+ROWS_PER_PARTITION = 500_000
+"""Target rows per partition of a written train or test table.
+
+Iterative learners run one job per iteration, so on small tables the
+per-task cost dominates: fewer, larger partitions train faster, and the
+concurrent fits of cross-validation keep the cores busy. Large tables still
+get one partition per ``ROWS_PER_PARTITION`` rows.
+"""
+
+
+def read_sized(spark: SparkSession, path: str, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Read a written Parquet table with partitions sized by its row count.
+
+    The count comes from the Parquet footers; the resizing is a coalesce, so
+    it moves no rows between executors.
+    """
+    df = spark.read.parquet(path)
+    rows = df.count()
+    wanted = max(1, -(-rows // rows_per_partition))
+    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
+
+
 def _write_pair(spark: SparkSession, train: DataFrame, test: DataFrame, name: str,
                 features: list[str]) -> Datasets:
     path = fresh_output_dir(spark, name)
-    cores = spark.sparkContext.defaultParallelism
-    train.repartition(cores).write.mode("errorifexists").parquet(f"{path}/train")
-    test.repartition(cores).write.mode("errorifexists").parquet(f"{path}/test")
-    return Datasets(spark.read.parquet(f"{path}/train"), spark.read.parquet(f"{path}/test"),
+    train.write.mode("errorifexists").parquet(f"{path}/train")
+    test.write.mode("errorifexists").parquet(f"{path}/test")
+    return Datasets(read_sized(spark, f"{path}/train"), read_sized(spark, f"{path}/test"),
                     features, path)
 
 

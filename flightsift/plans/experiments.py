@@ -36,6 +36,8 @@ FOLD = "fold"
 ACTUALS_LIST = "with_actuals"
 SCHEDULE_LIST = "schedule_place"
 PREDICTION_OUTPUT = [FL.KEY, LABEL, "score", "prediction"]
+CLASSIFIER_PARALLELISM = 3
+"""Classifiers cross-validated at once; each runs its own fold fits concurrently."""
 
 
 @dataclass
@@ -120,10 +122,11 @@ def naive_bayes_scores(spark: SparkSession, folder: str) -> DataFrame:
 def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Five-fold AUC of each classifier on training flights, folds keyed by record; then a refit."""
     inputs = inputs_for_list(spark, folder)
-    parts = []
-    for kind in M.KINDS:
-        cv = M.cross_validate(inputs.train, kind, inputs.features, LABEL, FOLD, weight_for(kind))
-        parts.append(cv.folds.withColumn("classifier", F.lit(M.CLASSIFIER_NAMES[kind])))
+    def run(kind):
+        return lambda: M.cross_validate(inputs.train, kind, inputs.features, LABEL, FOLD,
+                                        weight_for(kind)).folds.withColumn(
+            "classifier", F.lit(M.CLASSIFIER_NAMES[kind]))
+    parts = M.run_parallel([run(kind) for kind in M.KINDS], CLASSIFIER_PARALLELISM)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -143,15 +146,18 @@ def train_evaluate_job(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validate and refit six classifiers, score the test flights, write confusion and metric tables."""
     inputs = inputs_for_list(spark, folder)
     root = fresh_output_dir(spark, "train_evaluate")
-    reports = []
-    for kind in M.KINDS:
-        cv = M.cross_validate(inputs.train, kind, inputs.features, LABEL, FOLD, weight_for(kind))
-        scored = M.predict(cv.model, inputs.test, kind, keep=[FL.KEY, LABEL])
-        report = evaluate(scored, {"classifier": M.CLASSIFIER_NAMES[kind]})
-        report.write.mode("overwrite").parquet(f"{root}/reports/{kind}")
-        written = spark.read.parquet(f"{root}/reports/{kind}")
-        written.select("tp", "fp", "fn", "tn").write.mode("overwrite").parquet(f"{root}/confusion/{kind}")
-        reports.append(written)
+    def run(kind):
+        def task():
+            cv = M.cross_validate(inputs.train, kind, inputs.features, LABEL, FOLD, weight_for(kind))
+            scored = M.predict(cv.model, inputs.test, kind, keep=[FL.KEY, LABEL])
+            report = evaluate(scored, {"classifier": M.CLASSIFIER_NAMES[kind]})
+            report.write.mode("overwrite").parquet(f"{root}/reports/{kind}")
+            written = spark.read.parquet(f"{root}/reports/{kind}")
+            written.select("tp", "fp", "fn", "tn").write.mode("overwrite") \
+                .parquet(f"{root}/confusion/{kind}")
+            return written
+        return task
+    reports = M.run_parallel([run(kind) for kind in M.KINDS], CLASSIFIER_PARALLELISM)
     metrics = reports[0]
     for r in reports[1:]:
         metrics = metrics.unionByName(r)
@@ -172,13 +178,19 @@ def leakage_ablation(spark: SparkSession, folder: str) -> DataFrame:
     results = {}
     for list_name in (ACTUALS_LIST, SCHEDULE_LIST):
         inputs = inputs_for_list(spark, folder, list_name)
-        parts = [_auc_of(inputs, kind) for kind in M.KINDS]
+        def run(kind, list_name=list_name, inputs=inputs):
+            def task():
+                path = f"{root}/{list_name}/{kind}"
+                _auc_of(inputs, kind).write.parquet(path)
+                return spark.read.parquet(path)
+            return task
+        parts = M.run_parallel([run(kind) for kind in M.KINDS], M.FIT_PARALLELISM)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        out.write.parquet(f"{root}/{list_name}")
+        out.write.parquet(f"{root}/{list_name}/all")
         inputs.release()
-        results[list_name] = spark.read.parquet(f"{root}/{list_name}")
+        results[list_name] = spark.read.parquet(f"{root}/{list_name}/all")
     actual = results[ACTUALS_LIST].select("classifier", F.col("auc").alias("auc_with_actuals"))
     sched = results[SCHEDULE_LIST].select("classifier", F.col("auc").alias("auc_schedule_only"))
     return actual.join(sched, "classifier", "full")
@@ -192,13 +204,17 @@ def duplicate_leakage_ablation(spark: SparkSession, folder: str) -> DataFrame:
         inputs = inputs_for_list(spark, folder, ACTUALS_LIST, mode)
         test_rows = inputs.test.agg(F.count(F.lit(1))).scalar()
         positive_share = inputs.test.agg(F.avg(F.col(LABEL).cast("double"))).scalar()
-        for kind in M.KINDS:
-            scored = fit_and_score(inputs, kind)
-            report = evaluate(scored, {"mode": mode, "classifier": M.CLASSIFIER_NAMES[kind]})
-            path = f"{root}/{mode}/{kind}"
-            report.select("mode", "classifier", "auc", "precision", "recall").write.parquet(path)
-            parts.append(spark.read.parquet(path).withColumns(
-                {"test_rows": test_rows, "test_positive_share": positive_share}))
+        def run(kind, mode=mode, inputs=inputs):
+            def task():
+                scored = fit_and_score(inputs, kind)
+                report = evaluate(scored, {"mode": mode, "classifier": M.CLASSIFIER_NAMES[kind]})
+                path = f"{root}/{mode}/{kind}"
+                report.select("mode", "classifier", "auc", "precision", "recall").write.parquet(path)
+                return spark.read.parquet(path)
+            return task
+        for part in M.run_parallel([run(kind) for kind in M.KINDS], M.FIT_PARALLELISM):
+            parts.append(part.withColumns({"test_rows": test_rows,
+                                           "test_positive_share": positive_share}))
         inputs.release()
     out = parts[0]
     for p in parts[1:]:
@@ -238,12 +254,15 @@ def compare_selectors_job(spark: SparkSession, folder: str) -> DataFrame:
     for selector in SELECTORS:
         features = select_features(train_prep, selector)
         inputs = model_inputs(D.prepare_datasets(prep, features, "train_only"))
-        for kind in M.KINDS:
-            scored = fit_and_score(inputs, kind)
-            report = evaluate(scored, {"selector": selector, "classifier": M.CLASSIFIER_NAMES[kind]})
-            path = f"{root}/{selector}/{kind}"
-            report.write.parquet(path)
-            parts.append(spark.read.parquet(path))
+        def run(kind, selector=selector, inputs=inputs):
+            def task():
+                scored = fit_and_score(inputs, kind)
+                report = evaluate(scored, {"selector": selector, "classifier": M.CLASSIFIER_NAMES[kind]})
+                path = f"{root}/{selector}/{kind}"
+                report.write.parquet(path)
+                return spark.read.parquet(path)
+            return task
+        parts.extend(M.run_parallel([run(kind) for kind in M.KINDS], M.FIT_PARALLELISM))
         inputs.release()
     out = parts[0]
     for p in parts[1:]:
@@ -267,20 +286,22 @@ def grid_search_cv(spark: SparkSession, folder: str) -> DataFrame:
     """Tune each classifier over a small grid with keyed five-fold CV, refit the best, score test."""
     inputs = inputs_for_list(spark, folder)
     root = fresh_output_dir(spark, "grid_search")
-    parts = []
-    for kind in M.KINDS:
-        cv = M.cross_validate(inputs.train, kind, inputs.features, LABEL, FOLD, weight_for(kind),
-                              grid=[GRIDS[kind]])
-        scored = M.predict(cv.model, inputs.test, kind, keep=[FL.KEY, LABEL])
-        auc = V.roc_auc(scored.withColumn("classifier", F.lit(M.CLASSIFIER_NAMES[kind])),
-                        ["classifier"], LABEL, "score")
-        cv_auc = cv.folds.agg(F.avg("auc")).scalar()
-        best = ", ".join(f"{k}={v}" for k, v in sorted(cv.best_params.items()))
-        part = auc.select("classifier", F.lit(best).alias("best_params"), cv_auc.alias("cv_auc"),
-                          F.col("auc").alias("test_auc"))
-        path = f"{root}/{kind}"
-        part.write.parquet(path)
-        parts.append(spark.read.parquet(path))
+    def run(kind):
+        def task():
+            cv = M.cross_validate(inputs.train, kind, inputs.features, LABEL, FOLD, weight_for(kind),
+                                  grid=GRIDS[kind])
+            scored = M.predict(cv.model, inputs.test, kind, keep=[FL.KEY, LABEL])
+            auc = V.roc_auc(scored.withColumn("classifier", F.lit(M.CLASSIFIER_NAMES[kind])),
+                            ["classifier"], LABEL, "score")
+            cv_auc = cv.folds.agg(F.avg("auc")).scalar()
+            best = ", ".join(f"{k}={v}" for k, v in sorted(cv.best_params.items()))
+            part = auc.select("classifier", F.lit(best).alias("best_params"), cv_auc.alias("cv_auc"),
+                              F.col("auc").alias("test_auc"))
+            path = f"{root}/{kind}"
+            part.write.parquet(path)
+            return spark.read.parquet(path)
+        return task
+    parts = M.run_parallel([run(kind) for kind in M.KINDS], CLASSIFIER_PARALLELISM)
     inputs.release()
     out = parts[0]
     for p in parts[1:]:
