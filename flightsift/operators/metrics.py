@@ -134,10 +134,10 @@ def roc_auc_binned(pred: DataFrame, group_cols: list[str], label: str, score: Co
     curve = per_bin.select(*group_cols, "__bin", "n0", "n1",
                            F.sum("n0").over(upto).alias("fp"), F.sum("n1").over(upto).alias("tp"))
     curve = curve.join(totals, group_cols)
-    fpr = F.col("fp") / F.col("negatives")
-    tpr = F.col("tp") / F.col("positives")
-    prev_fpr = (F.col("fp") - F.col("n0")) / F.col("negatives")
-    prev_tpr = (F.col("tp") - F.col("n1")) / F.col("positives")
+    fpr = F.try_divide(F.col("fp").cast("double"), F.col("negatives"))
+    tpr = F.try_divide(F.col("tp").cast("double"), F.col("positives"))
+    prev_fpr = F.try_divide((F.col("fp") - F.col("n0")).cast("double"), F.col("negatives"))
+    prev_tpr = F.try_divide((F.col("tp") - F.col("n1")).cast("double"), F.col("positives"))
     area = curve.groupBy(*group_cols, "negatives", "positives").agg(
         F.sum((fpr - prev_fpr) * (tpr + prev_tpr) / 2.0).alias("__area"))
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0), F.col("__area"))

@@ -3,9 +3,10 @@
 Every scorer aggregates the whole input once and reshapes the small result:
 
 * ``class_moments``, ``fisher_scores``, ``class_gap_scores``, ``mad_scores``
-  and ``label_correlations`` are one global aggregation with a handful of
-  buffers per feature (partial aggregation on every partition, a final merge
-  of one row per partition), then an ``unpivot`` to one row per feature.
+  and ``label_correlations`` unpivot the features to (feature, value) cells
+  in the scan's pipeline and aggregate them grouped by feature (and class),
+  with partial aggregation on every partition, so the shuffle carries one
+  row per feature and partition.
 * ``chi_square_scores`` unpivots the features to (feature, value) cells and
   counts them per class with map-side combining, so the shuffle carries one
   row per distinct (feature, value) per partition, however hot a value is.
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.stats import chi_square_p_value
-from .clean import FRACTIONAL_TYPES, quoted
+from .clean import quoted
 from .encode import VectorAssembler, index_name
 
 P_VALUE_FLOOR = 1e-300
@@ -42,50 +43,40 @@ def _finite(c: Column) -> Column:
 def _rank(df: DataFrame, order: list[Column], name: str = "rank",
           rank_when: Column | None = None) -> DataFrame:
     """Rank the rows of a small score table (one row per feature)."""
-    w = Window.orderBy(*order)
     if rank_when is None:
-        return df.withColumn(name, F.row_number().over(w).cast("int"))
-    ranked = df.where(rank_when).withColumn(name, F.row_number().over(w).cast("int"))
-    rest = df.where(~rank_when | rank_when.isNull()).withColumn(name, F.lit(None).cast("int"))
-    return ranked.unionByName(rest)
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    eligible = F.coalesce(rank_when, F.lit(False))
+    w = Window.orderBy(F.when(eligible, 0).otherwise(1), *order)
+    return df.withColumn(name, F.when(eligible, F.row_number().over(w)).cast("int"))
 
 
-def _per_feature(df: DataFrame, cols: list[str], parts: dict[str, callable],
-                 extra: dict[str, Column] | None = None) -> DataFrame:
-    """One aggregation over ``df``, reshaped to one row per feature.
+def _cells(df: DataFrame, cols: list[str], ids: dict[str, Column] | None = None) -> DataFrame:
+    """(ids..., feature, x): one row per input row and feature, x the value as a double.
 
-    ``parts`` maps an output field to a function of a feature column giving
-    an aggregate expression; ``extra`` holds aggregates shared by all features.
+    Aggregating these cells grouped by feature keeps a few small buffers per
+    group, so the aggregation stays inside whole-stage code generation; one
+    wide aggregate with buffers for every feature would exceed the generated
+    code's field limit and run interpreted. The unpivot is a narrow step, and
+    the partial aggregation after it leaves one row per feature and partition.
     """
-    extra = extra or {}
-    aggs = [F.struct(*[fn(quoted(c)).alias(k) for k, fn in parts.items()]).alias(c) for c in cols]
-    aggs += [e.alias(k) for k, e in extra.items()]
-    wide = df.agg(*aggs)
-    long = wide.unpivot(ids=list(extra), values=list(cols), variableColumnName="feature",
-                        valueColumnName="__s")
-    return long.select("feature", *extra, *[F.col(f"__s.{k}").alias(k) for k in parts])
+    ids = ids or {}
+    frame = df.select(*[e.alias(k) for k, e in ids.items()],
+                      *[quoted(c).cast("double").alias(c) for c in cols])
+    return frame.unpivot(ids=list(ids), values=list(cols), variableColumnName="feature",
+                         valueColumnName="x")
 
 
 def _class_long(df: DataFrame, label: str, cols: list[str]) -> DataFrame:
     """(feature, label, rows, mean, variance) for each feature and class present.
 
-    One grouped aggregation on the label (two groups, so the shuffle carries
-    two rows per partition); the variance of a class whose values are all
-    equal is exactly 0, which a merged variance can miss by rounding.
+    The variance of a class whose values are all equal is exactly 0, which a
+    merged variance can miss by rounding.
     """
-    y = quoted(label)
-
-    def stats(c: Column) -> Column:
-        x = c.cast("double")
-        variance = F.when((F.count(x) >= 2) & (F.min(x) == F.max(x)), F.lit(0.0)).otherwise(F.var_samp(x))
-        return F.struct(F.avg(x).alias("mean"), variance.alias("variance"))
-
-    grouped = df.groupBy(y.cast("int").alias("label")).agg(
-        F.count(F.lit(1)).alias("rows"), *[stats(quoted(c)).alias(c) for c in cols])
-    long = grouped.unpivot(ids=["label", "rows"], values=list(cols), variableColumnName="feature",
-                           valueColumnName="__s")
-    return long.select("feature", "label", "rows", F.col("__s.mean").alias("mean"),
-                       F.col("__s.variance").alias("variance"))
+    cells = _cells(df, cols, {"label": quoted(label).cast("int")})
+    x = F.col("x")
+    variance = F.when((F.count(x) >= 2) & (F.min(x) == F.max(x)), F.lit(0.0)).otherwise(F.var_samp(x))
+    return cells.groupBy("feature", "label").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(x).alias("mean"), variance.alias("variance"))
 
 
 def _class_stats(df: DataFrame, label: str, cols: list[str]) -> DataFrame:
@@ -138,8 +129,8 @@ def mad_scores(df: DataFrame, label: str, cols: list[str]) -> DataFrame:
 
     NaN ranks above every number, as Spark orders it.
     """
-    y = quoted(label).cast("double")
-    scored = _per_feature(df, cols, {"score": lambda c: F.avg(F.abs(c.cast("double") - y))})
+    cells = _cells(df, cols, {"__y": quoted(label).cast("double")})
+    scored = cells.groupBy("feature").agg(F.avg(F.abs(F.col("x") - F.col("__y"))).alias("score"))
     return _rank(scored, [F.col("score").desc(), F.col("feature").asc()])
 
 
@@ -165,8 +156,8 @@ def label_correlations(df: DataFrame, label: str, cols: list[str]) -> DataFrame:
 
     Rank 1 is the largest |r|, ties by feature name; NULL r gets NULL rank.
     """
-    y = quoted(label).cast("double")
-    scored = _per_feature(df, cols, {"correlation": lambda c: _pearson(c.cast("double"), y)})
+    cells = _cells(df, cols, {"__y": quoted(label).cast("double")})
+    scored = cells.groupBy("feature").agg(_pearson(F.col("x"), F.col("__y")).alias("correlation"))
     scored = scored.withColumn("abs_correlation", F.abs("correlation"))
     return _rank(scored, [F.col("abs_correlation").desc(), F.col("feature").asc()],
                  rank_when=F.col("correlation").isNotNull())
@@ -174,17 +165,14 @@ def label_correlations(df: DataFrame, label: str, cols: list[str]) -> DataFrame:
 
 def column_health(df: DataFrame, cols: list[str]) -> dict[str, str]:
     """For each column: 'ok', 'constant' or 'not_finite', from one aggregation."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    aggs = []
-    for c in cols:
-        col = quoted(c).cast("double")
-        bad = F.count_if(~_finite(col)) if isinstance(types[c], FRACTIONAL_TYPES) else F.lit(0)
-        aggs.append(F.struct(bad.alias("bad"), (F.min(col) == F.max(col)).alias("constant"),
-                             F.count(col).alias("n")).alias(c))
-    row = df.agg(*aggs).first()
+    x = F.col("x")
+    summary = _cells(df, cols).groupBy("feature").agg(
+        F.count_if(~_finite(x)).alias("bad"), (F.min(x) == F.max(x)).alias("constant"),
+        F.count(x).alias("n"))
+    rows = {r["feature"]: r for r in summary.collect()}
     health = {}
     for c in cols:
-        s = row[c]
+        s = rows[c]
         if s["bad"]:
             health[c] = "not_finite"
         elif s["n"] < 2 or s["constant"]:
