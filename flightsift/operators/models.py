@@ -93,16 +93,20 @@ def fit_classifier(train: DataFrame, kind: str, features: list[str], label: str,
 
 
 def predict(model: PipelineModel, df: DataFrame, kind: str, keep: list[str] | None = None) -> DataFrame:
-    """Score ``df``: add ``score``, ``raw_score`` and int ``prediction``; keep the listed columns."""
+    """Score ``df``: add ``score``, ``raw_score`` and int ``prediction``; keep the listed columns.
+
+    ``prediction`` is 1 when the class-1 probability exceeds 0.5 (the margin
+    exceeds 0 for ``svc``), the rule every classifier's own threshold follows.
+    """
     out = model.transform(df)
     raw = vector_to_array(F.col("rawPrediction"))[1]
     if kind == "svc":
-        score = raw
+        score, threshold = raw, 0.0
     else:
-        score = vector_to_array(F.col("probability"))[1]
+        score, threshold = vector_to_array(F.col("probability"))[1], 0.5
     cols = [quoted(c) for c in (keep if keep is not None else df.columns)]
-    return out.select(*cols, score.alias("score"), raw.alias("raw_score"),
-                      F.col("prediction").cast("int").alias("prediction"))
+    scored = out.select(*cols, score.alias("score"), raw.alias("raw_score"))
+    return scored.withColumn("prediction", F.when(F.col("score") > threshold, 1).otherwise(0))
 
 
 @dataclass

@@ -375,3 +375,31 @@ def project_selected(df: DataFrame, features: list[str], label: str, key: str |
     cols = ([quoted(key)] if key else []) + [quoted(f) for f in features]
     cols.append(quoted(label).alias(label_output or label))
     return df.select(*cols)
+
+
+def null_rates_by_class(df: DataFrame, label: str, cols: list[str], leak_share: float = 0.99,
+                        other_share: float = 0.01) -> DataFrame:
+    """(feature, cancelled_rows, other_rows, null_share_positive, null_share_negative, leaks).
+
+    A column that is NULL for nearly every positive row and almost no negative
+    row reveals the label as soon as NULLs are filled with a constant;
+    ``leaks`` marks it (positive share at least ``leak_share``, negative share
+    at most ``other_share``). One scan: NULL flags are unpivoted and counted
+    per feature.
+    """
+    y = quoted(label)
+    frame = df.select(y.alias("__y"), *[quoted(c).isNull().cast("int").alias(c) for c in cols])
+    cells = frame.unpivot(ids=["__y"], values=list(cols), variableColumnName="feature",
+                          valueColumnName="is_null")
+    counts = cells.groupBy("feature").agg(
+        F.count_if(F.col("__y") == 1).alias("positive_rows"),
+        F.count_if(F.col("__y") == 0).alias("negative_rows"),
+        F.count_if((F.col("__y") == 1) & (F.col("is_null") == 1)).alias("__pos_nulls"),
+        F.count_if((F.col("__y") == 0) & (F.col("is_null") == 1)).alias("__neg_nulls"))
+    pos = F.try_divide(F.col("__pos_nulls").cast("double"), F.col("positive_rows"))
+    neg = F.try_divide(F.col("__neg_nulls").cast("double"), F.col("negative_rows"))
+    out = counts.select("feature", "positive_rows", "negative_rows", pos.alias("null_share_positive"),
+                        neg.alias("null_share_negative"))
+    leaks = F.coalesce((F.col("null_share_positive") >= leak_share) &
+                       (F.col("null_share_negative") <= other_share), F.lit(False))
+    return out.withColumn("leaks", leaks)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import clean as C
 from ..operators import encode as E
 from ..operators import selection as S
 from ..session import fresh_output_dir
@@ -168,3 +169,17 @@ def feature_ranking_comparison(spark: SparkSession, folder: str) -> DataFrame:
     ranks = ["chi_rank", "corr_rank", "fisher_rank", "mad_rank"]
     methods = sum(F.when(F.col(r) <= TOP_K, 1).otherwise(0) for r in ranks)
     return out.select("feature", *ranks, methods.cast("int").alias("methods"))
+
+
+def null_leakage_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """For every raw column, its NULL share among cancelled and other flights, and a leak flag.
+
+    The feed leaves post-flight columns NULL when a flight is cancelled, so
+    filling NULLs with 0 turns them into a copy of the label. This scan runs
+    on the raw table, before cleaning hides the NULLs, and flags such columns
+    so they can be excluded from feature lists.
+    """
+    df = FL.raw_flights(spark, folder)
+    labelled_df = C.encode_label(df, FL.LABEL, output="__label")
+    cols = [c for c in df.columns if c not in (FL.KEY, FL.LABEL)]
+    return S.null_rates_by_class(labelled_df, "__label", cols)
