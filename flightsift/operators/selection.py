@@ -272,6 +272,31 @@ def _value_counts_by_class(df: DataFrame, label: str, cols: list[str], reported:
         F.count_if(F.col("__y") == 0).alias("n0"), F.count_if(F.col("__y") == 1).alias("n1"))
 
 
+def _mixed_value_counts(df: DataFrame, label: str, categorical: list[str], numeric: list[str],
+                        reported: dict[str, str]) -> DataFrame:
+    """(feature, n0, n1) per distinct value of text and numeric features, from one scan.
+
+    Each value is carried as a (text, number) pair with one side NULL, so text
+    and numeric features share one unpivot; numbers keep their own equality
+    (NaN is one value, -0.0 equals 0.0) instead of a text form.
+    """
+    y = quoted(label)
+    pair = "struct<text: string, number: double>"
+
+    def carried(c: str, is_text: bool) -> Column:
+        text = quoted(c).cast("string") if is_text else F.lit(None).cast("string")
+        number = F.lit(None).cast("double") if is_text else quoted(c).cast("double")
+        return F.struct(text.alias("text"), number.alias("number")).cast(pair).alias(reported[c])
+
+    frame = df.select(y.alias("__y"), *[carried(c, True) for c in categorical],
+                      *[carried(c, False) for c in numeric])
+    names = [reported[c] for c in categorical + numeric]
+    cells = frame.unpivot(ids=["__y"], values=names, variableColumnName="feature", valueColumnName="value")
+    counts = cells.groupBy("feature", "value").agg(
+        F.count_if(F.col("__y") == 0).alias("n0"), F.count_if(F.col("__y") == 1).alias("n1"))
+    return counts.select("feature", "n0", "n1")
+
+
 def chi_square_scores(df: DataFrame, label: str, categorical: list[str], numeric: list[str]) -> DataFrame:
     """(feature, position, statistic, dof, p_value) of Pearson's independence test.
 
@@ -284,16 +309,7 @@ def chi_square_scores(df: DataFrame, label: str, categorical: list[str], numeric
     spark = df.sparkSession
     features = chi_square_features(df, categorical, numeric)
     reported = {src: name for name, src, _ in features}
-    parts = []
-    if categorical:
-        parts.append(_value_counts_by_class(df, label, categorical, reported, "string")
-                     .select("feature", "n0", "n1"))
-    if numeric:
-        parts.append(_value_counts_by_class(df, label, numeric, reported, "double")
-                     .select("feature", "n0", "n1"))
-    cells = parts[0]
-    for p in parts[1:]:
-        cells = cells.unionByName(p)
+    cells = _mixed_value_counts(df, label, categorical, numeric, reported)
     per_feature = cells.groupBy("feature").agg(
         F.sum("n0").alias("c0"), F.sum("n1").alias("c1"), F.count(F.lit(1)).alias("values"))
     per_feature = per_feature.withColumn(

@@ -51,24 +51,33 @@ def _categorical_needed(features: list[str], categorical: list[str]) -> list[str
 
 
 ROWS_PER_PARTITION = 500_000
-"""Target rows per partition of a written train or test table.
+"""Rows per partition of a large written train or test table (about 128 MB of features)."""
 
-Iterative learners run one job per iteration, so on small tables the
-per-task cost dominates: fewer, larger partitions train faster, and the
-concurrent fits of cross-validation keep the cores busy. Large tables still
-get one partition per ``ROWS_PER_PARTITION`` rows.
-"""
+MIN_ROWS_PER_PARTITION = 50_000
+"""Smallest partition worth a task of its own in an iterative fit."""
+
+
+def partitions_for(rows: int, cores: int) -> int:
+    """Partitions for a training table of ``rows`` rows.
+
+    Iterative learners run one job per iteration, so on small tables the
+    per-task cost dominates and fewer partitions train faster (the concurrent
+    fits of cross-validation keep the cores busy). Tables with enough rows use
+    the cores, and large tables get one partition per ``ROWS_PER_PARTITION``.
+    """
+    by_size = -(-rows // ROWS_PER_PARTITION)
+    by_cores = min(cores, rows // MIN_ROWS_PER_PARTITION)
+    return max(1, by_size, by_cores)
 
 
-def read_sized(spark: SparkSession, path: str, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+def read_sized(spark: SparkSession, path: str) -> DataFrame:
     """Read a written Parquet table with partitions sized by its row count.
 
     The count comes from the Parquet footers; the resizing is a coalesce, so
     it moves no rows between executors.
     """
     df = spark.read.parquet(path)
-    rows = df.count()
-    wanted = max(1, -(-rows // rows_per_partition))
+    wanted = partitions_for(df.count(), spark.sparkContext.defaultParallelism)
     return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
 
 
