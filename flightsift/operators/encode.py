@@ -49,10 +49,28 @@ def value_counts(df: DataFrame, cols: list[str], drop_nulls: bool = False) -> Da
     return pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("frequency"))
 
 
-def rank_dictionary(counts: DataFrame) -> DataFrame:
-    """Add category_index to (column_name, value, frequency): frequency descending, then value."""
-    order = Window.partitionBy("column_name").orderBy(F.col("frequency").desc(), F.col("value").asc())
-    return counts.withColumn("category_index", (F.row_number().over(order) - 1).cast("double"))
+WINDOW_MAX_VALUES = 1_000_000
+"""Largest dictionary ranked by one window task; larger ones are ranked across range partitions."""
+
+
+def rank_dictionary(counts: DataFrame, largest: int | None = None) -> DataFrame:
+    """Add category_index to (column_name, value, frequency): frequency descending, then value.
+
+    A window per column ranks dictionaries of up to ``WINDOW_MAX_VALUES``
+    values in one task each. When ``largest`` (the biggest column's number of
+    values) exceeds that, each value's index is the count of values ranked
+    before it, computed as a distributed prefix sum over range partitions.
+    """
+    if largest is None or largest <= WINDOW_MAX_VALUES:
+        order = Window.partitionBy("column_name").orderBy(F.col("frequency").desc(), F.col("value").asc())
+        return counts.withColumn("category_index", (F.row_number().over(order) - 1).cast("double"))
+    from .metrics import prefix_sums
+
+    keyed = counts.withColumn("__order", F.struct((-F.col("frequency")).alias("f"), F.col("value").alias("v"))) \
+        .withColumn("__one", F.lit(1))
+    ranked = prefix_sums(keyed, ["column_name"], "__order", ["__one"])
+    return ranked.select("column_name", "value", "frequency",
+                         F.col("below___one").cast("double").alias("category_index"))
 
 
 @dataclass
@@ -137,9 +155,12 @@ def fit_categories(df: DataFrame, cols: list[str], invalid: str = "keep",
         empty = df.sparkSession.createDataFrame(
             [], "column_name string, value string, frequency bigint, category_index double")
         return CategoryDictionary([], empty, {}, invalid, broadcast_max_values)
-    dictionary = rank_dictionary(value_counts(df, cols, drop_nulls=True)).cache()
+    counts = value_counts(df, cols, drop_nulls=True).cache()
     sizes = {r["column_name"]: int(r["n"]) for r in
-             dictionary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+             counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    dictionary = rank_dictionary(counts, max(sizes.values(), default=0)).cache()
+    dictionary.count()
+    counts.unpersist()
     return CategoryDictionary(list(cols), dictionary, sizes, invalid, broadcast_max_values)
 
 
@@ -163,3 +184,27 @@ def assemble_features(df: DataFrame, cols: list[str], output: str = "features",
 def features_as_array(df: DataFrame, column: str = "features") -> DataFrame:
     """Replace a vector column by an ``array<double>`` column."""
     return df.withColumn(column, vector_to_array(F.col(column)))
+
+
+@dataclass
+class FeatureEncoder:
+    """A fitted encoding of a table: category indices, then one vector of features in order.
+
+    Fitted once (for instance on training rows) and applied to any table with
+    the same columns; unseen text values get their own index (``keep``).
+    """
+
+    categories: CategoryDictionary
+    features: list[str]
+    output: str = "features"
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        indexed = self.categories.transform(df)
+        return assemble_features(indexed, self.features, self.output)
+
+
+def fit_encoder(df: DataFrame, categorical: list[str], numeric: list[str], output: str = "features",
+                invalid: str = "keep") -> FeatureEncoder:
+    """Fit category indices on ``df``; the vector holds the indices, then the numeric columns."""
+    categories = fit_categories(df, categorical, invalid)
+    return FeatureEncoder(categories, [index_name(c) for c in categorical] + list(numeric), output)

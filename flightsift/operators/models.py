@@ -133,6 +133,30 @@ def exact_auc(scored: DataFrame, label: str, score: str = "score") -> float | No
     return None if row is None else row["auc"]
 
 
+def _bytes(setting: str) -> int:
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    text = setting.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)
+
+
+def fit_budget(train: DataFrame, features: list[str], limit: int = FIT_PARALLELISM * 3) -> int:
+    """How many fits of ``train`` may run at once.
+
+    Each iterative learner caches its own copy of the training instances. In
+    local mode every fit shares the one JVM heap, so concurrent fits are
+    bounded by a quarter of ``spark.driver.memory`` divided by the size of one
+    copy; on a cluster the copies spread over the executors and ``limit`` holds.
+    """
+    spark = train.sparkSession
+    if not spark.sparkContext.master.startswith("local"):
+        return limit
+    heap = _bytes(spark.sparkContext.getConf().get("spark.driver.memory", "1g"))
+    copy = max(1, train.count()) * (len(features) + 4) * 8 * 2
+    return max(1, min(limit, (heap // 4) // copy))
+
+
 def run_parallel(tasks: list, parallelism: int) -> list:
     """Run independent Spark fits from a thread pool; results in task order.
 
@@ -156,10 +180,13 @@ def cross_validate(train: DataFrame, kind: str, features: list[str], label: str,
     copies of an oversampled record share a fold. For every grid point and
     fold, a model is fitted on the other folds and scores the held-out fold
     with the exact ROC area (ties counting half); the grid point with the
-    best mean AUC is refitted on all training rows. Fits run concurrently.
+    best mean AUC is refitted on all training rows. The fits run concurrently;
+    with a single grid point the refit, which then depends on no fold, runs
+    alongside them.
     """
     maps = expand_grid(grid)
     fold_values = list(range(folds))
+    parallelism = min(parallelism, fit_budget(train, features))
 
     def fold_task(params: dict, f: int):
         def run():
@@ -174,6 +201,7 @@ def cross_validate(train: DataFrame, kind: str, features: list[str], label: str,
     tasks = [fold_task(m, f) for m in maps for f in fold_values]
     single = len(maps) == 1
     if single:
+        # with one grid point the refit does not depend on the folds, so it joins their pool
         tasks.append(lambda: fit_classifier(train, kind, features, label, weight, seed))
     results = run_parallel(tasks, parallelism)
     per_map = [results[i * folds:(i + 1) * folds] for i in range(len(maps))]
@@ -247,3 +275,34 @@ def naive_bayes_score(params: list[dict], features: list[str]) -> tuple[Column,
     gap = j0 - j1
     score = F.when(gap >= 0, F.exp(-gap) / (1.0 + F.exp(-gap))).otherwise(1.0 / (1.0 + F.exp(gap)))
     return j1, score
+
+
+def compare_classifiers(train: DataFrame, test: DataFrame, features: list[str], label: str,
+                        kinds: tuple[str, ...] = KINDS, weight: str | None = None,
+                        fold_col: str | None = None, seed: int = SEED,
+                        parallelism: int = 3) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Fit each kind (cross-validated when ``fold_col`` is given), score ``test``, evaluate.
+
+    Returns the metric table (classifier, auc, accuracy, precision, recall,
+    f1, tp, fp, fn, tn) and each classifier's scored test rows. ``weight``
+    applies to logistic regression only, as class weights do by default.
+    """
+    from .metrics import binary_report
+
+    def run(kind: str):
+        def task():
+            w = weight if kind == "logistic" else None
+            if fold_col:
+                model = cross_validate(train, kind, features, label, fold_col, w, seed).model
+            else:
+                model = fit_classifier(train, kind, features, label, w, seed)
+            scored = predict(model, test, kind)
+            tagged = scored.withColumn("classifier", F.lit(CLASSIFIER_NAMES[kind]))
+            return scored, binary_report(tagged, ["classifier"], label, "score", "prediction")
+        return task
+
+    results = run_parallel([run(kind) for kind in kinds], parallelism)
+    metrics = results[0][1]
+    for _, report in results[1:]:
+        metrics = metrics.unionByName(report)
+    return metrics, {CLASSIFIER_NAMES[k]: scored for k, (scored, _) in zip(kinds, results)}

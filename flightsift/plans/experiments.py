@@ -67,6 +67,17 @@ def inputs_for_list(spark: SparkSession, folder: str, list_name: str = ACTUALS_L
     return model_inputs(D.prepare_datasets(prep, features, mode))
 
 
+def classifier_parallelism(inputs: ModelInputs) -> int:
+    """Classifiers cross-validated at once, each running up to six fits, within the fit budget."""
+    budget = M.fit_budget(inputs.train, inputs.features)
+    return max(1, min(CLASSIFIER_PARALLELISM, budget // (R.FOLDS + 1)))
+
+
+def fit_parallelism(inputs: ModelInputs) -> int:
+    """Independent fits of one training table submitted at once."""
+    return max(1, min(M.FIT_PARALLELISM, M.fit_budget(inputs.train, inputs.features)))
+
+
 def weight_for(kind: str) -> str | None:
     return WEIGHT if kind == "logistic" else None
 
@@ -126,7 +137,7 @@ def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
         return lambda: M.cross_validate(inputs.train, kind, inputs.features, LABEL, FOLD,
                                         weight_for(kind)).folds.withColumn(
             "classifier", F.lit(M.CLASSIFIER_NAMES[kind]))
-    parts = M.run_parallel([run(kind) for kind in M.KINDS], CLASSIFIER_PARALLELISM)
+    parts = M.run_parallel([run(kind) for kind in M.KINDS], classifier_parallelism(inputs))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -146,24 +157,17 @@ def train_evaluate_job(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validate and refit six classifiers, score the test flights, write confusion and metric tables."""
     inputs = inputs_for_list(spark, folder)
     root = fresh_output_dir(spark, "train_evaluate")
-    def run(kind):
-        def task():
-            cv = M.cross_validate(inputs.train, kind, inputs.features, LABEL, FOLD, weight_for(kind))
-            scored = M.predict(cv.model, inputs.test, kind, keep=[FL.KEY, LABEL])
-            report = evaluate(scored, {"classifier": M.CLASSIFIER_NAMES[kind]})
-            report.write.mode("overwrite").parquet(f"{root}/reports/{kind}")
-            written = spark.read.parquet(f"{root}/reports/{kind}")
-            written.select("tp", "fp", "fn", "tn").write.mode("overwrite") \
-                .parquet(f"{root}/confusion/{kind}")
-            return written
-        return task
-    reports = M.run_parallel([run(kind) for kind in M.KINDS], CLASSIFIER_PARALLELISM)
-    metrics = reports[0]
-    for r in reports[1:]:
-        metrics = metrics.unionByName(r)
+    metrics, _ = M.compare_classifiers(inputs.train, inputs.test, inputs.features, LABEL, M.KINDS,
+                                       weight=WEIGHT, fold_col=FOLD,
+                                       parallelism=classifier_parallelism(inputs))
     metrics.write.mode("overwrite").parquet(f"{root}/metrics")
+    written = spark.read.parquet(f"{root}/metrics")
+    for kind in M.KINDS:
+        name = M.CLASSIFIER_NAMES[kind]
+        written.where(F.col("classifier") == name).select("tp", "fp", "fn", "tn") \
+            .write.mode("overwrite").parquet(f"{root}/confusion/{kind}")
     inputs.release()
-    return spark.read.parquet(f"{root}/metrics")
+    return written
 
 
 def _auc_of(inputs: ModelInputs, kind: str) -> DataFrame:
@@ -184,7 +188,7 @@ def leakage_ablation(spark: SparkSession, folder: str) -> DataFrame:
                 _auc_of(inputs, kind).write.parquet(path)
                 return spark.read.parquet(path)
             return task
-        parts = M.run_parallel([run(kind) for kind in M.KINDS], M.FIT_PARALLELISM)
+        parts = M.run_parallel([run(kind) for kind in M.KINDS], fit_parallelism(inputs))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -212,7 +216,7 @@ def duplicate_leakage_ablation(spark: SparkSession, folder: str) -> DataFrame:
                 report.select("mode", "classifier", "auc", "precision", "recall").write.parquet(path)
                 return spark.read.parquet(path)
             return task
-        for part in M.run_parallel([run(kind) for kind in M.KINDS], M.FIT_PARALLELISM):
+        for part in M.run_parallel([run(kind) for kind in M.KINDS], fit_parallelism(inputs)):
             parts.append(part.withColumns({"test_rows": test_rows,
                                            "test_positive_share": positive_share}))
         inputs.release()
@@ -262,7 +266,7 @@ def compare_selectors_job(spark: SparkSession, folder: str) -> DataFrame:
                 report.write.parquet(path)
                 return spark.read.parquet(path)
             return task
-        parts.extend(M.run_parallel([run(kind) for kind in M.KINDS], M.FIT_PARALLELISM))
+        parts.extend(M.run_parallel([run(kind) for kind in M.KINDS], fit_parallelism(inputs)))
         inputs.release()
     out = parts[0]
     for p in parts[1:]:
@@ -301,7 +305,7 @@ def grid_search_cv(spark: SparkSession, folder: str) -> DataFrame:
             part.write.parquet(path)
             return spark.read.parquet(path)
         return task
-    parts = M.run_parallel([run(kind) for kind in M.KINDS], CLASSIFIER_PARALLELISM)
+    parts = M.run_parallel([run(kind) for kind in M.KINDS], classifier_parallelism(inputs))
     inputs.release()
     out = parts[0]
     for p in parts[1:]:

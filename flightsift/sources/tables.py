@@ -9,17 +9,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``.
 
     Column pruning and filters reach the Parquet scan, because everything
-    downstream is declarative. A file stored as a single row group scans in a
-    single task; when the scan yields fewer partitions than the cluster has
-    cores, the rows are spread round-robin so that wide aggregations and model
-    fits run in parallel. Large inputs already scan in many partitions and are
-    left as they are, so this never adds a shuffle at scale.
+    downstream is declarative; the scan splits by row groups, so large inputs
+    read in parallel without any extra shuffle.
     """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def flight_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,3 +93,25 @@ def test_cross_validation_folds_cover_training_rows(orders_split):
 def test_grid_is_expanded():
     assert M.expand_grid({"a": [1, 2], "b": [3]}) == [{"a": 1, "b": 3}, {"a": 2, "b": 3}]
     assert M.expand_grid(None) == [{}]
+
+
+def test_compare_classifiers(orders_split):
+    train, test = orders_split
+    metrics, scored = M.compare_classifiers(train, test, BASE + ["duration"], "label",
+                                            kinds=("tree", "naive_bayes"), weight="weight")
+    rows = {r["classifier"]: r for r in metrics.collect()}
+    assert set(rows) == {"DecisionTreeClassifier", "NaiveBayes"}
+    n = test.count()
+    for r in rows.values():
+        assert r["tp"] + r["fp"] + r["fn"] + r["tn"] == n
+    assert scored["NaiveBayes"].count() == n
+
+
+def test_fitted_encoder_applies_to_other_tables(spark):
+    from flightsift.operators import encode as E
+
+    train = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", 3.0)], "s string, x double")
+    test = spark.createDataFrame([("b", 5.0), ("zz", 6.0)], "s string, x double")
+    encoder = E.fit_encoder(train, ["s"], ["x"])
+    out = E.features_as_array(encoder.transform(test)).orderBy("x").collect()
+    assert [list(r["features"]) for r in out] == [[1.0, 5.0], [2.0, 6.0]]

@@ -233,3 +233,13 @@ def test_nonredundant_greedy():
     pairs = {("b", "a"): 0.95, ("c", "a"): 0.1, ("c", "b"): 0.99}
     assert [f for f, _ in S.nonredundant_picks(ranked, pairs, k=30, threshold=0.9)] == ["a", "c"]
     assert [f for f, _ in S.nonredundant_picks(ranked, pairs, k=30, threshold=1.0)] == ["a", "b", "c"]
+
+
+def test_distributed_dictionary_rank_matches_window(spark, monkeypatch):
+    rows = [(f"v{i % 53}",) for i in range(2000)] + [(f"u{i}",) for i in range(40)]
+    df = spark.createDataFrame(rows, "s string")
+    window = {r["value"]: r["category_index"] for r in E.fit_categories(df, ["s"]).dictionary.collect()}
+    monkeypatch.setattr(E, "WINDOW_MAX_VALUES", 10)
+    spread = {r["value"]: r["category_index"] for r in E.fit_categories(df, ["s"]).dictionary.collect()}
+    assert window == spread
+    assert sorted(window.values()) == [float(i) for i in range(93)]
