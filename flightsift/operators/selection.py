@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,20 +51,6 @@ def _rank(df: DataFrame, order: list[Column], name: str = "rank",
     return df.withColumn(name, F.when(eligible, F.row_number().over(w)).cast("int"))
 
 
-def spread_for_unpivot(frame: DataFrame) -> DataFrame:
-    """Spread a projected input over the cores before an unpivot multiplies its rows.
-
-    Only an input that arrives in fewer partitions than the cluster has cores
-    (a small file stored as one row group) is spread, round-robin and after
-    projection, so only the needed columns move; large inputs already scan
-    in many partitions and pass untouched.
-    """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < cores:
-        return frame.repartition(cores)
-    return frame
-
-
 def _cells(df: DataFrame, cols: list[str], ids: dict[str, Column] | None = None) -> DataFrame:
     """(ids..., feature, x): one row per input row and feature, x the value as a double.
 
@@ -74,8 +61,8 @@ def _cells(df: DataFrame, cols: list[str], ids: dict[str, Column] | None = None)
     the partial aggregation after it leaves one row per feature and partition.
     """
     ids = ids or {}
-    frame = spread_for_unpivot(df.select(*[e.alias(k) for k, e in ids.items()],
-                                         *[quoted(c).cast("double").alias(c) for c in cols]))
+    frame = df.select(*[e.alias(k) for k, e in ids.items()],
+                      *[quoted(c).cast("double").alias(c) for c in cols])
     return frame.unpivot(ids=list(ids), values=list(cols), variableColumnName="feature",
                          valueColumnName="x")
 
@@ -208,8 +195,11 @@ def correlation_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
     matrix = None
     if good:
         vec = VectorAssembler(inputCols=good, outputCol="__features", handleInvalid="keep")
-        assembled = vec.transform(df.select(*[quoted(c).cast("double").alias(c) for c in good]))
+        assembled = vec.transform(df.select(*[quoted(c).cast("double").alias(c) for c in good])) \
+            .select("__features").persist(StorageLevel.MEMORY_AND_DISK)
+        # MLlib takes two passes (column means, then the centred Gramian); both read the kept vectors
         matrix = Correlation.corr(assembled, "__features", "pearson").first()[0].toArray()
+        assembled.unpersist()
     where = {c: i for i, c in enumerate(good)}
     rows = []
     for a in cols:
@@ -302,8 +292,8 @@ def _mixed_value_counts(df: DataFrame, label: str, categorical: list[str], numer
         number = F.lit(None).cast("double") if is_text else quoted(c).cast("double")
         return F.struct(text.alias("text"), number.alias("number")).cast(pair).alias(reported[c])
 
-    frame = spread_for_unpivot(df.select(y.alias("__y"), *[carried(c, True) for c in categorical],
-                                         *[carried(c, False) for c in numeric]))
+    frame = df.select(y.alias("__y"), *[carried(c, True) for c in categorical],
+                      *[carried(c, False) for c in numeric])
     names = [reported[c] for c in categorical + numeric]
     cells = frame.unpivot(ids=["__y"], values=names, variableColumnName="feature", valueColumnName="value")
     counts = cells.groupBy("feature", "value").agg(

@@ -51,23 +51,18 @@ def _categorical_needed(features: list[str], categorical: list[str]) -> list[str
 
 
 ROWS_PER_PARTITION = 500_000
-"""Rows per partition of a large written train or test table (about 128 MB of features)."""
-
-MIN_ROWS_PER_PARTITION = 50_000
-"""Smallest partition worth a task of its own in an iterative fit."""
+"""Rows per partition of a written train or test table (about 128 MB of features).
 
+Iterative learners run one job per iteration, so on small tables the
+per-task cost dominates: fewer, larger partitions train faster, and the
+concurrent fits of cross-validation keep the cores busy. Large tables get one
+partition per ``ROWS_PER_PARTITION`` rows.
+"""
 
-def partitions_for(rows: int, cores: int) -> int:
-    """Partitions for a training table of ``rows`` rows.
 
-    Iterative learners run one job per iteration, so on small tables the
-    per-task cost dominates and fewer partitions train faster (the concurrent
-    fits of cross-validation keep the cores busy). Tables with enough rows use
-    the cores, and large tables get one partition per ``ROWS_PER_PARTITION``.
-    """
-    by_size = -(-rows // ROWS_PER_PARTITION)
-    by_cores = min(cores, rows // MIN_ROWS_PER_PARTITION)
-    return max(1, by_size, by_cores)
+def partitions_for(rows: int) -> int:
+    """Partitions for a training table of ``rows`` rows."""
+    return max(1, -(-rows // ROWS_PER_PARTITION))
 
 
 def read_sized(spark: SparkSession, path: str) -> DataFrame:
@@ -77,7 +72,7 @@ def read_sized(spark: SparkSession, path: str) -> DataFrame:
     it moves no rows between executors.
     """
     df = spark.read.parquet(path)
-    wanted = partitions_for(df.count(), spark.sparkContext.defaultParallelism)
+    wanted = partitions_for(df.count())
     return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
 
 
@@ -181,8 +176,8 @@ def split_leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
 def rebalance_split_job(spark: SparkSession, folder: str) -> DataFrame:
     """For each usable list: encode, project, Poisson-oversample, then split 70/30; write both tables.
 
-    This is the classic order, with random draws: it reproduces how the
-    experiment was first run and leaks copies of positive flights into test.
+    This is the oversample-then-split order with random draws; it leaks
+    copies of positive flights into test, which the leakage audit measures.
     """
     prep = FL.labelled(spark, folder)
     lists = tables.feature_lists(spark, folder)

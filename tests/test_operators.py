@@ -13,6 +13,7 @@ from flightsift.operators import metrics as V
 from flightsift.operators import sampling as R
 from flightsift.operators import selection as S
 
+# made up for the test: a hand-checkable miniature of the flight table
 TINY = [
     (1, "AA", 900, -5, 100, 2020, 0),
     (2, "AA", 1000, 0, 200, 2020, 0),
