@@ -61,7 +61,11 @@ def project_selected_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_feature_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every list as a text file, one name per line, and read the lines back."""
+    """Write every list as a text file, one name per line, and read the lines back.
+
+    Line numbers come from the order rows are read within each file: a list
+    file is far below the split size, so it is read whole and in order.
+    """
     lists = tables.feature_lists(spark, folder)
     root = fresh_output_dir(spark, "feature_lists")
     files.write_feature_lists(lists, root)
