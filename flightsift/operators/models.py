@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .clean import quoted
-from .metrics import roc_auc
+from .metrics import binary_report, roc_auc
 
 SEED = 42
 FEATURES = "features"
@@ -287,8 +287,6 @@ def compare_classifiers(train: DataFrame, test: DataFrame, features: list[str],
     f1, tp, fp, fn, tn) and each classifier's scored test rows. ``weight``
     applies to logistic regression only, as class weights do by default.
     """
-    from .metrics import binary_report
-
     def run(kind: str):
         def task():
             w = weight if kind == "logistic" else None
