@@ -15,8 +15,10 @@ distributed way instead:
    or when a lost task is recomputed;
 3. a window inside each (group, bucket) gives the local prefix, a window over
    the per-bucket totals (at most ``buckets`` rows per group) gives each
-   bucket's offset, and a broadcast join of those offsets, whose size is
-   bounded by the bucket count, adds them up.
+   bucket's offset, and a broadcast join of those offsets adds them up. Ranges
+   are contiguous in (group, score), so the offsets table has at most
+   ``buckets + groups`` rows; groups are a handful (runs times classifiers,
+   folds, dictionary columns), never records.
 
 Every step is balanced by construction, so one classifier holding most of
 the rows does not create a straggler.
