@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,7 @@ HARMLESS = -1
 #: Occurrences from which on the model learns from a subword; rarer ones would only be memorised.
 LEAST_TEXTS = 20
 #: Most windows of labelled texts that the model is fitted on, and most texts that calibrate it.
-TRAINING_WINDOWS, CALIBRATION_TEXTS = 120_000, 6_000
+TRAINING_WINDOWS, CALIBRATION_TEXTS = 80_000, 6_000
 THRESHOLD = 0.7
 #: Word scores that a Python worker remembers.
 MEMO_WORDS = 1_000_000
@@ -57,19 +58,21 @@ def train(texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, float]:
     Only these sums are needed to score, since the softmax is linear in the average.
     """
     numbers: dict[str, int] = {}
-    bags = [[numbers.setdefault(w, len(numbers)) for w in t.split()] for t in texts]
+    bags = [array("i", (numbers.setdefault(w, len(numbers)) for w in t.split())) for t in texts]
     rows = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
-    words = np.fromiter((w for b in bags for w in b), np.int64, len(rows))
-    parts = [subwords(w) for w in numbers]
-    sizes = np.array([len(p) for p in parts])
-    owners = np.repeat(np.arange(len(parts)), sizes)
-    grams = np.fromiter((g for p in parts for g in p), np.int64, len(owners))
-    texts_with = np.bincount(grams, np.bincount(words, minlength=len(parts))[owners], BUCKETS)
+    words = np.concatenate(bags).astype(np.int64)
+    flat, sizes = array("i"), array("i")
+    for word in numbers:
+        flat.extend(found := subwords(word))
+        sizes.append(len(found))
+    parts, sizes, grams = len(numbers), np.array(sizes), np.array(flat, np.int64)
+    owners = np.repeat(np.arange(parts), sizes)
+    texts_with = np.bincount(grams, np.bincount(words, minlength=parts)[owners], BUCKETS)
     common = texts_with[grams] >= LEAST_TEXTS
     owners, grams = owners[common], grams[common]
     per_word = 1 / np.maximum(1, sizes)[:, None]
     per_text = 1 / np.maximum(1, np.bincount(rows, minlength=len(bags)))[:, None]
-    total = lambda at, values, n: np.stack([np.bincount(at, v, n) for v in values.T], 1)
+    total = lambda at, values, of, n: np.stack([np.bincount(at, v[of], n) for v in values.T], 1)
 
     draw = np.random.default_rng(0)
     model = {"vectors": draw.normal(0, 0.1, (BUCKETS, DIMENSIONS)), "softmax": draw.normal(0, 0.1, (DIMENSIONS, 2)),
@@ -77,16 +80,16 @@ def train(texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, float]:
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in model.items()}
     wanted = np.stack([1 - toxic, toxic], 1).astype(float)
     for step in range(1, STEPS + 1):
-        word_vectors = total(owners, model["vectors"][grams], len(parts)) * per_word
-        averages = total(rows, word_vectors[words], len(bags)) * per_text
+        word_vectors = total(owners, model["vectors"], grams, parts) * per_word
+        averages = total(rows, word_vectors, words, len(bags)) * per_text
         logits = averages @ model["softmax"] * SHARPNESS + model["bias"]
         odds = np.exp(logits - logits.max(1, keepdims=True))
         error = (odds / odds.sum(1, keepdims=True) - wanted) / len(bags)
         if step == STEPS // 2:  # a toxic text's harmless windows count as such from here on
             wanted[logits[:, 1] < logits[:, 0] + HARMLESS] = 1, 0
         pull = error * SHARPNESS
-        back = total(words, ((pull @ model["softmax"].T) * per_text)[rows], len(parts)) * per_word
-        slopes = {"vectors": total(grams, back[owners], BUCKETS) + DECAY * model["vectors"] / len(bags),
+        back = total(words, (pull @ model["softmax"].T) * per_text, rows, parts) * per_word
+        slopes = {"vectors": total(grams, back, owners, BUCKETS) + DECAY * model["vectors"] / len(bags),
                   "softmax": averages.T @ pull, "bias": error.sum(0)}
         for k, slope in slopes.items():
             first, second = moments[k]
@@ -152,8 +155,12 @@ def fit(documents: DataFrame, labels: DataFrame) -> Scorer:
     known = (documents.select("doc_id", "text").where("text is not null").where(training_side(F.col("doc_id")))
              .join(labels.select("doc_id", "toxic").where("toxic is not null"), "doc_id")
              .withColumn("draw", F.xxhash64("doc_id")))
-    sample = (known.where("pmod(draw, 5) > 0").select("toxic", F.explode(split("text")).alias("window"))
-              .orderBy(F.xxhash64("window"), "window", "toxic").limit(TRAINING_WINDOWS).toPandas())
+    teaching = known.where("pmod(draw, 5) > 0")
+    # A rough share by hash leaves little more than the sample to sort; words have six characters or so.
+    expected = (teaching.agg(F.sum(F.length("text"))).first()[0] or 0) / (3 * WINDOW)
+    share = int(1000 * min(1.0, 1.5 * TRAINING_WINDOWS / max(1.0, expected)))
+    sample = (teaching.select("toxic", F.explode(split("text")).alias("window"))
+              .where(F.pmod(F.xxhash64(F.lit("share"), "window"), F.lit(1000)) < share).orderBy(F.xxhash64("window"), "window", "toxic").limit(TRAINING_WINDOWS).toPandas())
     if sample.empty:
         return Scorer(np.zeros(BUCKETS, np.float32), 0.0)
     weights, bias = train(sample["window"].tolist(), sample["toxic"].to_numpy(int))
