@@ -32,9 +32,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of an earlier one; those of which nothing remains go."""
+    """Documents without passages of an earlier one; those of which nothing remains go.
+
+    A character that a cut splits becomes a replacement character.
+    """
     cut = suffix_dedup.remove_repeats(docs)
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(suffix_dedup.readable(F.col("kept")))
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.make_valid_utf8(F.col("kept").cast("string")))
     return (cut.withColumn("text", text).where("n_removed = 0 or text <> ''")
             .withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text")))
             .select(docs.columns))
@@ -48,9 +51,10 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their token ids, their number, and whether decoding gives the text again."""
-    encoded = docs.withColumn("token_ids", bpe.encode(F.col("text")))
-    same = bpe.decode(F.col("token_ids")) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.withColumns({"n_tokens": (F.octet_length("token_ids") / 4).cast("long"), "round_trip": same})
+    made = docs.withColumn("token_ids", bpe.round_trip(F.col("text")))
+    same = F.col("token_ids.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return (made.withColumn("round_trip", same).withColumn("token_ids", F.col("token_ids.ids"))
+            .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long")))
 
 
 STAGES = [

@@ -19,6 +19,7 @@ from array import array
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,9 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"""
                  r"""| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+""")
 
 #: Encoded pieces that a Python worker remembers, and the longest piece worth remembering.
-MEMO_PIECES, MEMO_CHARS = 1_000_000, 64
+MEMO_PIECES, MEMO_CHARS = 200_000, 64
+#: Texts whose ids are built at once.
+SLICE = 200
 
 
 class Vocabulary:
@@ -44,12 +47,12 @@ class Vocabulary:
         self.pieces = regex.compile(SPLIT_PATTERN).findall
         self.automaton = ahocorasick.Automaton()
         for token in ranks:
-            self.automaton.add_word(token.decode("latin-1"), len(token))
+            self.automaton.add_word(token.decode("latin-1"), ranks[token])
         self.automaton.make_automaton()
         self.shorter = {token: next((n for n in range(len(token) - 1, 0, -1) if token[:n] in ranks), 0)
                         for token in ranks}
         self.memo: dict[str, bytes] = {}
-        self.fits: dict[tuple[bytes, bytes], bool] = {}
+        self.fits: dict[int, bool] = {}
 
     def merged(self, piece: bytes) -> list[bytes]:
         """The merges done one by one, lowest rank first; only for the few bytes of two tokens."""
@@ -62,47 +65,48 @@ class Vocabulary:
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
-    def neighbours(self, left: bytes, right: bytes) -> bool:
-        """Whether merging ``left + right`` gives these two tokens again."""
-        known = self.fits.get((left, right))
+    def neighbours(self, left: int, right: int) -> bool:
+        """Whether merging the bytes of these two tokens gives the same two again."""
+        key = left << 32 | right
+        known = self.fits.get(key)
         if known is None:
             if len(self.fits) >= MEMO_PIECES:
                 self.fits.clear()
-            known = self.fits[left, right] = self.merged(left + right) == [left, right]
+            pair = [self.tokens[left], self.tokens[right]]
+            known = self.fits[key] = self.merged(pair[0] + pair[1]) == pair
         return known
 
     def encode_piece(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
+        letters = piece.decode("latin-1")
+        greedy = [rank for _, rank in self.automaton.iter_long(letters)]
+        if all(map(self.neighbours, greedy, greedy[1:])):
+            return greedy
         longest = array("H", bytes(2 * len(piece)))
-        for end, size in self.automaton.iter(piece.decode("latin-1")):
-            start = end - size + 1
-            if size > longest[start]:
-                longest[start] = size
+        for end, rank in self.automaton.iter(letters):
+            size = len(self.tokens[rank])
+            if size > longest[end - size + 1]:
+                longest[end - size + 1] = size
         given_up = bytearray(len(piece) + 1)
-        sizes: list[int] = []
+        ids: list[int] = []
         at, size = 0, longest[0]
         while at < len(piece):
-            before = piece[at - sizes[-1]:at] if sizes else None
             while size:
                 token = piece[at:at + size]
-                if not given_up[at + size] and (before is None or self.neighbours(before, token)):
+                if not given_up[at + size] and (not ids or self.neighbours(ids[-1], self.ranks[token])):
                     break
                 size = self.shorter[token]
             if size:
-                sizes.append(size)
+                ids.append(self.ranks[token])
                 at += size
                 size = longest[at] if at < len(piece) else 0
-            elif sizes:
+            elif ids:
                 given_up[at] = 1
-                size = sizes.pop()
+                size = len(self.tokens[ids.pop()])
                 at -= size
             else:
                 raise ValueError("the vocabulary lacks a single byte of the text")
-        ids, at = [], 0
-        for size in sizes:
-            ids.append(self.ranks[piece[at:at + size]])
-            at += size
         return ids
 
     def encode_new(self, piece: str) -> bytes:
@@ -164,11 +168,24 @@ def decode(ids: Column, tokenizer_dir: str | None = None) -> Column:
     return decoded(ids)
 
 
+def round_trip(text: Column, tokenizer_dir: str | None = None) -> Column:
+    """A struct of a text's token ids (``ids``) and the bytes decoded from them (``decoded``)."""
+    content = _content(tokenizer_dir)
+
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = _vocabulary(content)
+        for texts in batches:
+            for at in range(0, len(texts), SLICE):  # a whole batch of long texts would need much memory
+                ids = [vocabulary.encode(x) for x in texts.slice(at, SLICE).to_pylist()]
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()),
+                                                  pa.array(map(vocabulary.decode, ids), pa.binary())], ["ids", "decoded"])
+
+    return F.arrow_udf(both, "ids binary, decoded binary")(text)
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text decoded from them."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    ids = documents.select("doc_id", encode(F.col("text")).alias("ids"))
-    return ids.select("doc_id",
-                      (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                      F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"))
+    return (documents.select("doc_id", round_trip(F.col("text")).alias("made"))
+            .select("doc_id", (F.octet_length("made.ids") / 4).cast("long").alias("n_tokens"),
+                    F.sha2("made.ids", 256).alias("ids_sha256"), F.sha2("made.decoded", 256).alias("decoded_sha256")))

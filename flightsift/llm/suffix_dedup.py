@@ -21,17 +21,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LENGTH, LEAD = 50, 16
 REACH = LENGTH - LEAD + 1  # places in a stretch where its anchor can be
 #: Bytes of text that a task looks at together, and that a range of suffixes stands for.
-PIECE, RANGE = 2_000_000, 8_000_000
+PIECE, RANGE = 1_000_000, 6_000_000
 #: Most splitters; if the corpus needs more ranges, each is divided further by a hash of the leading bytes.
 SPLITTERS, SAMPLED = 10_000, 50
 #: Stretches that are compared at once.
-COMPARED = 2_000_000
+COMPARED = 500_000
 
 _draw = np.random.default_rng(50)
 _BYTES = _draw.integers(1, 1 << 63, 256, np.uint64)
@@ -256,21 +256,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     found = repeats(documents).groupBy("doc_id").agg(F.collect_list("runs").alias("_runs"))
     plain = documents.drop("_runs", "_cut", "kept", "n_bytes", "n_removed", "n_spans")
-    return (plain.join(found, "doc_id", "left").withColumn("_cut", cut("text", "_runs"))
+    return (plain.join(found, "doc_id", "left").withColumn("_cut", cut.asNondeterministic()("text", "_runs"))
             .select(*plain.columns, "_cut.kept", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                     "_cut.n_removed", "_cut.n_spans"))
 
 
-def readable(kept: Column) -> Column:
-    """What remains of a text as a string, without the parts of characters that a cut left behind."""
-
-    @F.pandas_udf("string")
-    def decoded(texts: pd.Series) -> pd.Series:
-        return pd.Series([x.decode("utf-8", "ignore") for x in texts], dtype=object)
-
-    return decoded(kept)
-
-
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses to smaller ids, with a digest of what remains."""
     cut = remove_repeats(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))

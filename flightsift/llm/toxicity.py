@@ -11,7 +11,6 @@ therefore sees windows of words: a text scores as its worst window.
 from __future__ import annotations
 
 import re
-import zlib
 from array import array
 from collections.abc import Iterator
 
@@ -34,16 +33,27 @@ LEAST_TEXTS = 20
 TRAINING_WINDOWS, CALIBRATION_TEXTS = 80_000, 6_000
 THRESHOLD = 0.7
 #: Word scores that a Python worker remembers.
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 300_000
 
 _words = re.compile(r"\w+").findall
 
 
-def subwords(word: str) -> list[int]:
-    """Buckets of a word and its character n-grams, its ends marked."""
-    marked = f"<{word[:64]}>"
-    grams = {marked, *(marked[i:i + n] for n in NGRAMS for i in range(len(marked) - n + 1))}
-    return [zlib.crc32(g.encode("utf-8", "surrogatepass")) % BUCKETS for g in sorted(grams)]
+def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of all words' character n-grams, their ends marked, and the word that each is from."""
+    marked = [f"<{w[:64]}>" for w in words]
+    owners = np.repeat(np.arange(len(marked)), [len(m) for m in marked])
+    letters = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    from_words, buckets = [], []
+    for n in NGRAMS:
+        size = max(0, len(letters) - n + 1)
+        grams = np.full(size, n, np.uint64)
+        for i in range(n):
+            grams = (grams ^ letters[i:i + size]) * np.uint64(0x9E3779B97F4A7C15)
+            grams ^= grams >> np.uint64(32)
+        whole = owners[:size] == owners[n - 1:]
+        from_words.append(owners[:size][whole])
+        buckets.append((grams[whole] % np.uint64(BUCKETS)).astype(np.int64))
+    return np.concatenate(from_words), np.concatenate(buckets)
 
 
 def windows(text: str | None) -> list[str]:
@@ -61,12 +71,9 @@ def train(texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, float]:
     bags = [array("i", (numbers.setdefault(w, len(numbers)) for w in t.split())) for t in texts]
     rows = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
     words = np.concatenate(bags).astype(np.int64)
-    flat, sizes = array("i"), array("i")
-    for word in numbers:
-        flat.extend(found := subwords(word))
-        sizes.append(len(found))
-    parts, sizes, grams = len(numbers), np.array(sizes), np.array(flat, np.int64)
-    owners = np.repeat(np.arange(parts), sizes)
+    parts = len(numbers)
+    owners, grams = subwords(list(numbers))
+    sizes = np.bincount(owners, minlength=parts)
     texts_with = np.bincount(grams, np.bincount(words, minlength=parts)[owners], BUCKETS)
     common = texts_with[grams] >= LEAST_TEXTS
     owners, grams = owners[common], grams[common]
@@ -106,20 +113,19 @@ class Scorer:
     def __init__(self, weights: np.ndarray, bias: float, slope: float = 1.0, shift: float = 0.0):
         self.weights, self.bias, self.slope, self.shift, self.memo = weights, bias, slope, shift, {}
 
-    def word(self, word: str) -> float:
-        if len(self.memo) >= MEMO_WORDS:
-            self.memo.clear()
-        value = self.memo[word] = float(self.weights[subwords(word)].mean())
-        return value
-
     def log_odds(self, text: str | None) -> float:
-        known, new = self.memo.get, self.word
-        values = [x if (x := known(w)) is not None else new(w) for w in _words((text or "").lower())]
-        if not values:
+        words = _words((text or "").lower())
+        if not words:
             return self.bias
-        sums = np.concatenate([[0.0], np.cumsum(values)])
-        starts = np.arange(0, max(1, len(values) - WINDOW // 2), WINDOW // 2)
-        ends = np.minimum(starts + WINDOW, len(values))
+        if len(self.memo) >= MEMO_WORDS:
+            self.memo.clear()
+        if new := list({w for w in words if w not in self.memo}):
+            owners, buckets = subwords(new)
+            sums = np.bincount(owners, self.weights[buckets], len(new))
+            self.memo.update(zip(new, (sums / np.maximum(1, np.bincount(owners, minlength=len(new)))).tolist()))
+        sums = np.concatenate([[0.0], np.cumsum([self.memo[w] for w in words])])
+        starts = np.arange(0, max(1, len(words) - WINDOW // 2), WINDOW // 2)
+        ends = np.minimum(starts + WINDOW, len(words))
         return float(((sums[ends] - sums[starts]) / (ends - starts)).max()) + self.bias
 
     def score(self, text: str | None) -> float:
