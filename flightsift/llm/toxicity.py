@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 BUCKETS, DIMENSIONS, NGRAMS = 1 << 17, 4, (3, 4, 5, 6)
 #: Words in a window. Short windows keep a single word of abuse from drowning.
 WINDOW = 8
-STEPS, RATE, DECAY = 40, 0.1, 1.0
+STEPS, RATE, DECAY = 60, 0.1, 0.3
 #: Sharpness of the softmax: one word in a window must be able to decide.
 SHARPNESS = 16
 #: Halfway through, windows of toxic texts below these log odds count as harmless.
-HARMLESS = -1
+HARMLESS = -2
 #: Occurrences from which on the model learns from a subword; rarer ones would only be memorised.
 LEAST_TEXTS = 20
 #: Most windows of labelled texts that the model is fitted on, and most texts that calibrate it.
