@@ -124,7 +124,9 @@ def test_toxicity_learns_words_and_their_misspellings(spark):
     scores = {r[0]: r[1] for r in documents.select("doc_id", toxicity.score(F.col("text"), model)).collect()}
     held = [i for i in range(n) if zlib.crc32(str(i).encode()) % 3 == 1]
     assert np.mean([(scores[i] >= 0.7) == (i % 3 == 0) for i in held]) > 0.97
-    assert model.score(plain[1] + " grumblefoott") > 0.7 > model.score(plain[1])
+    clean = [plain[i] for i in held if i % 3]
+    assert np.mean([model.score(f"{t} grumblefoott") >= 0.7 for t in clean]) > 0.9
+    assert np.mean([model.score(t) >= 0.7 for t in clean]) < 0.05
     assert all(0 <= s <= 1 for s in scores.values()) and scores[n] == scores[n + 1]
 
 
