@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 LENGTH, LEAD = 50, 16
 REACH = LENGTH - LEAD + 1  # places in a stretch where its anchor can be
 #: Bytes of text that a task looks at together, and that a range of suffixes stands for.
-PIECE, RANGE = 1_000_000, 6_000_000
+PIECE, RANGE = 2_000_000, 8_000_000
 #: Most splitters; if the corpus needs more ranges, each is divided further by a hash of the leading bytes.
 SPLITTERS, SAMPLED = 10_000, 50
 #: Stretches that are compared at once.
@@ -115,7 +115,7 @@ def _runs(places: np.ndarray, anchors: np.ndarray | None = None) -> tuple[np.nda
 def _answers(docs: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
     """Runs of repeated stretches, packed by document."""
     order = np.argsort(docs, kind="stable")
-    docs, runs = docs[order], np.stack([starts, counts], 1).astype("<i8")[order]
+    docs, runs = docs[order], np.stack([starts, counts], 1).astype("<u4")[order]  # a string has less than 2^31 bytes
     heads = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]]))[:len(docs)]
     return pd.DataFrame({"doc_id": docs[heads], "runs": [x.tobytes() for x in np.split(runs, heads[1:])] if len(docs) else []})
 
@@ -181,7 +181,7 @@ def repeats(documents: DataFrame) -> DataFrame:
     def suffixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import zstandard
 
-        pack = zstandard.ZstdCompressor(3).compress
+        pack = zstandard.ZstdCompressor(6).compress
         for text, borders, docs, offsets in _pieces(frames):
             words, anchors, places = _words(text), _anchors(text), _stretches(borders)
             starts, counts = _runs(places, anchors)
@@ -234,7 +234,7 @@ def _cut(text: str | None, runs: list[bytes] | None) -> tuple[bytes, int, int]:
     data = (text or "").encode("utf-8", "surrogatepass")
     if runs is None or not len(runs):
         return data, 0, 0
-    starts, counts = np.frombuffer(b"".join(runs), "<i8").reshape(-1, 2).T
+    starts, counts = np.frombuffer(b"".join(runs), "<u4").astype(np.int64).reshape(-1, 2).T
     depth = np.zeros(len(data) + 1, np.int64)
     np.add.at(depth, starts, 1)
     np.add.at(depth, starts + counts + LENGTH - 1, -1)
