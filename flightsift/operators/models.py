@@ -229,7 +229,8 @@ def naive_bayes_parameters(train: DataFrame, features: list[str], label: str,
     ``log_prior = ln((n_c + s) / (n + 2 s))`` and
     ``log_weight = ln((S_cj + s) / (S_c + d s))`` with ``S_cj`` the sum of
     feature j over class-c rows and ``S_c`` the sum of all features over them.
-    One grouped aggregation; the result has 2 x d rows.
+    One grouped aggregation; the result has 2 x d rows, also when the training
+    rows lack a class, whose counts and sums are then 0.
     """
     d = len(features)
     y = quoted(label)
@@ -237,15 +238,16 @@ def naive_bayes_parameters(train: DataFrame, features: list[str], label: str,
         F.count(F.lit(1)).alias("n_c"),
         *[F.struct(F.lit(i).alias("position"), F.sum(quoted(f).cast("double")).alias("s"))
           .alias(f) for i, f in enumerate(features)])
-    long = sums.unpivot(ids=["label", "n_c"], values=list(features), variableColumnName="feature",
+    seen = sums.unpivot(ids=["label", "n_c"], values=list(features), variableColumnName="feature",
                         valueColumnName="__s")
-    long = long.select("label", "n_c", "feature", F.col("__s.position").alias("position"),
-                       F.col("__s.s").alias("s_cj"))
+    both = train.sparkSession.createDataFrame(
+        [(c, f, i) for c in (0, 1) for i, f in enumerate(features)], "label int, feature string, position int")
+    found = seen.select(F.col("label").cast("int").alias("label"), "feature", "n_c", F.col("__s.s").alias("s_cj"))
+    long = both.join(F.broadcast(found), ["label", "feature"], "left").fillna(0, ["n_c", "s_cj"])
     class_totals = long.groupBy("label", "n_c").agg(F.sum("s_cj").alias("s_c"))
     n_total = class_totals.agg(F.sum("n_c")).scalar()
-    classes = class_totals.agg(F.count(F.lit(1))).scalar()
     joined = long.join(class_totals.select("label", "s_c"), "label")
-    log_prior = F.log((F.col("n_c") + smoothing) / (n_total + classes * smoothing))
+    log_prior = F.log((F.col("n_c") + smoothing) / (n_total + 2 * smoothing))
     log_weight = F.log((F.col("s_cj") + smoothing) / (F.col("s_c") + d * smoothing))
     return joined.select(F.col("label").cast("int").alias("label"), "feature", "position",
                          log_prior.alias("log_prior"), log_weight.alias("log_weight"))

@@ -23,7 +23,7 @@ import math
 
 from pyspark import StorageLevel
 from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,11 +71,11 @@ def _class_long(df: DataFrame, label: str, cols: list[str]) -> DataFrame:
     """(feature, label, rows, mean, variance) for each feature and class present.
 
     The variance of a class whose values are all equal is exactly 0, which a
-    merged variance can miss by rounding.
+    merged variance can miss by rounding. Values that are all NaN or all infinite have none.
     """
     cells = _cells(df, cols, {"label": quoted(label).cast("int")})
     x = F.col("x")
-    variance = F.when((F.count(x) >= 2) & (F.min(x) == F.max(x)), F.lit(0.0)).otherwise(F.var_samp(x))
+    variance = F.when((F.count(x) >= 2) & (F.min(x) == F.max(x)) & _finite(F.min(x)), F.lit(0.0)).otherwise(F.var_samp(x))
     return cells.groupBy("feature", "label").agg(
         F.count(F.lit(1)).alias("rows"), F.avg(x).alias("mean"), variance.alias("variance"))
 
@@ -164,38 +164,46 @@ def label_correlations(df: DataFrame, label: str, cols: list[str]) -> DataFrame:
                  rank_when=F.col("correlation").isNotNull())
 
 
-def column_health(df: DataFrame, cols: list[str]) -> dict[str, str]:
-    """For each column: 'ok', 'constant' or 'not_finite', from one aggregation."""
+def _column_summary(df: DataFrame, cols: list[str]) -> dict[str, Row]:
+    """For each column its count, smallest and largest value and non-finite values, from one aggregation."""
     x = F.col("x")
     summary = _cells(df, cols).groupBy("feature").agg(
-        F.count_if(~_finite(x)).alias("bad"), (F.min(x) == F.max(x)).alias("constant"),
-        F.count(x).alias("n"))
-    rows = {r["feature"]: r for r in summary.collect()}
-    health = {}
-    for c in cols:
-        s = rows[c]
-        if s["bad"]:
-            health[c] = "not_finite"
-        elif s["n"] < 2 or s["constant"]:
-            health[c] = "constant"
-        else:
-            health[c] = "ok"
-    return health
+        F.count_if(~_finite(x)).alias("bad"), F.min(x).alias("low"), F.max(x).alias("high"), F.count(x).alias("n"))
+    return {r["feature"]: r for r in summary.collect()}
+
+
+def _health(summary: Row) -> str:
+    if summary["bad"]:
+        return "not_finite"
+    return "constant" if summary["n"] < 2 or summary["low"] == summary["high"] else "ok"
+
+
+def column_health(df: DataFrame, cols: list[str]) -> dict[str, str]:
+    """For each column: 'ok', 'constant' or 'not_finite', from one aggregation."""
+    summary = _column_summary(df, cols)
+    return {c: _health(summary[c]) for c in cols}
 
 
 def correlation_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
     """(feature_a, feature_b, correlation) for every ordered pair, diagonal included.
 
     r is NULL for a constant or non-finite column, on the diagonal too.
-    Columns that pass that check go through MLlib's Pearson correlation.
+    Columns that pass that check are brought to the range 0 to 1, which leaves r
+    as it is but keeps columns of tiny spread apart from constants, and go
+    through MLlib's Pearson correlation.
     """
     spark = df.sparkSession
-    health = column_health(df, cols)
-    good = [c for c in cols if health[c] == "ok"]
+    summary = _column_summary(df, cols)
+    good = [c for c in cols if _health(summary[c]) == "ok"]
+
+    def scaled(c: str) -> Column:
+        low, high = summary[c]["low"] / 2, summary[c]["high"] / 2  # halves, since the difference may overflow
+        return ((quoted(c).cast("double") / 2 - low) / (high - low)).alias(c)
+
     matrix = None
     if good:
         vec = VectorAssembler(inputCols=good, outputCol="__features", handleInvalid="keep")
-        assembled = vec.transform(df.select(*[quoted(c).cast("double").alias(c) for c in good])) \
+        assembled = vec.transform(df.select(*map(scaled, good))) \
             .select("__features").persist(StorageLevel.MEMORY_AND_DISK)
         # MLlib takes two passes (column means, then the centred Gramian); both read the kept vectors
         matrix = Correlation.corr(assembled, "__features", "pearson").first()[0].toArray()

@@ -197,11 +197,10 @@ def rebalance_split_job(spark: SparkSession, folder: str) -> DataFrame:
         features = S.resolve_feature_list(entries, names, FL.LABEL)
         projected = S.project_selected(encoded, features, FL.LABEL, FL.KEY, label_output=FL.LABEL_OUTPUT)
         sampled = R.oversample_random(projected, FL.LABEL_OUTPUT, FL.SEED)
-        train, test = sampled.randomSplit([R.TRAIN_FRACTION, 1.0 - R.TRAIN_FRACTION], FL.SEED)
-        train.write.mode("errorifexists").parquet(f"{root}/{list_name}/train")
-        test.write.mode("errorifexists").parquet(f"{root}/{list_name}/test")
-        data = Datasets(spark.read.parquet(f"{root}/{list_name}/train"),
-                        spark.read.parquet(f"{root}/{list_name}/test"), features, root)
+        side = F.when(F.rand(FL.SEED) < R.TRAIN_FRACTION, "train").otherwise("test")
+        target = f"{root}/{list_name}"  # one write: two runs of a random plan could disagree on a row's side
+        sampled.withColumn("side", side).write.mode("errorifexists").partitionBy("side").parquet(target)
+        data = Datasets(spark.read.parquet(f"{target}/side=train"), spark.read.parquet(f"{target}/side=test"), features, root)
         part = copies_by_side(data).withColumn("list_name", F.lit(list_name))
         results = part if results is None else results.unionByName(part)
     return results.select("list_name", "side", FL.KEY, "label", "copies")

@@ -115,3 +115,13 @@ def test_fitted_encoder_applies_to_other_tables(spark):
     encoder = E.fit_encoder(train, ["s"], ["x"])
     out = E.features_as_array(encoder.transform(test)).orderBy("x").collect()
     assert [list(r["features"]) for r in out] == [[1.0, 5.0], [2.0, 6.0]]
+
+
+def test_naive_bayes_knows_a_class_that_training_lacks(spark):
+    df = spark.createDataFrame([(0, 1.0, 3.0), (0, 2.0, 2.0)], "label int, a double, b double")
+    found = {(r["label"], r["feature"]): r for r in M.naive_bayes_parameters(df, ["a", "b"], "label").collect()}
+    assert len(found) == 4
+    assert found[0, "a"]["log_prior"] == pytest.approx(math.log(3 / 4)) and found[1, "a"]["log_prior"] == pytest.approx(math.log(1 / 4))
+    assert found[1, "b"]["log_weight"] == pytest.approx(math.log(1 / 2))
+    score = M.naive_bayes_score([r.asDict() for r in found.values()], ["a", "b"])[1]
+    assert all(0 <= r[0] < 0.5 for r in df.select(score).collect())

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -244,3 +247,30 @@ def test_distributed_dictionary_rank_matches_window(spark, monkeypatch):
     spread = {r["value"]: r["category_index"] for r in E.fit_categories(df, ["s"]).dictionary.collect()}
     assert window == spread
     assert sorted(window.values()) == [float(i) for i in range(93)]
+
+
+@pytest.mark.parametrize("value", [float("nan"), float("inf")])
+def test_variance_of_a_class_without_finite_values_is_nan(spark, value):
+    df = spark.createDataFrame([(0, value), (0, value), (1, 2.0), (1, 2.0)], "y int, x double")
+    found = {r["label"]: r["variance"] for r in S.class_moments(df, "y", ["x"]).collect()}
+    assert math.isnan(found[0]) and found[1] == 0.0
+
+
+def test_correlation_does_not_depend_on_scale(spark):
+    df = spark.createDataFrame([(float(i), i % 7 * 1e-13, 5.0) for i in range(50)], "a double, b double, c double")
+    found = {(r[0], r[1]): r[2] for r in S.correlation_pairs(df, ["a", "b", "c"]).collect()}
+    large = {(r[0], r[1]): r[2] for r in S.correlation_pairs(df.withColumn("b", F.col("b") * 1e13), ["a", "b", "c"]).collect()}
+    assert found["a", "b"] == pytest.approx(large["a", "b"]) and found["a", "b"] is not None
+    assert found["c", "c"] is None
+
+
+def test_chi_square_tail_runs_without_the_package(tmp_path):
+    from pyspark import cloudpickle
+
+    from flightsift.functions.stats import chi_square_upper_tail
+
+    (tmp_path / "f").write_bytes(cloudpickle.dumps(chi_square_upper_tail))
+    code = "import pickle; print(pickle.load(open('f', 'rb'))(3.841458820694124, 1.0))"
+    bare = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=bare, capture_output=True, text=True, check=True)
+    assert float(done.stdout) == pytest.approx(0.05)
