@@ -26,7 +26,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .clean import quoted
@@ -140,6 +140,18 @@ class CategoryDictionary:
         return {c: self._labels[c] for c in cols}
 
 
+    def save(self, path: str) -> None:
+        """Write the dictionary to ``path``, which must not exist."""
+        self.dictionary.write.mode("errorifexists").parquet(path)
+
+
+def load_categories(spark: SparkSession, path: str) -> CategoryDictionary:
+    """The encoding that ``CategoryDictionary.save`` wrote."""
+    dictionary = spark.read.parquet(path)
+    sizes = {r["column_name"]: r["count"] for r in dictionary.groupBy("column_name").count().collect()}
+    return CategoryDictionary(sorted(sizes), dictionary, sizes)
+
+
 def fit_categories(df: DataFrame, cols: list[str], invalid: str = "keep",
                    broadcast_max_values: int = BROADCAST_MAX_VALUES) -> CategoryDictionary:
     """Fit a category dictionary on ``cols`` of ``df``.

@@ -105,8 +105,7 @@ def roc_curve(pred: DataFrame, group_cols: list[str], label: str, score: Column
     """
     cells = score_cells(pred, group_cols, label, score)
     ranked = prefix_sums(cells, group_cols, "score", ["n0", "n1"])
-    totals = _class_totals(cells, group_cols)
-    joined = ranked.join(totals, group_cols)
+    joined = ranked.join(F.broadcast(_class_totals(ranked, group_cols)), group_cols)
     tp = F.col("positives") - F.col("below_n1")
     fp = F.col("negatives") - F.col("below_n0")
     return joined.select(
@@ -115,6 +114,26 @@ def roc_curve(pred: DataFrame, group_cols: list[str], label: str, score: Column
         F.try_divide(fp.cast("double"), F.col("negatives")).alias("fpr"))
 
 
+def decision_thresholds(pred: DataFrame, group_cols: list[str], label: str, score: Column | str) -> DataFrame:
+    """(group..., average_precision, best_threshold, precision, recall, f1) of class 1.
+
+    A row is predicted positive when it scores at least the threshold. The best
+    threshold is the distinct score with the highest F1, ties to the higher
+    score. Groups without a scored positive row are left out.
+    """
+    ranked = prefix_sums(score_cells(pred, group_cols, label, score), group_cols, "score", ["n0", "n1"])
+    totals = _class_totals(ranked, group_cols).where(F.col("positives") > 0)
+    tp = F.col("positives") - F.col("below_n1")
+    predicted = tp + F.col("negatives") - F.col("below_n0")
+    at = ranked.join(F.broadcast(totals), group_cols).select(
+        *group_cols, "score", (F.col("n1") / F.col("positives")).alias("gain"), (tp / predicted).alias("precision"),
+        (tp / F.col("positives")).alias("recall"), (2 * tp / (predicted + F.col("positives"))).alias("f1"))
+    best = F.max(F.struct("f1", "score", "precision", "recall")).alias("best")
+    found = at.groupBy(*group_cols).agg(F.sum(F.col("precision") * F.col("gain")).alias("average_precision"), best)
+    return found.select(*group_cols, "average_precision", F.col("best.score").alias("best_threshold"),
+                        "best.precision", "best.recall", "best.f1")
+
+
 def roc_auc_binned(pred: DataFrame, group_cols: list[str], label: str, score: Column | str,
                    num_bins: int = NUM_BINS) -> DataFrame:
     """(group..., auc) from a ROC curve of at most ``num_bins`` points.
@@ -126,10 +145,10 @@ def roc_auc_binned(pred: DataFrame, group_cols: list[str], label: str, score: Co
     """
     cells = score_cells(pred, group_cols, label, score).withColumn("__one", F.lit(1))
     ranked = prefix_sums(cells, group_cols, "score", ["__one"])
-    sizes = cells.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__distinct"))
+    sizes = ranked.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__distinct"))
     run = F.greatest(F.lit(1), F.ceil(F.col("__distinct") / F.lit(float(num_bins))))
     rank_desc = F.col("__distinct") - 1 - F.col("below___one")
-    binned = ranked.join(sizes, group_cols).withColumn("__bin", F.floor(rank_desc / run))
+    binned = ranked.join(F.broadcast(sizes), group_cols).withColumn("__bin", F.floor(rank_desc / run))
     per_bin = binned.groupBy(*group_cols, "__bin").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
     upto = Window.partitionBy(*group_cols).orderBy("__bin").rowsBetween(Window.unboundedPreceding, 0)
     totals = per_bin.groupBy(*group_cols).agg(F.sum("n0").alias("negatives"), F.sum("n1").alias("positives"))

@@ -133,28 +133,18 @@ def exact_auc(scored: DataFrame, label: str, score: str = "score") -> float | No
     return None if row is None else row["auc"]
 
 
-def _bytes(setting: str) -> int:
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    text = setting.strip().lower().rstrip("b")
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(text)
-
-
 def fit_budget(train: DataFrame, features: list[str], limit: int = FIT_PARALLELISM * 3) -> int:
-    """How many fits of ``train`` may run at once.
+    """How many fits of ``train`` may run at once, at most ``limit``.
 
-    Each iterative learner caches its own copy of the training instances. In
-    local mode every fit shares the one JVM heap, so concurrent fits are
-    bounded by a quarter of ``spark.driver.memory`` divided by the size of one
-    copy; on a cluster the copies spread over the executors and ``limit`` holds.
+    Each iterative learner caches its own copy of the training instances. All
+    copies together may take half of the storage memory that the session's
+    executors (in local mode its only process) report.
     """
-    spark = train.sparkSession
-    if not spark.sparkContext.master.startswith("local"):
-        return limit
-    heap = _bytes(spark.sparkContext.getConf().get("spark.driver.memory", "1g"))
+    context = train.sparkSession.sparkContext
+    stores = context._jsc.sc().getExecutorMemoryStatus().values().toSeq()
+    memory = sum(stores.apply(i)._1() for i in range(stores.size()))
     copy = max(1, train.count()) * (len(features) + 4) * 8 * 2
-    return max(1, min(limit, (heap // 4) // copy))
+    return max(1, min(limit, memory // 2 // copy))
 
 
 def run_parallel(tasks: list, parallelism: int) -> list:

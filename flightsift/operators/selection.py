@@ -322,21 +322,18 @@ def chi_square_scores(df: DataFrame, label: str, categorical: list[str], numeric
     features = chi_square_features(df, categorical, numeric)
     reported = {src: name for name, src, _ in features}
     cells = _mixed_value_counts(df, label, categorical, numeric, reported)
-    per_feature = cells.groupBy("feature").agg(
-        F.sum("n0").alias("c0"), F.sum("n1").alias("c1"), F.count(F.lit(1)).alias("values"))
-    per_feature = per_feature.withColumn(
-        "classes", (F.col("c0") > 0).cast("int") + (F.col("c1") > 0).cast("int"))
-    joined = cells.join(F.broadcast(per_feature), "feature")
-    n = (F.col("c0") + F.col("c1")).cast("double")
+    # every feature has the same class sizes, so they come from the label column alone
+    c0, c1 = (df.agg(F.count_if(quoted(label) == c)).scalar() for c in (0, 1))
     rows = (F.col("n0") + F.col("n1")).cast("double")
 
-    def cell(observed: str, total: str) -> Column:
-        expected = rows * F.col(total).cast("double") / n
-        return F.when(F.col(total) > 0, F.pow(F.col(observed) - expected, 2) / expected).otherwise(0.0)
+    def cell(observed: str, total: Column) -> Column:
+        expected = rows * total.cast("double") / (c0 + c1).cast("double")
+        return F.when(total > 0, F.pow(F.col(observed) - expected, 2) / expected).otherwise(0.0)
 
-    stats = joined.groupBy("feature", "values", "classes").agg(
-        F.sum(cell("n0", "c0") + cell("n1", "c1")).alias("statistic"))
-    dof = ((F.col("values") - 1) * (F.col("classes") - 1)).cast("bigint")
+    stats = cells.groupBy("feature").agg(F.count(F.lit(1)).alias("values"),
+                                         F.sum(cell("n0", c0) + cell("n1", c1)).alias("statistic"))
+    classes = (c0 > 0).cast("int") + (c1 > 0).cast("int")
+    dof = ((F.col("values") - 1) * (classes - 1)).cast("bigint")
     stats = stats.select("feature", F.when(dof > 0, F.col("statistic")).otherwise(0.0).alias("statistic"),
                          dof.alias("dof"))
     p = chi_square_p_value(F.col("statistic"), F.col("dof"))

@@ -51,57 +51,52 @@ def _categorical_needed(features: list[str], categorical: list[str]) -> list[str
 
 
 ROWS_PER_PARTITION = 500_000
-"""Rows per partition of a written train or test table (about 128 MB of features).
-
-Iterative learners run one job per iteration, so on small tables the
-per-task cost dominates: fewer, larger partitions train faster, and the
-concurrent fits of cross-validation keep the cores busy. Large tables get one
-partition per ``ROWS_PER_PARTITION`` rows.
-"""
-
-
-def partitions_for(rows: int) -> int:
-    """Partitions for a training table of ``rows`` rows."""
-    return max(1, -(-rows // ROWS_PER_PARTITION))
+"""Most rows per partition of a training table (about 128 MB of features)."""
+MIN_ROWS_PER_PARTITION = 25_000
+"""Fewest rows worth a task of their own: iterative learners pay for every task in every iteration."""
 
 
-def read_sized(spark: SparkSession, path: str) -> DataFrame:
-    """Read a written Parquet table with partitions sized by its row count.
+def sized_for_fits(train: DataFrame, fits: int = 1) -> DataFrame:
+    """``train`` in partitions that let ``fits`` concurrent fits share the session's cores.
 
-    The count comes from the Parquet footers; the resizing is a coalesce, so
-    it moves no rows between executors.
+    A single fit gets a partition per core, unless they would hold too few rows.
     """
-    df = spark.read.parquet(path)
-    wanted = partitions_for(df.count())
-    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
+    rows = train.count()
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    wanted = max(1, -(-rows // ROWS_PER_PARTITION), min(cores // fits, rows // MIN_ROWS_PER_PARTITION))
+    return train.coalesce(wanted) if wanted <= train.rdd.getNumPartitions() else train.repartition(wanted)
 
 
-def _write_pair(spark: SparkSession, train: DataFrame, test: DataFrame, name: str,
+def _write_pair(spark: SparkSession, train: DataFrame, test: DataFrame, path: str,
                 features: list[str]) -> Datasets:
-    path = fresh_output_dir(spark, name)
     train.write.mode("errorifexists").parquet(f"{path}/train")
     test.write.mode("errorifexists").parquet(f"{path}/test")
-    return Datasets(read_sized(spark, f"{path}/train"), read_sized(spark, f"{path}/test"),
-                    features, path)
+    return Datasets(spark.read.parquet(f"{path}/train"), spark.read.parquet(f"{path}/test"), features, path)
+
+
+def fit_encoding(prep: FL.Prepared, features: list[str], mode: str = "train_only",
+                 seed: int = FL.SEED) -> E.CategoryDictionary:
+    """The categories of the listed text features, from the rows that ``mode`` lets an encoding see."""
+    rows = R.train_test_split(prep.df, key=FL.KEY, seed=seed)[0] if mode == "train_only" else prep.df
+    return E.fit_categories(rows, _categorical_needed(features, prep.categorical), invalid="keep")
 
 
 def prepare_frames(prep: FL.Prepared, features: list[str], mode: str = "train_only",
-                   seed: int = FL.SEED) -> tuple[DataFrame, DataFrame]:
+                   seed: int = FL.SEED,
+                   encoding: E.CategoryDictionary | None = None) -> tuple[DataFrame, DataFrame]:
     """(train, test) plans: record_id, ``features`` in order, int ``label`` last."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     df = prep.df
-    needed = _categorical_needed(features, prep.categorical)
+    encoding = encoding or fit_encoding(prep, features, mode, seed)
     if mode == "train_only":
         train, test = R.train_test_split(df, key=FL.KEY, seed=seed)
-        encoding = E.fit_categories(train, needed, invalid="keep")
         train_p = S.project_selected(encoding.transform(train), features, FL.LABEL, FL.KEY,
                                      label_output=FL.LABEL_OUTPUT)
         test_p = S.project_selected(encoding.transform(test), features, FL.LABEL, FL.KEY,
                                     label_output=FL.LABEL_OUTPUT)
         train_p = R.oversample_keyed(train_p, FL.LABEL_OUTPUT, FL.KEY, seed)
         return train_p, test_p
-    encoding = E.fit_categories(df, needed, invalid="keep")
     projected = S.project_selected(encoding.transform(df), features, FL.LABEL, FL.KEY,
                                    label_output=FL.LABEL_OUTPUT)
     copies = R.oversample_keyed(projected, FL.LABEL_OUTPUT, FL.KEY, seed, copy_column="__copy")
@@ -113,11 +108,15 @@ def prepare_frames(prep: FL.Prepared, features: list[str], mode: str = "train_on
 
 
 def prepare_datasets(prep: FL.Prepared, features: list[str], mode: str = "train_only",
-                     seed: int = FL.SEED) -> Datasets:
-    """Build, write and read back the train and test tables of one feature list."""
+                     seed: int = FL.SEED, encoding: E.CategoryDictionary | None = None,
+                     target: str | None = None) -> Datasets:
+    """Build, write and read back the train and test tables of one feature list.
+
+    They go to ``target`` (default: a fresh folder); the job fails if it holds such tables.
+    """
     spark = prep.df.sparkSession
-    train, test = prepare_frames(prep, features, mode, seed)
-    return _write_pair(spark, train, test, f"datasets-{mode}", features)
+    train, test = prepare_frames(prep, features, mode, seed, encoding)
+    return _write_pair(spark, train, test, target or fresh_output_dir(spark, f"datasets-{mode}"), features)
 
 
 def list_features(spark: SparkSession, folder: str, prep: FL.Prepared, list_name: str) -> list[str]:
@@ -127,6 +126,14 @@ def list_features(spark: SparkSession, folder: str, prep: FL.Prepared, list_name
     return S.resolve_feature_list(entries, names, FL.LABEL)
 
 
+def usable_lists(spark: SparkSession, folder: str, prep: FL.Prepared) -> dict[str, list[str]]:
+    """The projected features of every list without unknown or repeated entries, by list name."""
+    lists = tables.feature_lists(spark, folder)
+    problems = L.list_problems(lists, L.resolvable_names(spark, FL.cleaned_flights(spark, folder)))
+    usable = lists.select("list_name").distinct().join(problems, "list_name", "left_anti").orderBy("list_name")
+    return {r["list_name"]: list_features(spark, folder, prep, r["list_name"]) for r in usable.collect()}
+
+
 def copies_by_side(data: Datasets) -> DataFrame:
     """(side, record_id, label, copies) over both tables."""
     sides = (data.train.withColumn("side", F.lit("train"))
@@ -180,21 +187,11 @@ def rebalance_split_job(spark: SparkSession, folder: str) -> DataFrame:
     copies of positive flights into test, which the leakage audit measures.
     """
     prep = FL.labelled(spark, folder)
-    lists = tables.feature_lists(spark, folder)
-    cleaned = FL.cleaned_flights(spark, folder)
-    problems = L.list_problems(lists, L.resolvable_names(spark, cleaned))
-    usable = [r["list_name"] for r in
-              lists.select("list_name").distinct().join(problems.select("list_name").distinct(),
-                                                        "list_name", "left_anti")
-              .orderBy("list_name").collect()]
-    names = S.resolvable_features(prep.df, FL.LABEL, FL.KEY, prep.categorical, prep.numeric)
     encoding = E.fit_categories(prep.df, prep.categorical, invalid="keep")
     encoded = encoding.transform(prep.df)
     root = fresh_output_dir(spark, "rebalance_split")
     results = None
-    for list_name in usable:
-        entries = L.list_entries(lists, list_name)
-        features = S.resolve_feature_list(entries, names, FL.LABEL)
+    for list_name, features in usable_lists(spark, folder, prep).items():
         projected = S.project_selected(encoded, features, FL.LABEL, FL.KEY, label_output=FL.LABEL_OUTPUT)
         sampled = R.oversample_random(projected, FL.LABEL_OUTPUT, FL.SEED)
         side = F.when(F.rand(FL.SEED) < R.TRAIN_FRACTION, "train").otherwise("test")

@@ -36,6 +36,11 @@ def roc_auc_raw(spark: SparkSession, folder: str) -> DataFrame:
     return V.roc_auc(_scores(spark, folder), GROUP, "label", F.col("raw_score"))
 
 
+def decision_threshold_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Average precision per run and classifier, and the threshold with the best F1."""
+    return V.decision_thresholds(_scores(spark, folder), GROUP, "label", default_score())
+
+
 def roc_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
     """ROC area from at most 1,000 score bins on the raw output."""
     return V.roc_auc_binned(_scores(spark, folder), GROUP, "label", F.col("raw_score"), V.NUM_BINS)

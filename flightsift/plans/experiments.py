@@ -15,6 +15,7 @@ executor recomputes from a short lineage.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from ..operators import models as M
 from ..operators import sampling as R
 from ..operators import selection as S
 from ..session import fresh_output_dir
+from ..sources import files
 from . import datasets as D
 from . import flights as FL
 from . import scoring
@@ -50,9 +52,12 @@ class ModelInputs:
         self.train.unpersist()
 
 
-def model_inputs(data: D.Datasets, seed: int = FL.SEED) -> ModelInputs:
-    """Clamp features, add class weights and keyed folds to training rows; cache them."""
-    train = C.clamp_finite(data.train, data.features)
+def model_inputs(data: D.Datasets, seed: int = FL.SEED, fits: int = M.FIT_PARALLELISM) -> ModelInputs:
+    """Clamp features, add class weights and keyed folds to training rows; cache them.
+
+    ``fits`` is the number of fits that will run at once on them.
+    """
+    train = C.clamp_finite(D.sized_for_fits(data.train, fits), data.features)
     train = R.class_weights(train, LABEL, WEIGHT)
     train = R.assign_folds(train, FL.KEY, seed, R.FOLDS, FOLD)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
@@ -61,10 +66,10 @@ def model_inputs(data: D.Datasets, seed: int = FL.SEED) -> ModelInputs:
 
 
 def inputs_for_list(spark: SparkSession, folder: str, list_name: str = ACTUALS_LIST,
-                    mode: str = "train_only") -> ModelInputs:
+                    mode: str = "train_only", fits: int = M.FIT_PARALLELISM) -> ModelInputs:
     prep = FL.labelled(spark, folder)
     features = D.list_features(spark, folder, prep, list_name)
-    return model_inputs(D.prepare_datasets(prep, features, mode))
+    return model_inputs(D.prepare_datasets(prep, features, mode), fits=fits)
 
 
 def classifier_parallelism(inputs: ModelInputs) -> int:
@@ -90,7 +95,7 @@ def fit_and_score(inputs: ModelInputs, kind: str, seed: int = FL.SEED) -> DataFr
 
 def _fit_query(kind: str):
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        inputs = inputs_for_list(spark, folder)
+        inputs = inputs_for_list(spark, folder, fits=1)
         scored = fit_and_score(inputs, kind)
         path = fresh_output_dir(spark, f"scores-{kind}")
         scored.select(*PREDICTION_OUTPUT).write.parquet(path)
@@ -153,10 +158,14 @@ def evaluate(scored: DataFrame, group: dict[str, str]) -> DataFrame:
     return V.binary_report(tagged, list(group), LABEL, "score", "prediction")
 
 
-def train_evaluate_job(spark: SparkSession, folder: str) -> DataFrame:
+def train_evaluate_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Cross-validate and refit six classifiers, score the test flights, write confusion and metric tables."""
-    inputs = inputs_for_list(spark, folder)
-    root = fresh_output_dir(spark, "train_evaluate")
+    return train_and_evaluate(inputs_for_list(spark, folder), target or fresh_output_dir(spark, "train_evaluate"))
+
+
+def train_and_evaluate(inputs: ModelInputs, root: str) -> DataFrame:
+    """The metric table of all classifiers, written under ``root`` with their confusion tables, overwriting."""
+    spark = inputs.train.sparkSession
     metrics, _ = M.compare_classifiers(inputs.train, inputs.test, inputs.features, LABEL, M.KINDS,
                                        weight=WEIGHT, fold_col=FOLD,
                                        parallelism=classifier_parallelism(inputs))
@@ -170,6 +179,80 @@ def train_evaluate_job(spark: SparkSession, folder: str) -> DataFrame:
     return written
 
 
+def experiment_from_csv(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """From a headed CSV export to the metric table; each stage reads what the one before it wrote.
+
+    Cleans the export, keeps the 30 features with the smallest chi-square
+    p-values, oversamples and splits, then trains and evaluates. The cleaned
+    table, the feature names and the train and test tables must not exist yet
+    under ``target``; reports are overwritten.
+    """
+    C.clean(files.read_csv(spark, source)).write.mode("errorifexists").parquet(f"{target}/cleaned")
+    prep = FL.labelled_frame(spark.read.parquet(f"{target}/cleaned"))
+    scores = S.chi_square_scores(prep.df, FL.LABEL, prep.categorical, prep.numeric)
+    files.write_lines(S.chi_square_select(scores, scoring.TOP_K), f"{target}/features", "position", "feature")
+    features = [r["value"] for r in spark.read.text(f"{target}/features").collect()]
+    data = D.prepare_datasets(prep, features, "before_split", target=f"{target}/datasets")
+    return train_and_evaluate(model_inputs(data), f"{target}/evaluation")
+
+
+def train_evaluate_job_by_list(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Cross-validated and test metrics of six classifiers for every usable feature list, on one split."""
+    prep = FL.labelled(spark, folder)
+    root = target or fresh_output_dir(spark, "train_evaluate_by_list")
+    rows = []
+    for list_name, features in D.usable_lists(spark, folder, prep).items():
+        if not features:
+            continue
+        inputs = model_inputs(D.prepare_datasets(prep, features))
+        def run(kind, list_name=list_name, inputs=inputs):
+            def task():
+                cv = M.cross_validate(inputs.train, kind, inputs.features, LABEL, FOLD, weight_for(kind))
+                scored = M.predict(cv.model, inputs.test, kind, keep=[LABEL])
+                report = evaluate(scored, {"list_name": list_name, "classifier": M.CLASSIFIER_NAMES[kind]}).first()
+                return {**report.asDict(), "cv_auc": cv.grid_scores[0][1]}
+            return task
+        rows += M.run_parallel([run(kind) for kind in M.KINDS], classifier_parallelism(inputs))
+        inputs.release()
+    schema = ("list_name string, classifier string, cv_auc double, auc double, accuracy double, precision double, "
+              "recall double, f1 double, tp bigint, fp bigint, fn bigint, tn bigint")
+    spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{root}/metrics")
+    return spark.read.parquet(f"{root}/metrics")
+
+
+def later_period_evaluation_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Test metrics within the training year and for each later month, for both preparation orders."""
+    prep = FL.labelled(spark, folder)
+    later = FL.labelled_frame(FL.cleaned_later_flights(spark, folder)).df
+    features = D.list_features(spark, folder, prep, SCHEDULE_LIST)
+    root = target or fresh_output_dir(spark, "later_periods")
+    parts = []
+    for mode in D.MODES:
+        encoding = D.fit_encoding(prep, features, mode)
+        data = D.prepare_datasets(prep, features, mode, encoding=encoding)
+        inputs = model_inputs(data)
+        month = F.date_format("FlightDate", "yyyy-MM").alias("period")
+        months = encoding.transform(later).select(month, *features, F.col(FL.LABEL).alias(LABEL))
+        test = data.test.select(F.lit("test").alias("period"), *features, LABEL)
+        periods = fresh_output_dir(spark, f"periods-{mode}")
+        C.clamp_finite(test.unionByName(months), features).write.parquet(periods)
+        def run(kind, mode=mode, inputs=inputs, periods=periods):
+            def task():
+                model = M.fit_classifier(inputs.train, kind, inputs.features, LABEL, weight_for(kind))
+                scored = M.predict(model, spark.read.parquet(periods), kind, keep=["period", LABEL])
+                report = V.binary_report(scored, ["period"], LABEL, "score", "prediction")
+                return report.select(
+                    F.lit(mode).alias("mode"), F.lit(M.CLASSIFIER_NAMES[kind]).alias("classifier"), "period",
+                    (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("flights"),
+                    (F.col("tp") + F.col("fn")).alias("cancelled"), "auc", "precision", "recall")
+            return task
+        reports = M.run_parallel([run(kind) for kind in M.KINDS], fit_parallelism(inputs))
+        reduce(DataFrame.unionByName, reports).write.mode("overwrite").parquet(f"{root}/{mode}")
+        parts.append(spark.read.parquet(f"{root}/{mode}"))
+        inputs.release()
+    return parts[0].unionByName(parts[1])
+
+
 def _auc_of(inputs: ModelInputs, kind: str) -> DataFrame:
     scored = fit_and_score(inputs, kind)
     return V.roc_auc(scored.withColumn("classifier", F.lit(M.CLASSIFIER_NAMES[kind])),

@@ -39,6 +39,11 @@ def cleaned_flights(spark: SparkSession, folder: str) -> DataFrame:
     return C.clean(raw_flights(spark, folder))
 
 
+def cleaned_later_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights of the months after the training year, cleaned alike."""
+    return C.clean(tables.later_flight_records(spark, folder))
+
+
 def roles_of(df: DataFrame) -> C.ColumnRoles:
     return C.column_roles(df, LABEL, exclude=[KEY])
 

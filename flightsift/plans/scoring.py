@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import clean as C
 from ..operators import encode as E
+from ..operators import profile as P
 from ..operators import selection as S
 from ..session import fresh_output_dir
 from ..sources import files
@@ -147,6 +148,16 @@ def chi_square_selection_job(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
+def chi_square_reduced_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every flight's label and its values of the 30 features that chi-square selection keeps."""
+    prep = FL.labelled(spark, folder)
+    chosen = S.chi_square_select(_chi_scores(prep), TOP_K, "p_value").orderBy("position").select("feature")
+    names = [r["feature"] for r in chosen.collect()]
+    df, _ = encoded(prep, [c for c in prep.categorical if E.index_name(c) in names])
+    values = F.array(*[C.quoted(n).cast("double") for n in names]).alias("selected_features")
+    return df.select(FL.KEY, F.col(FL.LABEL).alias(FL.LABEL_OUTPUT), values)
+
+
 def category_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Cancelled and other flights per value of every text column."""
     prep = FL.labelled(spark, folder)
@@ -171,6 +182,20 @@ def feature_ranking_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("feature", *ranks, methods.cast("int").alias("methods"))
 
 
+def feature_health(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs, NaNs and infinities of every raw feature, and whether it is constant once filled."""
+    raw = FL.raw_flights(spark, folder)
+    roles = FL.roles_of(raw)
+    return P.feature_health(raw, roles.categorical, roles.numeric)
+
+
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every feature's distribution moved between the training year and the later flights."""
+    before, after = FL.cleaned_flights(spark, folder), FL.cleaned_later_flights(spark, folder)
+    roles = FL.roles_of(before)
+    return P.feature_drift(before, after, roles.categorical, roles.numeric)
+
+
 def null_leakage_scan(spark: SparkSession, folder: str) -> DataFrame:
     """For every raw column, its NULL share among cancelled and other flights, and a leak flag.
 

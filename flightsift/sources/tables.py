@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``.
 
@@ -12,13 +16,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     downstream is declarative; the scan splits by row groups, so large inputs
     read in parallel without any extra shuffle.
     """
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
 
 
 def flight_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "flight_records")
 
 
+def later_flight_records(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "later_flight_records")
+
+
 def model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "model_scores")
 
