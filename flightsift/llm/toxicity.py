@@ -150,6 +150,13 @@ def training_side(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 3 != 1
 
 
+def _sample(cut: DataFrame, share: float) -> pd.DataFrame:
+    """At most ``TRAINING_WINDOWS`` of a share of all windows, both chosen by hash."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit("share"), "window"), 1)  # 63 bits, so that tiny shares are not 0
+    return (cut.where(draw <= F.lit(min((1 << 63) - 1, int(share * (1 << 63)))))
+            .orderBy(F.xxhash64("window"), "window", "toxic").limit(TRAINING_WINDOWS).toPandas())
+
+
 def fit(documents: DataFrame, labels: DataFrame) -> Scorer:
     """A model of the labels' training side, fitted and calibrated on bounded samples of it.
 
@@ -162,11 +169,13 @@ def fit(documents: DataFrame, labels: DataFrame) -> Scorer:
              .join(labels.select("doc_id", "toxic").where("toxic is not null"), "doc_id")
              .withColumn("draw", F.xxhash64("doc_id")))
     teaching = known.where("pmod(draw, 5) > 0")
+    cut = teaching.select("toxic", F.explode(split("text")).alias("window"))
     # A rough share by hash leaves little more than the sample to sort; words have six characters or so.
     expected = (teaching.agg(F.sum(F.length("text"))).first()[0] or 0) / (3 * WINDOW)
-    share = int(1000 * min(1.0, 1.5 * TRAINING_WINDOWS / max(1.0, expected)))
-    sample = (teaching.select("toxic", F.explode(split("text")).alias("window"))
-              .where(F.pmod(F.xxhash64(F.lit("share"), "window"), F.lit(1000)) < share).orderBy(F.xxhash64("window"), "window", "toxic").limit(TRAINING_WINDOWS).toPandas())
+    share = 1.5 * TRAINING_WINDOWS / max(1.0, expected)
+    sample = _sample(cut, min(1.0, share))
+    if share < 1 and len(sample) < TRAINING_WINDOWS:  # words are longer than expected, or often the same
+        sample = _sample(cut, 1.0)
     if sample.empty:
         return Scorer(np.zeros(BUCKETS, np.float32), 0.0)
     weights, bias = train(sample["window"].tolist(), sample["toxic"].to_numpy(int))

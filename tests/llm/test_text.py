@@ -130,6 +130,16 @@ def test_toxicity_learns_words_and_their_misspellings(spark):
     assert all(0 <= s <= 1 for s in scores.values()) and scores[n] == scores[n + 1]
 
 
+def test_toxicity_is_learnt_from_a_tiny_share_of_the_windows(spark, monkeypatch):
+    # The texts and the insult are made up for this test.
+    monkeypatch.setattr(toxicity, "TRAINING_WINDOWS", 60)
+    plain = [words(i, 8) for i in range(50)]
+    texts = [" ".join((plain[(i + k) % 50] + (" grumblefoot" * 8 if i % 2 else "")) for k in range(150)) for i in range(600)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(600)], "doc_id bigint, toxic int")
+    model = toxicity.fit(spark.createDataFrame(rows(*texts), DOCUMENTS), labels)
+    assert model.weights.any() and model.score("grumblefoot " * 8) > model.score(plain[0])
+
+
 PARAGRAPH = "A paragraph with commas, and more than one clause. It has two sentences."
 
 
