@@ -48,6 +48,12 @@ def _words(text: np.ndarray) -> np.ndarray:
     return np.ndarray(max(0, len(text) - 7), ">u8", text.tobytes(), strides=(1,))
 
 
+def _leading(words: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The ``LEAD`` bytes from each place on, in the order of the text."""
+    pairs = np.stack([words[places], words[places + 8]], 1)  # in the machine's byte order
+    return pairs.astype(">u8").view(f"S{LEAD}").ravel()
+
+
 def _anchors(text: np.ndarray) -> np.ndarray:
     """For each stretch of ``LENGTH`` bytes, the place where the ``LEAD`` bytes with the lowest hash begin."""
     hashes = _BYTES[text]
@@ -197,8 +203,7 @@ def repeats(documents: DataFrame) -> DataFrame:
             starts, counts = _runs(places[~known[places]], anchors)
             piece = np.searchsorted(borders, starts, "right") - 1
             leads = anchors[starts]
-            keys = np.ascontiguousarray(np.stack([words[leads], words[leads + 8]], 1)).view(f"S{LEAD}").ravel()
-            buckets = np.searchsorted(splitters, keys, "right") * parts
+            buckets = np.searchsorted(splitters, _leading(words, leads), "right") * parts
             if parts > 1:
                 buckets += (words[leads + 8].astype(np.uint64) * _FACTORS[5] >> np.uint64(32)).astype(np.int64) % parts
             order = np.argsort(buckets, kind="stable")

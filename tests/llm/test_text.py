@@ -71,6 +71,12 @@ def test_repeats_equal_brute_force(spark, monkeypatch):
         assert (bytes(found[i].kept), found[i].n_removed, found[i].n_spans) == expected
 
 
+def test_leading_bytes_are_in_text_order():
+    data = words(3, 60).encode()
+    text, places = np.frombuffer(data, np.uint8), np.arange(len(data) - suffix_dedup.LEAD + 1)
+    assert suffix_dedup._leading(suffix_dedup._words(text), places).tolist() == [data[a:a + suffix_dedup.LEAD] for a in places]
+
+
 def test_fingerprints_and_groups(spark):
     base = words(7, 400)
     texts = ODD + [base, base, base + " end", words(8, 50)]
