@@ -6,9 +6,11 @@ members of its list, and those that list it, to one another; who finds closer ne
 This goes on until hardly any list changes.
 
 Links are pairs with a cosine of at least ``SIMILARITY``. They join vectors into components. A short
-list cannot hold all links of a crowded component, so lists are then enlarged to the whole component,
-compared block by block: only counts leave the tasks, never pairs. An audit compares some vectors
-with all others; while it misses links, more projections are added.
+list cannot hold all links of a crowded component, and one full of links may hold none to the next
+component. So the vectors with such lists are compared across components, which joins components until
+no link is left between them. Then lists are enlarged to the whole component, compared block by block:
+only counts leave the tasks, never pairs. An audit compares some vectors with all others; while it
+misses links, more projections are added, and if these do not help, all components are compared.
 """
 
 from __future__ import annotations
@@ -138,6 +140,75 @@ def _links_within(vectors: DataFrame, components: DataFrame) -> DataFrame:
     return counts.groupBy("id").agg(F.sum("n").alias("n"))
 
 
+def _crossings(members: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of components with a link between them, from ``members(component_id, id, vector)``.
+
+    Members of a component stand in balls, each a centre and the widest angle from it. Two balls hold no
+    link if their centres are further apart than both angles and that of a link; all others are compared.
+    """
+    ball, pair = ["component_id", "part"], ["a", "part_a", "b", "part_b"]
+    parts = members.groupBy("component_id").agg(F.ceil(F.count("*") / CROWD).alias("parts"))
+    placed = (members.join(parts, "component_id")
+              .select("component_id", F.pmod(F.xxhash64("id"), F.col("parts")).alias("part"), "vector"))
+
+    def enclosed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame, borders in _groups(frames, ball):
+            unit, centres, angles = _unit(frame["vector"]), [], []
+            for i, j in zip(borders, np.append(borders[1:], len(unit))):
+                centre = unit[i:j].sum(0)
+                length = np.linalg.norm(centre)
+                centres.append(centre / length if length > 1e-6 else unit[i])
+                angles.append(np.arccos(np.clip((unit[i:j] @ centres[-1]).min(), -1, 1)))
+            yield frame.iloc[borders][ball].assign(vector=centres, angle=angles)
+
+    balls = (placed.repartition(*ball).sortWithinPartitions(*ball)
+             .mapInPandas(enclosed, "component_id bigint, part bigint, vector array<double>, angle double").checkpoint())
+    chunks = max(1, -(-balls.count() // CROWD))
+    dealt = (balls.withColumn("chunk", F.pmod(F.xxhash64(*ball), F.lit(chunks)).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+             .withColumn("low", F.least("chunk", "other")).withColumn("high", F.greatest("chunk", "other")))
+
+    def close(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame, borders in _groups(frames, ["low", "high"]):
+            unit = _unit(frame["vector"])
+            component, part, angle, chunk, low, high = (
+                frame[c].to_numpy() for c in ("component_id", "part", "angle", "chunk", "low", "high"))
+            for i, j in zip(borders, np.append(borders[1:], len(unit))):
+                apart = np.arccos(np.clip(unit[i:j] @ unit[i:j].T, -1, 1)) - angle[i:j, None] - angle[None, i:j]
+                near = (apart <= np.arccos(SIMILARITY) + 1e-6) & (component[i:j, None] < component[None, i:j])
+                if high[i] != low[i]:  # pairs within one chunk are found with that chunk
+                    near &= chunk[i:j, None] != chunk[None, i:j]
+                a, b = np.nonzero(near)
+                yield _frame([(component[i + a], part[i + a], component[i + b], part[i + b])], pair)
+
+    near = (dealt.repartition("low", "high").sortWithinPartitions("low", "high")
+            .mapInPandas(close, "a bigint, part_a bigint, b bigint, part_b bigint").checkpoint())
+    sides = (near.select(*pair, F.col("a").alias("component_id"), F.col("part_a").alias("part"))
+             .union(near.select(*pair, "b", "part_b")).join(placed, ball))
+
+    def linked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame, borders in _groups(frames, pair):
+            unit, first = _unit(frame["vector"]), (frame["component_id"] == frame["a"]).to_numpy()
+            found = [i for i, j in zip(borders, np.append(borders[1:], len(unit)))
+                     if (unit[i:j][first[i:j]] @ unit[i:j][~first[i:j]].T >= SIMILARITY).any()]
+            yield frame.iloc[found][["a", "b"]]
+
+    return sides.repartition(*pair).sortWithinPartitions(*pair).mapInPandas(linked, "a bigint, b bigint").distinct()
+
+
+def _joined(components: DataFrame, members: DataFrame) -> DataFrame:
+    """``components`` after those with a link between their ``members`` have become one."""
+    members = members.select("component_id", "id", "vector").checkpoint()
+    if members.select("component_id").distinct().limit(2).count() < 2:
+        return components
+    crossings = _crossings(members).checkpoint()
+    if crossings.isEmpty():
+        return components
+    moved = connected_components(crossings).toDF("component_id", "least")
+    return (components.join(moved, "component_id", "left")
+            .select("id", F.coalesce("least", "component_id").alias("component_id")).checkpoint())
+
+
 def _audit(vectors: DataFrame, counts: DataFrame) -> float:
     """The share of links found for some vectors that are compared with all others."""
     chosen = vectors.orderBy(F.xxhash64("id")).limit(AUDITED).toPandas()
@@ -187,9 +258,17 @@ def near_duplicates(embeddings: DataFrame) -> DataFrame:
         links = lists.where(F.col("similarity") >= SIMILARITY).select("a", "b")
         joined = connected_components(links)
         components = joined.union(joined.select("component_id", "component_id").distinct()).checkpoint()
+        full = links.groupBy(F.col("a").alias("id")).agg(F.count("*").alias("n")).where(F.col("n") >= LIST).select("id")
+        components = _joined(components, full.join(components, "id").join(vectors, "id"))
         counts = _links_within(vectors, components).checkpoint()
         recall = _audit(vectors.select("id", "copies", "vector"), counts)
-        if recall >= RECALL or recall <= before:
+        if recall >= RECALL:
+            break
+        if recall <= before:  # more projections do not help
+            components = (vectors.join(components, "id", "left")
+                          .select("id", F.coalesce("component_id", "id").alias("component_id")).checkpoint())
+            components = _joined(components, components.join(vectors, "id"))
+            counts = _links_within(vectors, components).checkpoint()
             break
         before = recall
     found = (vectors.join(components, "id", "left").join(counts, "id", "left")

@@ -84,3 +84,22 @@ def test_embedding_links(spark):
     assert {i: r.n_links for i, r in found.items()} == {i: truth.get(i, 0) for i in range(len(rows))}
     assert found[len(rows) - 1].component_id == found[3].component_id
     assert all(found[i].kept for i in range(len(vectors), len(rows) - 2))
+
+
+def test_links_between_crowded_groups(spark):
+    draw = np.random.default_rng(6)
+    centres = np.eye(32)[:2] + [[0.0] * 32, [2.5] + [0.0] * 31]  # at a cosine of 0.93
+    vectors = [(c / np.linalg.norm(c) + draw.normal(size=32) * 0.004).tolist() for c in centres for _ in range(60)]
+    found = neighbours.near_duplicates(spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<double>"))
+    assert {(r.n_links, r.component_id) for r in found.collect()} == {(119, 0)}
+
+
+def test_crossings_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CROWD", 7)  # several balls a component, and several chunks of balls
+    draw = np.random.default_rng(7)
+    vectors = np.concatenate([c + draw.normal(size=(12, 8)) * 0.25 for c in draw.normal(size=(30, 8))])
+    rows = [(i // 12, i, v.tolist()) for i, v in enumerate(vectors)]
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    pairs = {(i // 12, j // 12) for i, j in zip(*np.nonzero(unit @ unit.T >= 0.9)) if i // 12 < j // 12}
+    found = neighbours._crossings(spark.createDataFrame(rows, "component_id bigint, id bigint, vector array<double>"))
+    assert pairs and {tuple(r) for r in found.collect()} == pairs
