@@ -7,7 +7,8 @@ by multiplication. Paths well above the page's level hold the article; the eleme
 its container, whose other blocks (headings, lists, short paragraphs) belong to it.
 
 What a page itself declares as menu, footer, advert, form, comment section and the like is left out
-before any ratio is taken.
+before any ratio is taken. Class names can mislead, so they never remove the page's longest article or
+an element with most of its text.
 """
 
 from __future__ import annotations
@@ -33,9 +34,14 @@ BLOCKS = frozenset("""html body main article section div p h1 h2 h3 h4 h5 h6 ul
 ASIDE = frozenset("nav footer aside form menu dialog button select header".split())
 #: Words in class, id or role that declare a part of a page as something else than its article.
 ASIDE_NAMES = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav\w*|breadcrumbs?"""
-    r"""|side-?bar|footer|header|masthead|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|signup|login|search"""
-    r"""|share|sharing|social|related|recommended|comments?|comment-?list|replies|disqus|contentinfo|complementary)(?![a-z])""", re.I)
+    r"""(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav\w*|breadcrumbs?|side-?bar|footer|header|masthead|cookies?"""
+    r"""|consent|notices?|alert|popup|modal|newsletter|subscribe|signup|login|search|share|sharing|social|related|recommended"""
+    r"""|comments?|comment-?list|replies|disqus|contentinfo|complementary)(?![a-z])""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Names that tell of a page's layout or an article's topic or title, whatever word follows.
+NO_ASIDE = re.compile(r"(?:has|no|with|without|category|tag|topic)[-_]|(?:entry|post|article)[-_]*header", re.I)
+#: Parts that may hold most of a page's text without being its article.
+TALK = re.compile(r"(?<![a-z])(?:comments?|comment-?list|replies|disqus)(?![a-z])", re.I)
 #: An opening tag ends open elements of these kinds, up to the nearest element of the second group.
 IMPLIED_ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
                 "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"})}
@@ -46,11 +52,20 @@ SMOOTHING, SELECTED = (0.1, 0.8, 0.1), 0.3
 HOLDS = 0.8
 
 
+def declared_names(attributes: str) -> list[str]:
+    """The names in class, id and role that declare an element as something else than the article."""
+    if not ASIDE_NAMES.search(attributes):
+        return []
+    return [name for values in NAMES.findall(attributes) for name in "".join(values).split()
+            if ASIDE_NAMES.search(name) and not NO_ASIDE.match(name)]
+
+
 class Page:
     """The elements of a page that hold blocks of text, each with its parent, and the blocks in page order."""
 
     def __init__(self, page: str):
         self.parent, self.tag, self.path, self.aside = [0], [""], [0], [False]
+        self.named: dict[int, bool] = {}  # elements that their names declare, and whether as talk
         self.paths: dict[tuple[int, str], int] = {}
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self.open, self.counts = [0], Counter()
@@ -84,12 +99,15 @@ class Page:
                         self.close(*IMPLIED_ENDS[name])
                     if name != "hr":
                         self.enter(name, tag[4])
+        if self.named:
+            self.leave_out_named()
 
     def enter(self, name: str, attributes: str) -> None:
         above = self.open[-1]
         declared = name not in ("html", "body") and (
-            name in ASIDE and not (name == "header" and (self.counts["article"] or self.counts["main"]))
-            or bool(attributes) and bool(ASIDE_NAMES.search(attributes)))
+            name in ASIDE and not (name == "header" and (self.counts["article"] or self.counts["main"])))
+        if attributes and name not in ("html", "body") and (names := declared_names(attributes)):
+            self.named[len(self.parent)] = any(map(TALK.search, names))
         self.open.append(len(self.parent))
         self.parent.append(above)
         self.tag.append(name)
@@ -97,6 +115,23 @@ class Page:
         self.aside.append(self.aside[above] or declared)
         self.counts[name] += 1
 
+    def leave_out_named(self) -> None:
+        """Drop the blocks in elements that their names declare, but for the longest article and most of the text."""
+        held = [0] * len(self.parent)  # characters outside links
+        for element, text, linked in self.blocks:
+            held[element] += max(0, len(text) - linked)
+        for element in range(len(held) - 1, 0, -1):
+            held[self.parent[element]] += held[element]
+        spared = {e for e, talk in self.named.items() if not talk and 2 * held[e] > held[0]}
+        for kind in ("article", "main"):
+            element = max((e for e, tag in enumerate(self.tag) if tag == kind and not self.aside[e]), key=held.__getitem__, default=0)
+            while element:
+                spared.add(element)
+                element = self.parent[element]
+        for element in range(1, len(held)):  # an element's number is above its parent's
+            self.aside[element] |= self.aside[self.parent[element]] or element in self.named and element not in spared
+        self.blocks = [block for block in self.blocks if not self.aside[block[0]]]
+
     def close(self, ends: set[str], until: tuple[str, ...]) -> None:
         """End the innermost open element of the kinds ``ends``, unless one of ``until`` lies within it."""
         if not any(self.counts[x] for x in ends):

@@ -155,6 +155,11 @@ PARAGRAPH = "A paragraph with commas, and more than one clause. It has two sente
      f"T\nHi.\n{PARAGRAPH}"),
     (f"<body><div class=page><div class='top-nav'><a>x</a></div><div><h2>T</h2><p>{PARAGRAPH}<p>{PARAGRAPH}</div>"
      f"<div id=comments><p>{PARAGRAPH}</p></div></div><script>var p='<p>';</script>", f"T\n{PARAGRAPH}\n{PARAGRAPH}"),
+    *((f"<body><div class='{name}'><{tag} class='post category-social'><div class=entry-header><h1>T</h1></div><p>{PARAGRAPH}</{tag}>"
+       f"<div class=site-footer><p>{PARAGRAPH}</div></div>", f"T\n{PARAGRAPH}")
+      for name in ("site-content has-sidebar", "content no-sidebar", "sidebar-right") for tag in ("article", "main")),
+    (f"<body><div class='social'><h2>T</h2><p>{PARAGRAPH}<p>{PARAGRAPH}</div><div class=promo><p>{PARAGRAPH}</div>",
+     f"T\n{PARAGRAPH}\n{PARAGRAPH}"),
 ])
 def test_main_text(page, text):
     assert html_text.main_text(page) == text
