@@ -4,7 +4,8 @@ Blocks of a page that hold the same kind of text stand on the same path of tags
 each path the length and the punctuation of its text, links left out, are taken per block. Both
 ratios are smoothed along the page, so that short paragraphs profit from long neighbours, and fused
 by multiplication. Paths well above the page's level hold the article; the element around them is
-its container, whose other blocks (headings, lists, short paragraphs) belong to it.
+its container, whose other blocks (headings, lists, short paragraphs) belong to it. Without an article
+or main element, that is the innermost element around all these paths, less what is mostly links.
 
 What a page itself declares as menu, footer, advert, form, comment section and the like is left out
 before any ratio is taken. Class names can mislead, so they never remove the page's longest article or
@@ -48,7 +49,7 @@ IMPLIED_ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"
 PUNCTUATION = ".,;:!?…。，、；：！？"
 #: Weights of a block and its neighbours in the smoothing, and the share of the page's level that selects a path.
 SMOOTHING, SELECTED = (0.1, 0.8, 0.1), 0.3
-#: Share of the chosen paths' text that the article's container must hold.
+#: Share of the chosen paths' text that an article or main element must hold to be the container.
 HOLDS = 0.8
 
 
@@ -167,15 +168,16 @@ def main_text(page: str | None) -> str:
         inside[parsed.parent[element]] += int(good)
     for element in range(len(inside) - 1, 0, -1):
         inside[parsed.parent[element]] += inside[element]
-    most = HOLDS * int((lengths * chosen).sum())
-    holders = [e for e, n in enumerate(inside) if e and n >= most and parsed.tag[e] not in ("html", "body")]
-    around = max([e for e in holders if parsed.tag[e] in ("article", "main")] or holders, default=None)
+    total = int((lengths * chosen).sum())
+    around = max((e for e, n in enumerate(inside) if n >= HOLDS * total and parsed.tag[e] in ("article", "main")), default=None)
+    kept = np.ones(len(texts), bool)
     if around is None:
-        return "\n".join(text for text, good in zip(texts, chosen) if good)
+        around = max(e for e, n in enumerate(inside) if n >= total)
+        kept = chosen | (2 * per_path(np.array(linked)) <= per_path(lengths)) | np.array([parsed.tag[e] == "h1" for e in elements])
     within = [e == around for e in range(len(inside))]  # an element's number is above its parent's
     for element in range(around + 1, len(within)):
         within[element] = within[parsed.parent[element]]
-    return "\n".join(text for element, text in zip(elements, texts) if within[element])
+    return "\n".join(text for element, text, keep in zip(elements, texts, kept) if keep and within[element])
 
 
 def extract(page: Column) -> Column:

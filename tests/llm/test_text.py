@@ -160,6 +160,9 @@ PARAGRAPH = "A paragraph with commas, and more than one clause. It has two sente
       for name in ("site-content has-sidebar", "content no-sidebar", "sidebar-right") for tag in ("article", "main")),
     (f"<body><div class='social'><h2>T</h2><p>{PARAGRAPH}<p>{PARAGRAPH}</div><div class=promo><p>{PARAGRAPH}</div>",
      f"T\n{PARAGRAPH}\n{PARAGRAPH}"),
+    (f"<body><div><div><p>{PARAGRAPH * 9}</div><div><p>{PARAGRAPH}</div></div>", f"{PARAGRAPH * 9}\n{PARAGRAPH}"),
+    (f"<body><ul><li><a href=x>Home</a></ul><h1>T</h1><p>{PARAGRAPH}<p>{PARAGRAPH}<ol><li>One</ol>",
+     f"T\n{PARAGRAPH}\n{PARAGRAPH}\nOne"),
 ])
 def test_main_text(page, text):
     assert html_text.main_text(page) == text
