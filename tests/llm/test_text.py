@@ -119,6 +119,17 @@ def test_licences_are_found_inside_texts(spark):
     assert {(r.doc_id, r.license) for r in found} == {(len(ODD) + i, name) for i, (name, _) in enumerate(licenses.TEMPLATES)}
 
 
+def test_versions_of_a_licence_are_told_apart(spark):
+    notice = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+              "License as published by the Free Software Foundation; either version {} of the License, or (at your option) any "
+              "later version. ")
+    texts = [notice.format(2), notice.format(3), notice.format(2) + notice.format(3), "Licensed under CC BY 4.0."]
+    templates = spark.createDataFrame(licenses.TEMPLATES, "license string, text string")
+    found = licenses.scan(spark.createDataFrame(rows(*texts), DOCUMENTS), templates).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [
+        (0, "GPL-2.0"), (1, "GPL-3.0"), (2, "GPL-2.0"), (2, "GPL-3.0"), (3, "CC-BY-4.0")]
+
+
 def test_toxicity_learns_words_and_their_misspellings(spark):
     # The texts and the insult are made up for this test.
     vocabulary, draw, n = words(1, 400).split(), random.Random(4), 1500
