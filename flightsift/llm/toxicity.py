@@ -4,8 +4,8 @@ Every word is the mean of vectors for its character n-grams and itself, so a mis
 labels never showed still lands near the word it hides. The words' vectors are averaged into a
 linear softmax; vectors and softmax are trained together in numpy.
 
-Abuse is often a few words in a long text, where an average over everything would bury it. The model
-therefore sees windows of words: a text scores as its worst window.
+Abuse is often a few words in a long text, where an average over everything would bury it. The model is
+therefore taught with windows of words, and a text is scored by the average of its worst words alone.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 BUCKETS, DIMENSIONS, NGRAMS = 1 << 17, 4, (3, 4, 5, 6)
 #: Words in a window. Short windows keep a single word of abuse from drowning.
 WINDOW = 8
+#: Words that a text is judged by: enough that one unusual word can't condemn it.
+WORST = 5
 STEPS, RATE, DECAY = 60, 0.1, 0.3
 #: Sharpness of the softmax: one word in a window must be able to decide.
 SHARPNESS = 16
@@ -29,8 +31,9 @@ SHARPNESS = 16
 HARMLESS = -2
 #: Occurrences from which on the model learns from a subword; rarer ones would only be memorised.
 LEAST_TEXTS = 20
-#: Most windows of labelled texts that the model is fitted on, and most texts that calibrate it.
-TRAINING_WINDOWS, CALIBRATION_TEXTS = 80_000, 6_000
+#: Most windows of labelled texts that the model is fitted on, most texts of either kind that they are from,
+#: and most texts that calibrate it.
+TRAINING_WINDOWS, TRAINING_TEXTS, CALIBRATION_TEXTS = 80_000, 4_000, 6_000
 THRESHOLD = 0.7
 #: Word scores that a Python worker remembers.
 MEMO_WORDS = 300_000
@@ -40,7 +43,7 @@ _words = re.compile(r"\w+").findall
 
 def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of all words' character n-grams, their ends marked, and the word that each is from."""
-    marked = [f"<{w[:64]}>" for w in words]
+    marked = [f"<{w}>" for w in words]
     owners = np.repeat(np.arange(len(marked)), [len(m) for m in marked])
     letters = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     from_words, buckets = [], []
@@ -108,7 +111,7 @@ def train(texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, float]:
 
 
 class Scorer:
-    """Scores texts by the log odds of their worst window, brought to scale by ``slope`` and ``shift``."""
+    """Scores texts by the log odds of their ``WORST`` words, brought to scale by ``slope`` and ``shift``."""
 
     def __init__(self, weights: np.ndarray, bias: float, slope: float = 1.0, shift: float = 0.0):
         self.weights, self.bias, self.slope, self.shift, self.memo = weights, bias, slope, shift, {}
@@ -123,10 +126,8 @@ class Scorer:
             owners, buckets = subwords(new)
             sums = np.bincount(owners, self.weights[buckets], len(new))
             self.memo.update(zip(new, (sums / np.maximum(1, np.bincount(owners, minlength=len(new)))).tolist()))
-        sums = np.concatenate([[0.0], np.cumsum([self.memo[w] for w in words])])
-        starts = np.arange(0, max(1, len(words) - WINDOW // 2), WINDOW // 2)
-        ends = np.minimum(starts + WINDOW, len(words))
-        return float(((sums[ends] - sums[starts]) / (ends - starts)).max()) + self.bias
+        values = np.array([self.memo[w] for w in words])
+        return float(np.sort(values)[-WORST:].mean()) + self.bias
 
     def score(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.log_odds(text) + self.shift, -30, 30))))
@@ -150,37 +151,35 @@ def training_side(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 3 != 1
 
 
-def _sample(cut: DataFrame, share: float) -> pd.DataFrame:
-    """At most ``TRAINING_WINDOWS`` of a share of all windows, both chosen by hash."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit("share"), "window"), 1)  # 63 bits, so that tiny shares are not 0
-    return (cut.where(draw <= F.lit(min((1 << 63) - 1, int(share * (1 << 63)))))
-            .orderBy(F.xxhash64("window"), "window", "toxic").limit(TRAINING_WINDOWS).toPandas())
+def _drawn(labels: DataFrame, rows: str, most: int) -> DataFrame:
+    """At most ``most`` labelled ids for which ``rows`` holds, chosen by hash."""
+    return labels.where(rows).orderBy("draw", "doc_id", "toxic").limit(most)
 
 
 def fit(documents: DataFrame, labels: DataFrame) -> Scorer:
     """A model of the labels' training side, fitted and calibrated on bounded samples of it.
 
-    One in five of those documents calibrates the scores, the others teach the words. Rows with a
-    null text, id or label teach nothing. The samples depend on the rows' content alone, so a second
-    run gives the same model.
+    One in five of those documents calibrates the scores, the others teach the words. Toxic and other
+    documents give half of the taught windows each, since abuse is rare; the calibration restores its true
+    share. Documents are chosen by their ids, of which a bounded number is sent to the scan, so no text
+    moves. Rows with a null text, id or label teach nothing, and without labels every text scores 0.5. The
+    samples depend on the rows' content alone, so a second run gives the same model.
     """
+    known = (labels.select("doc_id", "toxic").where("toxic is not null").where(training_side(F.col("doc_id")))
+             .join(documents.select("doc_id"), "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id")))
+    texts = documents.select("doc_id", "text").where("text is not null")
     split = F.udf(windows, "array<string>", useArrow=False)
-    known = (documents.select("doc_id", "text").where("text is not null").where(training_side(F.col("doc_id")))
-             .join(labels.select("doc_id", "toxic").where("toxic is not null"), "doc_id")
-             .withColumn("draw", F.xxhash64("doc_id")))
-    teaching = known.where("pmod(draw, 5) > 0")
-    cut = teaching.select("toxic", F.explode(split("text")).alias("window"))
-    # A rough share by hash leaves little more than the sample to sort; words have six characters or so.
-    expected = (teaching.agg(F.sum(F.length("text"))).first()[0] or 0) / (3 * WINDOW)
-    share = 1.5 * TRAINING_WINDOWS / max(1.0, expected)
-    sample = _sample(cut, min(1.0, share))
-    if share < 1 and len(sample) < TRAINING_WINDOWS:  # words are longer than expected, or often the same
-        sample = _sample(cut, 1.0)
+    halves = []
+    for side in ("toxic = 1", "toxic <> 1"):
+        taught = texts.join(F.broadcast(_drawn(known, f"pmod(draw, 5) > 0 and {side}", TRAINING_TEXTS)), "doc_id")
+        halves.append(taught.select("toxic", F.explode(split("text")).alias("window"))
+                      .orderBy(F.xxhash64("window"), "window").limit(TRAINING_WINDOWS // 2).toPandas())
+    sample = pd.concat(halves)
     if sample.empty:
         return Scorer(np.zeros(BUCKETS, np.float32), 0.0)
     weights, bias = train(sample["window"].tolist(), sample["toxic"].to_numpy(int))
-    seen = (known.where("pmod(draw, 5) = 0")
-            .select("draw", "toxic", _apply(F.col("text"), Scorer(weights, bias), "log_odds").alias("odds"))
+    seen = (texts.join(F.broadcast(_drawn(known, "pmod(draw, 5) = 0", CALIBRATION_TEXTS)), "doc_id")
+            .select("toxic", "draw", _apply(F.col("text"), Scorer(weights, bias), "log_odds").alias("odds"))
             .orderBy("draw", "odds").limit(CALIBRATION_TEXTS).toPandas())
     return Scorer(weights, bias, *calibration(seen["odds"].to_numpy(float), seen["toxic"].to_numpy(int)))
 
