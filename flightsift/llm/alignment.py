@@ -17,7 +17,9 @@ from __future__ import annotations
 import base64
 import functools
 import hashlib
+import itertools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +34,9 @@ from .bpe import SPLIT_PATTERN
 #: Vocabularies of the two sides: byte-level BPE ranks, and pieces with byte fallback.
 RANKS_FILE, PIECES_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 #: Bytes of text that are aligned together; a longer text is a slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
+#: After an id: more of the same side, the other side, the next group.
+ENDS = ",|;"
 
 DOCUMENT = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string"
 #: ``pairs`` are the slice's linked ids (A's in the upper half of the number), ``holders`` how many of its
@@ -44,7 +48,6 @@ class Tokenizers:
     """Ids of texts on both sides, and the bytes that each id stands for."""
 
     def __init__(self, ranks: bytes, pieces: bytes):
-        import regex
         import sentencepiece
         import tiktoken
 
@@ -54,9 +57,11 @@ class Tokenizers:
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         a = {i: t for t, i in known.items()}
         self.bytes_a = [a.get(i, b"") for i in range(max(a) + 1)]
-        is_byte = regex.compile(r"<0x([0-9A-F]{2})>").fullmatch
+        is_byte = re.compile(r"<0x([0-9A-F]{2})>").fullmatch
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes.fromhex(m[1]) if (m := is_byte(n)) else n.replace("▁", " ").encode() for n in names]
+        #: Every id in writing, followed by each of the signs that can come after it.
+        self.spelt = np.array([f"{i}{end}" for i in range(max(len(a), len(names)) + 1) for end in ENDS], object)
         self.size_a, self.size_b = (np.array([len(t) for t in side]) for side in (self.bytes_a, self.bytes_b))
 
     def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
@@ -78,15 +83,17 @@ def _tokenizers(ranks: bytes, pieces: bytes) -> Tokenizers:
 
 
 def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-    """Pairs ``(a, b)`` of tokens that share a byte; both sides have ``document``, ``start`` and a number."""
-    covered = [pd.merge_asof(x, y, on="start", by="document")[["a", "b"]] for x, y in ((a, b), (b, a))]
-    return pd.concat(covered).drop_duplicates()
+    """Pairs of tokens that share a byte, with the ends of both; those that start together appear twice.
+
+    Both sides have the columns ``document``, ``start``, and ``end_a`` or ``end_b``.
+    """
+    return pd.concat([pd.merge_asof(x, y, on="start", by="document") for x, y in ((a, b), (b, a))])
 
 
 def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """All ids, and the text that each is from."""
     sizes = [len(x) for x in ids]
-    return np.fromiter((i for x in ids for i in x), np.int64, sum(sizes)), np.repeat(np.arange(len(ids)), sizes)
+    return np.fromiter(itertools.chain.from_iterable(ids), np.int64, sum(sizes)), np.repeat(np.arange(len(ids)), sizes)
 
 
 def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,18 +119,18 @@ def _links(group_a: np.ndarray, ids_a: np.ndarray, group_b: np.ndarray, ids_b: n
 
 
 def _written(ids_a: np.ndarray, group_a: np.ndarray, ids_b: np.ndarray, group_b: np.ndarray, documents: np.ndarray,
-             texts: int) -> list[str]:
+             texts: int, spelt: np.ndarray) -> list[str]:
     """Each text's groups as ``a1,a2|b1;a3|b2,b3``; ``documents`` holds the text of each group."""
     groups = len(documents)
     n_a, n_b = np.bincount(group_a, minlength=groups), np.bincount(group_b, minlength=groups)
     before = np.cumsum(n_a + n_b) - n_a - n_b
     at_a = np.arange(len(ids_a)) - (np.cumsum(n_a) - n_a)[group_a] + before[group_a]
     at_b = np.arange(len(ids_b)) - (np.cumsum(n_b) - n_b)[group_b] + (before + n_a)[group_b]
-    ends = np.full(len(ids_a) + len(ids_b), ",", object)
-    ends[before + n_a - 1], ends[before + n_a + n_b - 1] = "|", ";"
-    ids = np.empty(len(ends), np.int64)
-    ids[at_a], ids[at_b] = ids_a, ids_b
-    parts = [f"{i}{end}" for i, end in zip(ids.tolist(), ends.tolist())]
+    ids = np.empty(len(ids_a) + len(ids_b), np.int64)
+    ids[at_a], ids[at_b] = ids_a * len(ENDS), ids_b * len(ENDS)
+    ids[before + n_a - 1] += ENDS.index("|")
+    ids[before + n_a + n_b - 1] += ENDS.index(";")
+    parts = spelt[ids].tolist()
     borders = np.cumsum(np.bincount(documents, n_a + n_b, texts)).astype(int).tolist()
     return ["".join(parts[x:y])[:-1] for x, y in zip([0, *borders], borders)]
 
@@ -133,10 +140,11 @@ def align(doc_ids: list, texts: list[str | None], tokenizers: Tokenizers) -> tup
     a, b = tokenizers.encode(texts)
     (ids_a, doc_a), (ids_b, doc_b) = _flat(a), _flat(b)
     end_a, end_b = np.cumsum(tokenizers.size_a[ids_a]), np.cumsum(tokenizers.size_b[ids_b])  # same bytes on both sides
-    both = overlaps(pd.DataFrame({"document": doc_a, "start": end_a - tokenizers.size_a[ids_a], "a": np.arange(len(ids_a))}),
-                    pd.DataFrame({"document": doc_b, "start": end_b - tokenizers.size_b[ids_b], "b": np.arange(len(ids_b))}))
-    last_a, last_b = both["a"].to_numpy(), both["b"].to_numpy()
-    borders = np.sort(end_a[last_a[end_a[last_a] == end_b[last_b]]])
+    both = overlaps(pd.DataFrame({"document": doc_a, "start": end_a - tokenizers.size_a[ids_a], "end_a": end_a}),
+                    pd.DataFrame({"document": doc_b, "start": end_b - tokenizers.size_b[ids_b], "end_b": end_b}))
+    is_border = np.zeros(1 + (end_a[-1] if len(end_a) else 0), bool)
+    is_border[both["end_a"].to_numpy()[(both["end_a"] == both["end_b"]).to_numpy()]] = True
+    borders = np.flatnonzero(is_border)
     group_a, group_b = np.searchsorted(borders, end_a), np.searchsorted(borders, end_b)
     document = doc_a[np.searchsorted(end_a, borders)]
     group, pair, times = _links(group_a, ids_a, group_b, ids_b, len(borders))
@@ -146,7 +154,7 @@ def align(doc_ids: list, texts: list[str | None], tokenizers: Tokenizers) -> tup
     owner, place = held // max(1, len(pairs)), held % max(1, len(pairs))
     count = lambda of, weights=None: np.bincount(of, weights, len(texts)).astype(np.int64).tolist()
     spelt = [hashlib.sha256(x.encode()).hexdigest() if x else ""
-             for x in _written(ids_a, group_a, ids_b, group_b, document, len(texts))]
+             for x in _written(ids_a, group_a, ids_b, group_b, document, len(texts), tokenizers.spelt)]
     rows = zip(doc_ids, map(len, a), map(len, b), count(document), count(owner, times), spelt)
     names = [c.split(" ")[0] for c in DOCUMENT.split(", ")]
     return ([dict(zip(names, row)) for row in rows], pairs, np.bincount(place, minlength=len(pairs)).astype(np.int32),
