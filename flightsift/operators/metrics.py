@@ -136,17 +136,17 @@ def decision_thresholds(pred: DataFrame, group_cols: list[str], label: str, scor
 
 def roc_auc_binned(pred: DataFrame, group_cols: list[str], label: str, score: Column | str,
                    num_bins: int = NUM_BINS) -> DataFrame:
-    """(group..., auc) from a ROC curve of at most ``num_bins`` points.
+    """(group..., auc) from a ROC curve of roughly ``num_bins`` points.
 
     Distinct scores are sorted from high to low and cut into runs of
-    ``ceil(distinct / num_bins)`` consecutive values; each run adds one point
-    and the area is the trapezoid sum from (0, 0). With at most ``num_bins``
+    ``floor(distinct / num_bins)`` consecutive values; each run adds one point
+    and the area is the trapezoid sum from (0, 0). With under twice ``num_bins``
     distinct scores every score is its own run and the area is exact.
     """
     cells = score_cells(pred, group_cols, label, score).withColumn("__one", F.lit(1))
     ranked = prefix_sums(cells, group_cols, "score", ["__one"])
     sizes = ranked.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__distinct"))
-    run = F.greatest(F.lit(1), F.ceil(F.col("__distinct") / F.lit(float(num_bins))))
+    run = F.greatest(F.lit(1), F.floor(F.col("__distinct") / F.lit(float(num_bins))))
     rank_desc = F.col("__distinct") - 1 - F.col("below___one")
     binned = ranked.join(F.broadcast(sizes), group_cols).withColumn("__bin", F.floor(rank_desc / run))
     per_bin = binned.groupBy(*group_cols, "__bin").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))

@@ -34,6 +34,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import fresh_output_dir
 from .clean import quoted
 from .metrics import binary_report, roc_auc
 
@@ -127,12 +128,6 @@ def expand_grid(grid: dict[str, list] | None) -> list[dict]:
     return maps
 
 
-def exact_auc(scored: DataFrame, label: str, score: str = "score") -> float | None:
-    """Exact ROC area of one scored table, as a number."""
-    row = roc_auc(scored.withColumn("__all", F.lit(0)), ["__all"], label, score).first()
-    return None if row is None else row["auc"]
-
-
 def fit_budget(train: DataFrame, features: list[str], limit: int = FIT_PARALLELISM * 3) -> int:
     """How many fits of ``train`` may run at once, at most ``limit``.
 
@@ -161,55 +156,75 @@ def run_parallel(tasks: list, parallelism: int) -> list:
         return [f.result() for f in futures]
 
 
-def cross_validate(train: DataFrame, kind: str, features: list[str], label: str, fold_col: str,
-                   weight: str | None = None, seed: int = SEED, grid: dict[str, list] | None = None,
-                   folds: int = 5, parallelism: int = FIT_PARALLELISM) -> CrossValidation:
-    """k-fold cross-validation on the folds in ``fold_col``, then a refit on every row.
-
-    Folds come from the data (for instance from the record key), so all
-    copies of an oversampled record share a fold. For every grid point and
-    fold, a model is fitted on the other folds and scores the held-out fold
-    with the exact ROC area (ties counting half); the grid point with the
-    best mean AUC is refitted on all training rows. The fits run concurrently;
-    with a single grid point the refit, which then depends on no fold, runs
-    alongside them.
+def fit_all(train: DataFrame, features: list[str], label: str, kinds: tuple[str, ...] = KINDS, weight: str | None = None,
+            seed: int = SEED, parallelism: int = FIT_PARALLELISM) -> dict[str, PipelineModel]:
+    """Every classifier fitted on ``train``, as many at once as its size allows."""
+    tasks = [lambda kind=kind: fit_classifier(train, kind, features, label, weight if kind == "logistic" else None, seed)
+             for kind in kinds]
+    return dict(zip(kinds, run_parallel(tasks, min(parallelism, fit_budget(train, features)))))
+
+
+def cross_validate_all(train: DataFrame, kinds: tuple[str, ...], features: list[str], label: str, fold_col: str,
+                       weight: str | None = None, seed: int = SEED, grids: dict[str, dict[str, list]] | None = None,
+                       folds: int = 5, parallelism: int = FIT_PARALLELISM * 3) -> dict[str, CrossValidation]:
+    """k-fold cross-validation of several classifiers on the folds in ``fold_col``, then refits on every row.
+
+    Folds come from the data (for instance from the record key), so all copies
+    of an oversampled record share a fold. For every classifier, grid point and
+    fold, a model is fitted on the other folds and scores the held-out fold. All
+    held-out scores go to one table, written once, and a single pass ranks them
+    for the exact ROC area of each (ties counting half). The grid point with the
+    best mean AUC is refitted on all training rows. Fits run concurrently within
+    the fit budget; a refit that depends on no fold runs alongside them.
+    ``weight`` applies to logistic regression only.
     """
-    maps = expand_grid(grid)
-    fold_values = list(range(folds))
-    parallelism = min(parallelism, fit_budget(train, features))
+    spark = train.sparkSession
+    root = fresh_output_dir(spark, "held_out_scores")
+    grids = {kind: expand_grid((grids or {}).get(kind)) for kind in kinds}
+    weights = {kind: weight if kind == "logistic" else None for kind in kinds}
 
-    def fold_task(params: dict, f: int):
+    def fold_task(kind: str, point: int, fold: int):
         def run():
-            fit_rows = train.where(quoted(fold_col) != f)
-            held = train.where(quoted(fold_col) == f)
-            model = fit_classifier(fit_rows, kind, features, label, weight, seed, **params)
-            scored = predict(model, held, kind, keep=[label])
-            stats = scored.agg(F.count(F.lit(1)).alias("n")).first()
-            return int(stats["n"]), exact_auc(scored, label)
+            model = fit_classifier(train.where(quoted(fold_col) != fold), kind, features, label, weights[kind], seed,
+                                   **grids[kind][point])
+            held_out = predict(model, train.where(quoted(fold_col) == fold), kind, keep=[label])
+            held_out.select(quoted(label).cast("int").alias("label"), "score").write.parquet(f"{root}/kind={kind}/point={point}/fold={fold}")
         return run
 
-    tasks = [fold_task(m, f) for m in maps for f in fold_values]
-    single = len(maps) == 1
-    if single:
-        # with one grid point the refit does not depend on the folds, so it joins their pool
-        tasks.append(lambda: fit_classifier(train, kind, features, label, weight, seed))
-    results = run_parallel(tasks, parallelism)
-    per_map = [results[i * folds:(i + 1) * folds] for i in range(len(maps))]
+    def refit_task(kind: str, point: int = 0):
+        return lambda: fit_classifier(train, kind, features, label, weights[kind], seed, **grids[kind][point])
+
+    parallelism = min(parallelism, fit_budget(train, features, parallelism))
+    plain = [kind for kind in kinds if len(grids[kind]) == 1]
+    tasks = [refit_task(kind) for kind in plain]
+    tasks += [fold_task(kind, point, f) for kind in kinds for point in range(len(grids[kind])) for f in range(folds)]
+    models = dict(zip(plain, run_parallel(tasks, parallelism)))
 
-    def mean_auc(rows):
-        values = [a for _, a in rows if a is not None]
+    group = ["kind", "point", "fold"]
+    scores = spark.read.schema("label int, score double, kind string, point int, fold int").parquet(root)
+    found = {(r["kind"], r["point"], r["fold"]): (r["positives"] + r["negatives"], r["auc"])
+             for r in roc_auc(scores, group, "label", "score").collect()}  # a row for each fit
+    results = {kind: [[(f, *found.get((kind, point, f), (0, None))) for f in range(folds)] for point in range(len(grids[kind]))]
+               for kind in kinds}
+
+    def mean_auc(rows: list[tuple]) -> float | None:
+        values = [auc for _, _, auc in rows if auc is not None]
         return sum(values) / len(values) if values else None
 
-    grid_scores = [(m, mean_auc(rows)) for m, rows in zip(maps, per_map)]
-    best = max(range(len(maps)), key=lambda i: -1.0 if grid_scores[i][1] is None else grid_scores[i][1])
-    if single:
-        model = results[-1]
-    else:
-        model = fit_classifier(train, kind, features, label, weight, seed, **maps[best])
-    spark = train.sparkSession
-    fold_rows = [(f, n, a) for f, (n, a) in zip(fold_values, per_map[best])]
-    folds_df = spark.createDataFrame(fold_rows, "fold int, rows_held_out bigint, auc double")
-    return CrossValidation(folds_df, model, dict(maps[best]), grid_scores)
+    means = {kind: [mean_auc(rows) for rows in results[kind]] for kind in kinds}
+    best = {kind: max(range(len(m)), key=lambda i: -1.0 if m[i] is None else m[i]) for kind, m in means.items()}
+    tuned = [kind for kind in kinds if kind not in models]
+    models |= zip(tuned, run_parallel([refit_task(kind, best[kind]) for kind in tuned], parallelism))
+    return {kind: CrossValidation(
+        spark.createDataFrame(results[kind][best[kind]], "fold int, rows_held_out bigint, auc double"), models[kind],
+        dict(grids[kind][best[kind]]), list(zip(grids[kind], means[kind]))) for kind in kinds}
+
+
+def cross_validate(train: DataFrame, kind: str, features: list[str], label: str, fold_col: str,
+                   weight: str | None = None, seed: int = SEED, grid: dict[str, list] | None = None,
+                   folds: int = 5, parallelism: int = FIT_PARALLELISM) -> CrossValidation:
+    """:func:`cross_validate_all` for one classifier."""
+    return cross_validate_all(train, (kind,), features, label, fold_col, weight, seed, {kind: grid}, folds, parallelism)[kind]
 
 
 def naive_bayes_parameters(train: DataFrame, features: list[str], label: str,
@@ -269,30 +284,37 @@ def naive_bayes_score(params: list[dict], features: list[str]) -> tuple[Column,
     return j1, score
 
 
+def score_all(models: dict[str, PipelineModel], test: DataFrame, label: str, keep: list[str] = ()) -> DataFrame:
+    """(classifier, ``keep``..., label, score, prediction) of every model over ``test``, written once.
+
+    The scores land in one table, so one pass can evaluate all classifiers.
+    """
+    spark = test.sparkSession
+    root = fresh_output_dir(spark, "test_scores")
+    columns = [*keep, label]
+
+    def task(kind: str, model: PipelineModel):
+        return lambda: (predict(model, test, kind, keep=columns).select(*map(quoted, columns), "score", "prediction")
+                        .write.parquet(f"{root}/classifier={CLASSIFIER_NAMES[kind]}"))
+
+    run_parallel([task(kind, model) for kind, model in models.items()], FIT_PARALLELISM)
+    return spark.read.parquet(root)
+
+
 def compare_classifiers(train: DataFrame, test: DataFrame, features: list[str], label: str,
                         kinds: tuple[str, ...] = KINDS, weight: str | None = None,
                         fold_col: str | None = None, seed: int = SEED,
-                        parallelism: int = 3) -> tuple[DataFrame, dict[str, DataFrame]]:
+                        parallelism: int = FIT_PARALLELISM * 3) -> tuple[DataFrame, DataFrame]:
     """Fit each kind (cross-validated when ``fold_col`` is given), score ``test``, evaluate.
 
-    Returns the metric table (classifier, auc, accuracy, precision, recall,
-    f1, tp, fp, fn, tn) and each classifier's scored test rows. ``weight``
+    Returns the metric table (classifier, auc, accuracy, precision, recall, f1,
+    tp, fp, fn, tn) and the table of all classifiers' scored test rows. ``weight``
     applies to logistic regression only, as class weights do by default.
     """
-    def run(kind: str):
-        def task():
-            w = weight if kind == "logistic" else None
-            if fold_col:
-                model = cross_validate(train, kind, features, label, fold_col, w, seed).model
-            else:
-                model = fit_classifier(train, kind, features, label, w, seed)
-            scored = predict(model, test, kind)
-            tagged = scored.withColumn("classifier", F.lit(CLASSIFIER_NAMES[kind]))
-            return scored, binary_report(tagged, ["classifier"], label, "score", "prediction")
-        return task
-
-    results = run_parallel([run(kind) for kind in kinds], parallelism)
-    metrics = results[0][1]
-    for _, report in results[1:]:
-        metrics = metrics.unionByName(report)
-    return metrics, {CLASSIFIER_NAMES[k]: scored for k, (scored, _) in zip(kinds, results)}
+    if fold_col:
+        found = cross_validate_all(train, kinds, features, label, fold_col, weight, seed, parallelism=parallelism)
+        models = {kind: cv.model for kind, cv in found.items()}
+    else:
+        models = fit_all(train, features, label, kinds, weight, seed, parallelism)
+    scored = score_all(models, test, label)
+    return binary_report(scored, ["classifier"], label, "score", "prediction"), scored

@@ -71,7 +71,8 @@ def feature_drift(before: DataFrame, after: DataFrame, categorical: list[str],
     features = chi_square_features(before, categorical, numeric)
     text = {name: source for name, source, i in features if i < len(categorical)}
     numbers = {name: source for name, source, i in features if i >= len(categorical)}
-    new_share = F.try_divide(F.sum(F.when(F.col("n0") == 0, F.col("n1")).otherwise(0)), n1).alias("new_share")
+    new_rows = F.sum(F.when(F.col("n0") == 0, F.col("n1")).otherwise(0))
+    new_share = F.when(n0 > 0, F.try_divide(new_rows, n1)).alias("new_share")
     found = []
     if text:
         # whole-number products keep equal shares at a distance of exactly 0

@@ -21,11 +21,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.keyed import keyed_uniform
 from ..operators import clean as C
 from ..operators import metrics as V
 from ..operators import models as M
 from ..operators import sampling as R
 from ..operators import selection as S
+from ..operators.clean import quoted
 from ..session import fresh_output_dir
 from ..sources import files
 from . import datasets as D
@@ -38,8 +40,6 @@ FOLD = "fold"
 ACTUALS_LIST = "with_actuals"
 SCHEDULE_LIST = "schedule_place"
 PREDICTION_OUTPUT = [FL.KEY, LABEL, "score", "prediction"]
-CLASSIFIER_PARALLELISM = 3
-"""Classifiers cross-validated at once; each runs its own fold fits concurrently."""
 
 
 @dataclass
@@ -72,12 +72,6 @@ def inputs_for_list(spark: SparkSession, folder: str, list_name: str = ACTUALS_L
     return model_inputs(D.prepare_datasets(prep, features, mode), fits=fits)
 
 
-def classifier_parallelism(inputs: ModelInputs) -> int:
-    """Classifiers cross-validated at once, each running up to six fits, within the fit budget."""
-    budget = M.fit_budget(inputs.train, inputs.features)
-    return max(1, min(CLASSIFIER_PARALLELISM, budget // (R.FOLDS + 1)))
-
-
 def fit_parallelism(inputs: ModelInputs) -> int:
     """Independent fits of one training table submitted at once."""
     return max(1, min(M.FIT_PARALLELISM, M.fit_budget(inputs.train, inputs.features)))
@@ -138,18 +132,11 @@ def naive_bayes_scores(spark: SparkSession, folder: str) -> DataFrame:
 def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Five-fold AUC of each classifier on training flights, folds keyed by record; then a refit."""
     inputs = inputs_for_list(spark, folder)
-    def run(kind):
-        return lambda: M.cross_validate(inputs.train, kind, inputs.features, LABEL, FOLD,
-                                        weight_for(kind)).folds.withColumn(
-            "classifier", F.lit(M.CLASSIFIER_NAMES[kind]))
-    parts = M.run_parallel([run(kind) for kind in M.KINDS], classifier_parallelism(inputs))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    path = fresh_output_dir(spark, "cross_validation")
-    out.select("classifier", "fold", "rows_held_out", "auc").write.parquet(path)
+    found = M.cross_validate_all(inputs.train, M.KINDS, inputs.features, LABEL, FOLD, WEIGHT)
     inputs.release()
-    return spark.read.parquet(path)
+    folds = [cv.folds.select(F.lit(M.CLASSIFIER_NAMES[kind]).alias("classifier"), "fold", "rows_held_out", "auc")
+             for kind, cv in found.items()]
+    return reduce(DataFrame.unionByName, folds)
 
 
 def evaluate(scored: DataFrame, group: dict[str, str]) -> DataFrame:
@@ -167,8 +154,7 @@ def train_and_evaluate(inputs: ModelInputs, root: str) -> DataFrame:
     """The metric table of all classifiers, written under ``root`` with their confusion tables, overwriting."""
     spark = inputs.train.sparkSession
     metrics, _ = M.compare_classifiers(inputs.train, inputs.test, inputs.features, LABEL, M.KINDS,
-                                       weight=WEIGHT, fold_col=FOLD,
-                                       parallelism=classifier_parallelism(inputs))
+                                       weight=WEIGHT, fold_col=FOLD)
     metrics.write.mode("overwrite").parquet(f"{root}/metrics")
     written = spark.read.parquet(f"{root}/metrics")
     for kind in M.KINDS:
@@ -205,14 +191,11 @@ def train_evaluate_job_by_list(spark: SparkSession, folder: str, target: str | N
         if not features:
             continue
         inputs = model_inputs(D.prepare_datasets(prep, features))
-        def run(kind, list_name=list_name, inputs=inputs):
-            def task():
-                cv = M.cross_validate(inputs.train, kind, inputs.features, LABEL, FOLD, weight_for(kind))
-                scored = M.predict(cv.model, inputs.test, kind, keep=[LABEL])
-                report = evaluate(scored, {"list_name": list_name, "classifier": M.CLASSIFIER_NAMES[kind]}).first()
-                return {**report.asDict(), "cv_auc": cv.grid_scores[0][1]}
-            return task
-        rows += M.run_parallel([run(kind) for kind in M.KINDS], classifier_parallelism(inputs))
+        found = M.cross_validate_all(inputs.train, M.KINDS, inputs.features, LABEL, FOLD, WEIGHT)
+        scored = M.score_all({kind: cv.model for kind, cv in found.items()}, inputs.test, LABEL)
+        cv_auc = {M.CLASSIFIER_NAMES[kind]: cv.grid_scores[0][1] for kind, cv in found.items()}
+        report = V.binary_report(scored, ["classifier"], LABEL, "score", "prediction").collect()  # a row per classifier
+        rows += [{**r.asDict(), "list_name": list_name, "cv_auc": cv_auc[r["classifier"]]} for r in report]
         inputs.release()
     schema = ("list_name string, classifier string, cv_auc double, auc double, accuracy double, precision double, "
               "recall double, f1 double, tp bigint, fp bigint, fn bigint, tn bigint")
@@ -331,31 +314,29 @@ def select_features(prep: FL.Prepared, selector: str, k: int = scoring.TOP_K) ->
     return [r["feature"] for r in ranked.orderBy("rank").select("feature").collect()]
 
 
-def compare_selectors_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Four selectors x six classifiers on one shared keyed split; one metric row each."""
+def compare_selectors_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Four selectors x six classifiers on one shared keyed split; one metric row each.
+
+    The split is encoded and written once with every feature that any selector
+    picks; each selector's fits read only their own columns of it. One pass
+    evaluates all 24 classifiers. The comparison must not exist under ``target``.
+    """
     prep = FL.labelled(spark, folder)
     train_rows, _ = R.train_test_split(prep.df, key=FL.KEY, seed=FL.SEED)
     train_prep = FL.Prepared(train_rows, prep.categorical, prep.numeric)
-    root = fresh_output_dir(spark, "compare_selectors")
-    parts = []
-    for selector in SELECTORS:
-        features = select_features(train_prep, selector)
-        inputs = model_inputs(D.prepare_datasets(prep, features, "train_only"))
-        def run(kind, selector=selector, inputs=inputs):
-            def task():
-                scored = fit_and_score(inputs, kind)
-                report = evaluate(scored, {"selector": selector, "classifier": M.CLASSIFIER_NAMES[kind]})
-                path = f"{root}/{selector}/{kind}"
-                report.write.parquet(path)
-                return spark.read.parquet(path)
-            return task
-        parts.extend(M.run_parallel([run(kind) for kind in M.KINDS], fit_parallelism(inputs)))
+    chosen = {selector: select_features(train_prep, selector) for selector in SELECTORS}
+    data = D.prepare_datasets(prep, list(dict.fromkeys(f for features in chosen.values() for f in features)))
+    scored = []
+    for selector, features in chosen.items():
+        columns = [FL.KEY, *features, LABEL]
+        inputs = model_inputs(D.Datasets(data.train.select(*columns), data.test.select(*columns), features, data.path))
+        models = M.fit_all(inputs.train, features, LABEL, M.KINDS, WEIGHT)
+        scored.append(M.score_all(models, inputs.test, LABEL).withColumn("selector", F.lit(selector)))
         inputs.release()
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out.write.parquet(f"{root}/comparison")
-    return spark.read.parquet(f"{root}/comparison")
+    report = V.binary_report(reduce(DataFrame.unionByName, scored), ["selector", "classifier"], LABEL, "score", "prediction")
+    path = f"{target or fresh_output_dir(spark, 'compare_selectors')}/comparison"
+    report.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 GRIDS = {
@@ -372,25 +353,51 @@ GRIDS = {
 def grid_search_cv(spark: SparkSession, folder: str) -> DataFrame:
     """Tune each classifier over a small grid with keyed five-fold CV, refit the best, score test."""
     inputs = inputs_for_list(spark, folder)
-    root = fresh_output_dir(spark, "grid_search")
-    def run(kind):
-        def task():
-            cv = M.cross_validate(inputs.train, kind, inputs.features, LABEL, FOLD, weight_for(kind),
-                                  grid=GRIDS[kind])
-            scored = M.predict(cv.model, inputs.test, kind, keep=[FL.KEY, LABEL])
-            auc = V.roc_auc(scored.withColumn("classifier", F.lit(M.CLASSIFIER_NAMES[kind])),
-                            ["classifier"], LABEL, "score")
-            cv_auc = cv.folds.agg(F.avg("auc")).scalar()
-            best = ", ".join(f"{k}={v}" for k, v in sorted(cv.best_params.items()))
-            part = auc.select("classifier", F.lit(best).alias("best_params"), cv_auc.alias("cv_auc"),
-                              F.col("auc").alias("test_auc"))
-            path = f"{root}/{kind}"
-            part.write.parquet(path)
-            return spark.read.parquet(path)
-        return task
-    parts = M.run_parallel([run(kind) for kind in M.KINDS], classifier_parallelism(inputs))
+    found = M.cross_validate_all(inputs.train, M.KINDS, inputs.features, LABEL, FOLD, WEIGHT, grids=GRIDS)
     inputs.release()
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("classifier", "best_params", "cv_auc", "test_auc")
+    scored = M.score_all({kind: cv.model for kind, cv in found.items()}, inputs.test, LABEL)
+    rows = [(M.CLASSIFIER_NAMES[kind], ", ".join(f"{k}={v}" for k, v in sorted(cv.best_params.items())),
+             max((auc for _, auc in cv.grid_scores if auc is not None), default=None)) for kind, cv in found.items()]
+    tuned = spark.createDataFrame(rows, "classifier string, best_params string, cv_auc double")
+    auc = V.roc_auc(scored, ["classifier"], LABEL, "score").select("classifier", F.col("auc").alias("test_auc"))
+    return tuned.join(auc, "classifier", "left")
+
+
+def learning_curve_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Training and test AUC of each classifier for 10%, 30% and all of the training flights.
+
+    A gap between the two shows overfitting; a test AUC that still rises shows
+    that more flights would help. Flights are kept by their record key, so a
+    smaller share is part of every larger one. Categories are fitted and rows
+    oversampled within the share.
+    """
+    prep = FL.labelled(spark, folder)
+    features = D.list_features(spark, folder, prep, SCHEDULE_LIST)
+    train, test = R.train_test_split(prep.df, key=FL.KEY, seed=FL.SEED)
+    scored = []
+    for percent in (10, 30, 100):
+        kept = train.where(keyed_uniform("curve", FL.SEED, quoted(FL.KEY)) < percent / 100)
+        encoding = D.fit_encoding(FL.Prepared(kept, prep.categorical, prep.numeric), features, "before_split")
+        sides = kept.withColumn("side", F.lit("train")).unionByName(test.withColumn("side", F.lit("test")))
+        plain = encoding.transform(sides).select("side", FL.KEY, *features, F.col(FL.LABEL).alias(LABEL))
+        path = fresh_output_dir(spark, f"learning-curve-{percent}")
+        plain.write.parquet(path)
+        plain = spark.read.parquet(path)
+        shown = plain.where("side = 'train'").drop("side")
+        classes = shown.select(LABEL).distinct().count()
+        if classes == 2:
+            inputs = model_inputs(D.Datasets(R.oversample_keyed(shown, LABEL, FL.KEY, FL.SEED), shown, features, path))
+            models = M.fit_all(inputs.train, features, LABEL, M.KINDS, WEIGHT)
+            found = M.score_all(models, C.clamp_finite(plain, features), LABEL, keep=["side"])
+            inputs.release()
+        else:  # nothing to learn from; the flights are still counted
+            names = F.array(*map(F.lit, M.CLASSIFIER_NAMES.values()))
+            found = plain.select("side", LABEL, F.lit(None).cast("double").alias("score"), F.explode(names).alias("classifier"))
+        scored.append(found.select("classifier", F.lit(percent).alias("percent"), "side", LABEL, "score"))
+    everything = reduce(DataFrame.unionByName, scored)
+    group = ["classifier", "percent"]
+    auc = V.roc_auc(everything, [*group, "side"], LABEL, "score")
+    of = lambda side: F.max(F.when(F.col("side") == side, F.col("auc"))).alias(f"{side}_auc")
+    flights = everything.groupBy(*group).agg(F.count_if(F.col("side") == "train").alias("train_flights"))
+    return flights.join(auc.groupBy(*group).agg(of("train"), of("test")), group, "left") \
+        .select("classifier", "percent", "train_flights", "train_auc", "test_auc")

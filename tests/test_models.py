@@ -104,7 +104,23 @@ def test_compare_classifiers(orders_split):
     n = test.count()
     for r in rows.values():
         assert r["tp"] + r["fp"] + r["fn"] + r["tn"] == n
-    assert scored["NaiveBayes"].count() == n
+    assert scored.where("classifier = 'NaiveBayes'").count() == n
+
+
+def test_cross_validation_ranks_each_fold_on_its_own(orders_split):
+    train, _ = orders_split
+    folded = R.assign_folds(train, "row_id").cache()
+    features = BASE + ["duration"]
+    found = M.cross_validate_all(folded, ("tree", "naive_bayes"), features, "label", "fold",
+                                 grids={"tree": {"maxDepth": [1, 5]}})
+    assert set(found) == {"tree", "naive_bayes"} and len(found["tree"].grid_scores) == 2
+    assert found["tree"].best_params == {"maxDepth": 5}
+    for kind, cv in found.items():
+        for r in cv.folds.collect():
+            model = M.fit_classifier(folded.where(F.col("fold") != r["fold"]), kind, features, "label", **cv.best_params)
+            alone = M.predict(model, folded.where(F.col("fold") == r["fold"]), kind, keep=["label"])
+            expected = V.roc_auc(alone.withColumn("g", F.lit(1)), ["g"], "label", "score").first()
+            assert r["auc"] == pytest.approx(expected["auc"], abs=1e-12)
 
 
 def test_fitted_encoder_applies_to_other_tables(spark):
