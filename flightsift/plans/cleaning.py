@@ -32,10 +32,10 @@ def write_cleaned(df: DataFrame, path: str, mode: str = "errorifexists") -> None
     df.write.mode(mode).parquet(path)
 
 
-def clean_flights_job(spark: SparkSession, folder: str) -> DataFrame:
+def clean_flights_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Drop stray columns, fill NULLs by type, write the cleaned table and read it back."""
     cleaned = FL.cleaned_flights(spark, folder)
-    path = fresh_output_dir(spark, "cleaned_flights")
+    path = target or fresh_output_dir(spark, "cleaned_flights")
     write_cleaned(cleaned, path)
     return spark.read.parquet(path).select(*NULLABLE_OUTPUT)
 

@@ -30,7 +30,7 @@ from ..operators import sampling as R
 from ..operators import selection as S
 from ..operators.clean import quoted
 from ..session import fresh_output_dir
-from ..sources import tables
+from ..sources import files, tables
 from . import flights as FL
 from . import lists as L
 
@@ -69,8 +69,7 @@ def sized_for_fits(train: DataFrame, fits: int = 1) -> DataFrame:
 
 def _write_pair(spark: SparkSession, train: DataFrame, test: DataFrame, path: str,
                 features: list[str]) -> Datasets:
-    train.write.mode("errorifexists").parquet(f"{path}/train")
-    test.write.mode("errorifexists").parquet(f"{path}/test")
+    files.write_together({"train": train, "test": test}, path, lambda df, part: df.write.parquet(part))
     return Datasets(spark.read.parquet(f"{path}/train"), spark.read.parquet(f"{path}/test"), features, path)
 
 
@@ -112,7 +111,7 @@ def prepare_datasets(prep: FL.Prepared, features: list[str], mode: str = "train_
                      target: str | None = None) -> Datasets:
     """Build, write and read back the train and test tables of one feature list.
 
-    They go to ``target`` (default: a fresh folder); the job fails if it holds such tables.
+    They go to ``target`` (default: a fresh folder), which must not exist; both appear or none.
     """
     spark = prep.df.sparkSession
     train, test = prepare_frames(prep, features, mode, seed, encoding)
@@ -180,7 +179,7 @@ def split_leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def rebalance_split_job(spark: SparkSession, folder: str) -> DataFrame:
+def rebalance_split_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """For each usable list: encode, project, Poisson-oversample, then split 70/30; write both tables.
 
     This is the oversample-then-split order with random draws; it leaks
@@ -189,15 +188,15 @@ def rebalance_split_job(spark: SparkSession, folder: str) -> DataFrame:
     prep = FL.labelled(spark, folder)
     encoding = E.fit_categories(prep.df, prep.categorical, invalid="keep")
     encoded = encoding.transform(prep.df)
-    root = fresh_output_dir(spark, "rebalance_split")
+    root = target or fresh_output_dir(spark, "rebalance_split")
     results = None
     for list_name, features in usable_lists(spark, folder, prep).items():
         projected = S.project_selected(encoded, features, FL.LABEL, FL.KEY, label_output=FL.LABEL_OUTPUT)
         sampled = R.oversample_random(projected, FL.LABEL_OUTPUT, FL.SEED)
         side = F.when(F.rand(FL.SEED) < R.TRAIN_FRACTION, "train").otherwise("test")
-        target = f"{root}/{list_name}"  # one write: two runs of a random plan could disagree on a row's side
-        sampled.withColumn("side", side).write.mode("errorifexists").partitionBy("side").parquet(target)
-        data = Datasets(spark.read.parquet(f"{target}/side=train"), spark.read.parquet(f"{target}/side=test"), features, root)
+        path = f"{root}/{list_name}"  # one write: two runs of a random plan could disagree on a row's side
+        sampled.withColumn("side", side).write.mode("errorifexists").partitionBy("side").parquet(path)
+        data = Datasets(spark.read.parquet(f"{path}/side=train"), spark.read.parquet(f"{path}/side=test"), features, root)
         part = copies_by_side(data).withColumn("list_name", F.lit(list_name))
         results = part if results is None else results.unionByName(part)
     return results.select("list_name", "side", FL.KEY, "label", "copies")

@@ -78,10 +78,10 @@ def metrics_from_counts(spark: SparkSession, folder: str) -> DataFrame:
                                        "recall", "f1")
 
 
-def classifier_report(spark: SparkSession, folder: str) -> DataFrame:
+def classifier_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """One metric row per run and classifier; writes a confusion table per classifier."""
     report = V.binary_report(_scores(spark, folder), GROUP, "label", default_score(), "prediction").cache()
-    root = fresh_output_dir(spark, "classifier_report")
+    root = target or fresh_output_dir(spark, "classifier_report")
     (report.select(*GROUP, "tp", "fp", "fn", "tn").repartition("classifier")
      .write.mode("overwrite").partitionBy("classifier").parquet(f"{root}/confusion"))
     report.write.mode("overwrite").parquet(f"{root}/metrics")

@@ -60,14 +60,14 @@ def project_selected_features(spark: SparkSession, folder: str) -> DataFrame:
     return project_list(prep, encoded, entries)
 
 
-def export_feature_lists(spark: SparkSession, folder: str) -> DataFrame:
+def export_feature_lists(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write every list as a text file, one name per line, and read the lines back.
 
     Line numbers come from the order rows are read within each file: a list
     file is far below the split size, so it is read whole and in order.
     """
     lists = tables.feature_lists(spark, folder)
-    root = fresh_output_dir(spark, "feature_lists")
+    root = target or fresh_output_dir(spark, "feature_lists")
     files.write_feature_lists(lists, root)
     lines = spark.read.text(root + "/*").select(
         F.col("value").alias("feature"), F.input_file_name().alias("__file"),
@@ -78,10 +78,10 @@ def export_feature_lists(spark: SparkSession, folder: str) -> DataFrame:
                         "feature")
 
 
-def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+def csv_round_trip(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the cleaned flights as headed CSV and read them back with the cleaned schema."""
     cleaned = FL.cleaned_flights(spark, folder)
-    path = fresh_output_dir(spark, "cleaned_csv")
+    path = target or fresh_output_dir(spark, "cleaned_csv")
     files.write_csv(cleaned, path)
     back = files.read_csv(spark, path, schema=cleaned.schema)
     return back.select(*ROUND_TRIP_OUTPUT)

@@ -14,8 +14,9 @@ from ..operators import clean as C
 from ..operators import encode as E
 from ..operators import profile as P
 from ..operators import selection as S
+from ..operators.history import recent_rates
 from ..session import fresh_output_dir
-from ..sources import files
+from ..sources import files, tables
 from . import flights as FL
 
 TOP_K = 30
@@ -52,20 +53,20 @@ def class_gap_scores(spark: SparkSession, folder: str) -> DataFrame:
     return S.class_gap_scores(prep.df, FL.LABEL, prep.numeric)
 
 
-def _write_ranking(spark: SparkSession, ranking: DataFrame, name: str) -> DataFrame:
-    path = fresh_output_dir(spark, name)
+def _write_ranking(spark: SparkSession, ranking: DataFrame, name: str, target: str | None) -> DataFrame:
+    path = target or fresh_output_dir(spark, name)
     ranking.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
-def fisher_score_job(spark: SparkSession, folder: str) -> DataFrame:
+def fisher_score_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Rank numeric features by Fisher score and write the ranking."""
-    return _write_ranking(spark, fisher_scores(spark, folder), "fisher_scores")
+    return _write_ranking(spark, fisher_scores(spark, folder), "fisher_scores", target)
 
 
-def mad_score_job(spark: SparkSession, folder: str) -> DataFrame:
+def mad_score_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Rank numeric features by mean absolute difference and write the ranking."""
-    return _write_ranking(spark, mad_scores(spark, folder), "mad_scores")
+    return _write_ranking(spark, mad_scores(spark, folder), "mad_scores", target)
 
 
 def label_correlations(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +84,7 @@ def label_correlations_nonredundant(spark: SparkSession, folder: str) -> DataFra
                                              k=TOP_K, threshold=0.9)
 
 
-def _matrix_columns(prep: FL.Prepared) -> tuple[DataFrame, list[str]]:
+def matrix_columns(prep: FL.Prepared) -> tuple[DataFrame, list[str]]:
     df, index_cols = encoded(prep)
     return df, index_cols + prep.numeric + [FL.LABEL]
 
@@ -91,16 +92,16 @@ def _matrix_columns(prep: FL.Prepared) -> tuple[DataFrame, list[str]]:
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson r for every ordered pair of encoded features, the label included."""
     prep = FL.labelled(spark, folder)
-    df, cols = _matrix_columns(prep)
+    df, cols = matrix_columns(prep)
     return S.correlation_pairs(df, cols)
 
 
-def correlation_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
+def correlation_matrix_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the square correlation matrix and the 30 features most correlated with the label."""
     prep = FL.labelled(spark, folder)
-    df, cols = _matrix_columns(prep)
+    df, cols = matrix_columns(prep)
     pairs = S.correlation_pairs(df, cols).cache()
-    root = fresh_output_dir(spark, "correlation")
+    root = target or fresh_output_dir(spark, "correlation")
     files.write_csv(S.correlation_square(pairs, cols), f"{root}/matrix")
     top = (pairs.where((F.col("feature_b") == FL.LABEL) & (F.col("feature_a") != FL.LABEL)
                        & F.col("correlation").isNotNull())
@@ -137,11 +138,11 @@ def chi_square_select_by_statistic(spark: SparkSession, folder: str) -> DataFram
     return chosen.select("feature", "position", "rank", "statistic", "dof", "p_value")
 
 
-def chi_square_selection_job(spark: SparkSession, folder: str) -> DataFrame:
+def chi_square_selection_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Pick 30 features by chi-square p-value and write their names, one per line, in vector order."""
     prep = FL.labelled(spark, folder)
     chosen = S.chi_square_select(_chi_scores(prep), TOP_K, "p_value").select("feature", "position").cache()
-    path = fresh_output_dir(spark, "chi_square_selection")
+    path = target or fresh_output_dir(spark, "chi_square_selection")
     files.write_lines(chosen, path, "position", "feature")
     written = spark.read.text(path).select(F.col("value").alias("feature"))
     result = written.join(chosen, "feature").select("feature", "position")
@@ -189,6 +190,18 @@ def feature_health(spark: SparkSession, folder: str) -> DataFrame:
     return P.feature_health(raw, roles.categorical, roles.numeric)
 
 
+def recent_cancellation_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each flight's cancelled shares over the seven days before it, at its airports and airline.
+
+    Flights of both periods count, each record once; a missing label counts as not cancelled.
+    """
+    columns = [FL.KEY, "FlightDate", "Origin", "Dest", "Operating_Airline", FL.LABEL]
+    flights = (tables.flight_records(spark, folder).select(*columns)
+               .unionByName(tables.later_flight_records(spark, folder).select(*columns)).dropDuplicates([FL.KEY]))
+    by = {"origin_rate": "Origin", "dest_rate": "Dest", "airline_rate": "Operating_Airline"}
+    return recent_rates(flights, "FlightDate", F.col(FL.LABEL), by).select(FL.KEY, *by)
+
+
 def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """How far every feature's distribution moved between the training year and the later flights."""
     before, after = FL.cleaned_flights(spark, folder), FL.cleaned_later_flights(spark, folder)

@@ -11,6 +11,9 @@ Feature lists are written as text, one name per line, exactly as given.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +36,24 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).option("header", "true").csv(path)
 
 
+def write_together(tables: dict[str, DataFrame], target: str, write: Callable[[DataFrame, str], None]) -> None:
+    """Write several tables under ``target``, which must not exist, so that all appear or none.
+
+    They are written beside it and renamed at the end. A crash before that leaves
+    ``target`` free for another run.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    store = path(target).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if store.exists(path(target)):
+        raise FileExistsError(target)
+    staged = f"{target.rstrip('/')}.unfinished-{uuid.uuid4().hex[:12]}"
+    for name, df in tables.items():
+        write(df, f"{staged}/{name}")
+    if store.exists(path(target)) or not store.rename(path(staged), path(target)):
+        raise FileExistsError(target)
+
+
 def inferred_types(df: DataFrame) -> DataFrame:
     """(position, column_name, inferred_type) of a table's schema, positions from 0."""
     spark = df.sparkSession

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("flight_records", "model_scores", "feature_lists", "confusion_counts")
+TABLES = ("flight_records", "later_flight_records", "model_scores", "feature_lists", "confusion_counts")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
