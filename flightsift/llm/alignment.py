@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,13 +35,13 @@ from .bpe import SPLIT_PATTERN
 #: Vocabularies of the two sides: byte-level BPE ranks, and pieces with byte fallback.
 RANKS_FILE, PIECES_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 #: Bytes of text that are aligned together; a longer text is a slice of its own.
-SLICE_BYTES = 500_000
+SLICE_BYTES = 300_000
 #: After an id: more of the same side, the other side, the next group.
 ENDS = ",|;"
 
 DOCUMENT = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string"
 #: ``pairs`` are the slice's linked ids (A's in the upper half of the number), ``holders`` how many of its
-#: documents hold each. ``links`` packs a column each of document, pair (both by place) and number of links.
+#: documents hold each. ``links`` packs a column each of document (as steps), pair (both by place) and number of links.
 SLICES = f"documents array<struct<{DOCUMENT}>>, pairs array<bigint>, holders array<int>, links binary"
 
 
@@ -56,13 +57,13 @@ class Tokenizers:
         self.a = tiktoken.Encoding("a", pat_str=pattern, mergeable_ranks=known, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         a = {i: t for t, i in known.items()}
-        self.bytes_a = [a.get(i, b"") for i in range(max(a) + 1)]
+        bytes_a = [a.get(i, b"") for i in range(max(a) + 1)]
         is_byte = re.compile(r"<0x([0-9A-F]{2})>").fullmatch
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes.fromhex(m[1]) if (m := is_byte(n)) else n.replace("▁", " ").encode() for n in names]
         #: Every id in writing, followed by each of the signs that can come after it.
         self.spelt = np.array([f"{i}{end}" for i in range(max(len(a), len(names)) + 1) for end in ENDS], object)
-        self.size_a, self.size_b = (np.array([len(t) for t in side]) for side in (self.bytes_a, self.bytes_b))
+        self.size_a, self.size_b = (np.array([len(t) for t in side]) for side in (bytes_a, self.bytes_b))
 
     def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
         """Both sides' ids of each text after a space; none where a side doesn't give all bytes back."""
@@ -70,9 +71,8 @@ class Tokenizers:
         a = [self.a.encode_ordinary(" " + t) if t else [] for t in texts]
         b = self.b.encode(texts, num_threads=1)
         for i, text in enumerate(texts):
-            data = (" " + text).encode("utf-8", "surrogatepass")
-            if (b"".join(map(self.bytes_a.__getitem__, a[i])) != data
-                    or b"".join(map(self.bytes_b.__getitem__, b[i])) != data):
+            data = (" " + text).encode("utf-8", "surrogatepass")  # side A has a token for every byte, so it keeps all
+            if b"".join(map(self.bytes_b.__getitem__, b[i])) != data:
                 a[i], b[i] = [], []
         return a, b
 
@@ -145,7 +145,8 @@ def align(doc_ids: list, texts: list[str | None], tokenizers: Tokenizers) -> tup
     is_border = np.zeros(1 + (end_a[-1] if len(end_a) else 0), bool)
     is_border[both["end_a"].to_numpy()[(both["end_a"] == both["end_b"]).to_numpy()]] = True
     borders = np.flatnonzero(is_border)
-    group_a, group_b = np.searchsorted(borders, end_a), np.searchsorted(borders, end_b)
+    passed = np.cumsum(is_border)  # groups that have ended at each byte
+    group_a, group_b = passed[end_a - 1], passed[end_b - 1]
     document = doc_a[np.searchsorted(end_a, borders)]
     group, pair, times = _links(group_a, ids_a, group_b, ids_b, len(borders))
     pairs, place = np.unique(pair, return_inverse=True)
@@ -158,12 +159,13 @@ def align(doc_ids: list, texts: list[str | None], tokenizers: Tokenizers) -> tup
     rows = zip(doc_ids, map(len, a), map(len, b), count(document), count(owner, times), spelt)
     names = [c.split(" ")[0] for c in DOCUMENT.split(", ")]
     return ([dict(zip(names, row)) for row in rows], pairs, np.bincount(place, minlength=len(pairs)).astype(np.int32),
-            np.concatenate([owner, place, times]).astype("<i8").tobytes())
+            zstandard.compress(b"".join(x.astype("<i8").tobytes() for x in (np.diff(owner, prepend=0), place, times)), 1))
 
 
 def _weighed(documents: list, links: bytes, counts: np.ndarray, best: np.ndarray) -> pd.DataFrame:
     """A slice's documents with the corpus-wide counts of their links."""
-    owner, place, times = np.frombuffer(links, "<i8").reshape(3, -1)
+    steps, place, times = np.frombuffer(zstandard.decompress(links), "<i8").reshape(3, -1)
+    owner = np.cumsum(steps)
     frame = pd.DataFrame(list(documents))
     n_best, count_sum = np.zeros((2, len(frame)), np.int64)
     np.add.at(n_best, owner, times * best[place])
