@@ -11,13 +11,14 @@ so a hot value never moves more than one row per partition. Indices come from
 a window over the counted dictionary, whose size is the number of distinct
 values, not the number of rows.
 
-Applying a dictionary needs no shuffle of the big table when the
-dictionaries are small: their sizes are known after fitting, and when they
-hold at most ``broadcast_max_values`` values in all, the values are handed to
-MLlib's ``StringIndexerModel``, which looks each row up in a hash map shipped
-with the tasks. Its nominal metadata is removed, so learners treat indices as
-ordered numbers. A column with a larger dictionary is joined to it by a
-shuffle join instead, where adaptive execution splits skewed values.
+Applying a dictionary looks up common values in memory and joins only the rare
+ones. Up to ``broadcast_max_values`` values in all, the most frequent of each
+column, are handed to MLlib's ``StringIndexerModel``, which looks each row up in
+a hash map shipped with the tasks. Small columns fit whole and need no shuffle,
+whatever the size of the others. Of a column with more values, the rest is
+joined by value; rows with common values pass that join without a key, so no
+hot value gathers in one task. The nominal metadata is removed, so learners
+treat indices as ordered numbers.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from .clean import quoted
 from .metrics import prefix_sums
@@ -55,21 +57,22 @@ WINDOW_MAX_VALUES = 1_000_000
 
 
 def rank_dictionary(counts: DataFrame, largest: int | None = None) -> DataFrame:
-    """Add category_index to (column_name, value, frequency): frequency descending, then value.
+    """Add category_index to (column_name, value, frequency, ...): frequency descending, then value.
+
+    A NULL value comes last, so its index is the number of other values.
 
     A window per column ranks dictionaries of up to ``WINDOW_MAX_VALUES``
     values in one task each. When ``largest`` (the biggest column's number of
     values) exceeds that, each value's index is the count of values ranked
     before it, computed as a distributed prefix sum over range partitions.
     """
+    order = [F.col("value").isNull().alias("n"), (-F.col("frequency")).alias("f"), F.col("value").alias("v")]
     if largest is None or largest <= WINDOW_MAX_VALUES:
-        order = Window.partitionBy("column_name").orderBy(F.col("frequency").desc(), F.col("value").asc())
-        return counts.withColumn("category_index", (F.row_number().over(order) - 1).cast("double"))
-    keyed = counts.withColumn("__order", F.struct((-F.col("frequency")).alias("f"), F.col("value").alias("v"))) \
-        .withColumn("__one", F.lit(1))
+        window = Window.partitionBy("column_name").orderBy(*order)
+        return counts.withColumn("category_index", (F.row_number().over(window) - 1).cast("double"))
+    keyed = counts.withColumn("__order", F.struct(*order)).withColumn("__one", F.lit(1))
     ranked = prefix_sums(keyed, ["column_name"], "__order", ["__one"])
-    return ranked.select("column_name", "value", "frequency",
-                         F.col("below___one").cast("double").alias("category_index"))
+    return ranked.select(*counts.columns, F.col("below___one").cast("double").alias("category_index"))
 
 
 @dataclass
@@ -91,54 +94,68 @@ class CategoryDictionary:
         mode = invalid or self.invalid
         if mode not in INVALID_MODES:
             raise ValueError(f"invalid must be one of {INVALID_MODES}")
-        small = [c for c in self.columns if self.sizes.get(c, 0) <= self.broadcast_max_values]
-        if sum(self.sizes.get(c, 0) for c in small) > self.broadcast_max_values:
-            small = []
-        out = df
-        if small:
-            # dictionaries of checked size ride along with the tasks; no join, no shuffle
-            # one single-column model per column: the multi-column model gives every
-            # column the first column's label count as its index for unseen values
-            labels = self.labels(small)
-            out = out.drop(*[index_name(c) for c in small if index_name(c) in out.columns])
-            for c in small:
-                model = StringIndexerModel.from_labels(labels[c], inputCol=c, outputCol=index_name(c),
-                                                       handleInvalid=mode)
-                out = model.transform(out).withMetadata(index_name(c), {})
-        for column in [c for c in self.columns if c not in small]:
-            target = index_name(column)
-            how = "inner" if mode == "skip" else "left"
-            value = quoted(column).cast("string")
-            lookup = (self.dictionary.where(F.col("column_name") == F.lit(column))
-                      .select(F.col("value").alias("__value"), F.col("category_index").alias("__index")))
-            joined = out.join(lookup, value == F.col("__value"), how)
-            if mode == "keep":
-                index = F.coalesce(F.col("__index"), F.lit(float(self.sizes.get(column, 0))))
-            elif mode == "error":
-                index = F.when(F.col("__index").isNotNull(), F.col("__index")).otherwise(
-                    F.raise_error(F.concat(F.lit(f"unseen or NULL value in {column}: "),
-                                           F.coalesce(quoted(column).cast("string"), F.lit("NULL")))))
-            else:
-                index = F.col("__index")
-            kept = [quoted(c) for c in out.columns if c != target]
-            out = joined.select(*kept, index.cast("double").alias(target))
+        carried = self.carried_values()
+        labels = self.labels(carried)
+        out = df.drop(*[index_name(c) for c in self.columns])
+        # one single-column model per column: the multi-column model gives every
+        # column the first column's label count as its index for unseen values
+        for c in self.columns:
+            whole = carried[c] == self.sizes.get(c, 0)
+            model = StringIndexerModel.from_labels(labels[c], inputCol=c, outputCol=index_name(c),
+                                                   handleInvalid=mode if whole else "keep")
+            out = model.transform(out).withMetadata(index_name(c), {})
+            if not whole:
+                out = self._index_rare(out, c, carried[c], mode)
         return out
 
-    def labels(self, cols: list[str]) -> dict[str, list[str]]:
-        """The values of each column in index order (dictionaries of checked size only)."""
+    def carried_values(self) -> dict[str, int]:
+        """How many values of each column travel with the tasks: all of small columns, an equal share of others."""
+        carried, left = {}, self.broadcast_max_values
+        by_size = sorted(self.columns, key=lambda c: self.sizes.get(c, 0))
+        for i, c in enumerate(by_size):
+            carried[c] = min(self.sizes.get(c, 0), left // (len(by_size) - i))
+            left -= carried[c]
+        return carried
+
+    def _index_rare(self, df: DataFrame, column: str, carried: int, mode: str) -> DataFrame:
+        """Replace the index ``carried``, which stands for all values that are not carried, by the value's own.
+
+        Rows that need no lookup have a NULL key and are spread by a hash of the row.
+        """
+        target, value = index_name(column), quoted(column).cast("string")
+        index = quoted(target)
+        row = [quoted(f.name) for f in df.schema if isinstance(f.dataType, AtomicType)]
+        sought = (index == carried) & value.isNotNull()
+        lookup = (self.dictionary.where((F.col("column_name") == column) & (F.col("category_index") >= carried))
+                  .select(F.col("value").alias("__value"), F.xxhash64("value").alias("__place"),
+                          F.col("category_index").alias("__index")))
+        joined = df.join(lookup, (F.when(sought, value) == F.col("__value"))
+                         & (F.when(sought, F.xxhash64(value)).otherwise(F.xxhash64(*row)) == F.col("__place")), "left")
+        found = F.when(index < carried, index).otherwise(F.col("__index"))
+        if mode == "keep":
+            found = F.coalesce(found, F.lit(float(self.sizes[column])))
+        elif mode == "error":
+            found = F.coalesce(found, F.raise_error(F.concat(
+                F.lit(f"unseen or NULL value in {column}: "), F.coalesce(value, F.lit("NULL")))).cast("double"))
+        else:
+            joined = joined.where(found.isNotNull())
+        return joined.select(*[quoted(c) for c in df.columns if c != target], found.alias(target))
+
+    def labels(self, carried: dict[str, int]) -> dict[str, list[str]]:
+        """The first ``carried[column]`` values of each column in index order."""
         if not hasattr(self, "_labels"):
             self._labels = {}
-        missing = [c for c in cols if c not in self._labels]
+        missing = [c for c in carried if len(self._labels.get(c, [])) != carried[c]]
         if missing:
-            rows = (self.dictionary.where(F.col("column_name").isin(missing))
-                    .select("column_name", "value", "category_index").collect())
+            wanted = F.lit(False)
+            for c in missing:
+                wanted |= (F.col("column_name") == c) & (F.col("category_index") < carried[c])
             grouped: dict[str, list[tuple[float, str]]] = {c: [] for c in missing}
-            for r in rows:
+            for r in self.dictionary.where(wanted).select("column_name", "value", "category_index").collect():
                 grouped[r["column_name"]].append((r["category_index"], r["value"]))
             for c in missing:
                 self._labels[c] = [v for _, v in sorted(grouped[c])]
-        return {c: self._labels[c] for c in cols}
-
+        return {c: self._labels.get(c, []) for c in carried}
 
     def save(self, path: str) -> None:
         """Write the dictionary to ``path``, which must not exist."""

@@ -7,11 +7,13 @@ every row then reads two numbers, with no join and no driver round trip.
 Keyed operators draw their randomness from ``keyed_uniform`` on the record
 key, so they do not depend on partitioning or row order and every copy of a
 re-sent record lands on the same side and in the same fold. The random
-operators reproduce the classic Poisson resampling and ``randomSplit``.
+operators are the classic Poisson resampling and ``randomSplit``.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from .clean import quoted
 SEED = 42
 TRAIN_FRACTION = 0.7
 FOLDS = 5
+#: Largest mean of one Poisson draw, and the draws for equal rows that one task makes in a row.
+MOST_PER_DRAW, DRAWS_PER_BLOCK = 50, 1000
 
 
 def class_counts(df: DataFrame, label: str) -> DataFrame:
@@ -79,21 +83,41 @@ def oversample_keyed(df: DataFrame, label: str, key: str, seed: int = SEED,
     return exploded.drop("__copy")
 
 
+def _poisson(mean: float, uniform: Column) -> Column:
+    """The Poisson number with the given ``mean`` that a uniform number in [0, 1) stands for."""
+    below, total = [], 0.0
+    for k in range(math.ceil(mean + 10 * math.sqrt(mean) + 10)):
+        total += math.exp(k * math.log(mean) - mean - math.lgamma(k + 1))
+        below.append(total)
+    return F.size(F.filter(F.lit(below), lambda share: share <= uniform))
+
+
 def oversample_random(df: DataFrame, label: str, seed: int = SEED) -> DataFrame:
     """Resample label 1 with replacement to about the size of label 0 (Poisson draws).
 
     Each label-1 row appears a Poisson number of times with mean ``n0 / n1``,
     so a row may vanish. Label-0 rows are kept once. The input passes
     unchanged when a class is missing.
+
+    A draw comes from a hash of the row's values and its number among equal
+    rows, so the sample is the same however the rows are stored. Equal rows are
+    counted before they move, and dealt out again in blocks.
     """
     counts = class_counts(df, label).first()
     n0, n1 = int(counts["negatives"]), int(counts["positives"])
     if n0 == 0 or n1 == 0:
         return df
-    y = quoted(label)
-    negatives = df.where(y == 0)
-    positives = df.where(y == 1).sample(withReplacement=True, fraction=n0 / n1, seed=seed)
-    return negatives.unionByName(positives)
+    y, cols = quoted(label), [quoted(c) for c in df.columns]
+    draws = math.ceil(n0 / n1 / MOST_PER_DRAW)  # Poisson numbers add up to one with the sum of their means
+    rows = df.where(y == 1).groupBy(*cols).agg((F.count(F.lit(1)) * draws).alias("__draws"))
+    blocks = (rows.withColumn("__first", F.explode(F.sequence(F.lit(1), F.col("__draws"), F.lit(DRAWS_PER_BLOCK))))
+              .withColumn("__row", F.xxhash64(*cols)).repartition("__row", "__first"))
+    last = F.least(F.col("__draws"), F.col("__first") + DRAWS_PER_BLOCK - 1)
+    drawn = blocks.withColumn("__draw", F.explode(F.sequence(F.col("__first"), last)))
+    uniform = keyed_uniform("resample", seed, F.concat_ws(":", "__row", "__draw"))
+    copies = F.array_repeat(F.lit(1), _poisson(n0 / n1 / draws, uniform))
+    positives = drawn.withColumn("__copy", F.explode(copies)).select(*cols)
+    return df.where(y == 0).unionByName(positives)
 
 
 def keyed_side(key: Column | str, seed: int = SEED, train_fraction: float = TRAIN_FRACTION) -> Column:

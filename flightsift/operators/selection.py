@@ -20,6 +20,7 @@ feature, never over input rows.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml.stat import Correlation
@@ -28,8 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.stats import chi_square_p_value
+from ..session import ensure_checkpoint_dir
 from .clean import quoted
-from .encode import VectorAssembler, index_name
+from .encode import VectorAssembler, index_name, rank_dictionary
 
 P_VALUE_FLOOR = 1e-300
 """p-values below this count as 0 (they underflow in any double-based tail)."""
@@ -152,14 +154,44 @@ def _pearson(x: Column, y: Column) -> Column:
     return F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
-def label_correlations(df: DataFrame, label: str, cols: list[str]) -> DataFrame:
+def _category_correlations(df: DataFrame, label: str, categorical: list[str]) -> DataFrame:
+    """(feature, correlation) of text columns' category indices with a 0/1 label, from the counts of each value.
+
+    Sums over distinct values, weighted by their rows, replace sums over rows, so no row is encoded.
+    NULL has the index after the last value.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = (_value_counts_by_class(df, label, categorical, {c: index_name(c) for c in categorical}, "string")
+              .select(F.col("feature").alias("column_name"), "value", (F.col("n0") + F.col("n1")).alias("frequency"), "n1")
+              .checkpoint())
+    totals = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("values"), F.sum("frequency").alias("rows"),
+                                               F.sum("n1").alias("positives"))
+    ranked = rank_dictionary(counts, totals.agg(F.max("values")).first()[0])
+    i, n, n1 = F.col("category_index"), F.col("rows"), F.col("positives")
+    means = ranked.groupBy("column_name").agg((F.sum(i * F.col("frequency")) / F.sum("frequency")).alias("mean"))
+    gap = i - F.col("mean")
+    sums = (ranked.join(F.broadcast(means), "column_name").groupBy("column_name")  # one row per column
+            .agg(F.sum(gap * gap * F.col("frequency")).alias("xx"), F.sum(gap * F.col("n1")).alias("xy"))
+            .join(F.broadcast(totals), "column_name"))
+    r = F.try_divide(F.col("xy"), F.sqrt(F.col("xx") * n1 * (n - n1) / n))
+    return sums.select(F.col("column_name").alias("feature"),
+                       F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("correlation"))
+
+
+def label_correlations(df: DataFrame, label: str, cols: list[str], categorical: list[str] = ()) -> DataFrame:
     """(feature, correlation, abs_correlation, rank) against the label, by |r|.
 
+    ``cols`` are numeric. Text columns in ``categorical`` count by their category
+    index and are reported under its name; the label must then be 0 or 1.
     Rank 1 is the largest |r|, ties by feature name; NULL r gets NULL rank.
     """
-    cells = _cells(df, cols, {"__y": quoted(label).cast("double")})
-    scored = cells.groupBy("feature").agg(_pearson(F.col("x"), F.col("__y")).alias("correlation"))
-    scored = scored.withColumn("abs_correlation", F.abs("correlation"))
+    parts = []
+    if cols:
+        cells = _cells(df, cols, {"__y": quoted(label).cast("double")})
+        parts.append(cells.groupBy("feature").agg(_pearson(F.col("x"), F.col("__y")).alias("correlation")))
+    if categorical:
+        parts.append(_category_correlations(df, label, list(categorical)))
+    scored = reduce(DataFrame.unionByName, parts).withColumn("abs_correlation", F.abs("correlation"))
     return _rank(scored, [F.col("abs_correlation").desc(), F.col("feature").asc()],
                  rank_when=F.col("correlation").isNotNull())
 
@@ -193,21 +225,21 @@ def correlation_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
     through MLlib's Pearson correlation.
     """
     spark = df.sparkSession
-    summary = _column_summary(df, cols)
+    # the check and MLlib's two passes (column means, then the centred Gramian) all read the kept numbers
+    numbers = df.select(*[quoted(c).cast("double").alias(c) for c in cols]).persist(StorageLevel.MEMORY_AND_DISK)
+    summary = _column_summary(numbers, cols)
     good = [c for c in cols if _health(summary[c]) == "ok"]
 
     def scaled(c: str) -> Column:
         low, high = summary[c]["low"] / 2, summary[c]["high"] / 2  # halves, since the difference may overflow
-        return ((quoted(c).cast("double") / 2 - low) / (high - low)).alias(c)
+        return ((quoted(c) / 2 - low) / (high - low)).alias(c)
 
     matrix = None
     if good:
         vec = VectorAssembler(inputCols=good, outputCol="__features", handleInvalid="keep")
-        assembled = vec.transform(df.select(*map(scaled, good))) \
-            .select("__features").persist(StorageLevel.MEMORY_AND_DISK)
-        # MLlib takes two passes (column means, then the centred Gramian); both read the kept vectors
+        assembled = vec.transform(numbers.select(*map(scaled, good))).select("__features")
         matrix = Correlation.corr(assembled, "__features", "pearson").first()[0].toArray()
-        assembled.unpersist()
+    numbers.unpersist()
     where = {c: i for i, c in enumerate(good)}
     rows = []
     for a in cols:

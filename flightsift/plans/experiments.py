@@ -302,9 +302,7 @@ def select_features(prep: FL.Prepared, selector: str, k: int = scoring.TOP_K) ->
         ranked = S.chi_square_select(S.chi_square_scores(df, FL.LABEL, prep.categorical, prep.numeric),
                                      k, "p_value")
     elif selector == "correlation":
-        encoded, index_cols = scoring.encoded(prep)
-        ranked = S.label_correlations(encoded, FL.LABEL, index_cols + prep.numeric) \
-            .where(F.col("rank") <= k)
+        ranked = S.label_correlations(df, FL.LABEL, prep.numeric, prep.categorical).where(F.col("rank") <= k)
     elif selector == "fisher":
         ranked = S.fisher_scores(df, FL.LABEL, prep.numeric).where(F.col("rank") <= k)
     elif selector == "mad":

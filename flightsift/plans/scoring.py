@@ -72,8 +72,7 @@ def mad_score_job(spark: SparkSession, folder: str, target: str | None = None) -
 def label_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson r of every encoded feature with the label, ranked by |r|."""
     prep = FL.labelled(spark, folder)
-    df, index_cols = encoded(prep)
-    return S.label_correlations(df, FL.LABEL, index_cols + prep.numeric)
+    return S.label_correlations(prep.df, FL.LABEL, prep.numeric, prep.categorical)
 
 
 def label_correlations_nonredundant(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,8 +169,7 @@ def feature_ranking_comparison(spark: SparkSession, folder: str) -> DataFrame:
     prep = FL.labelled(spark, folder)
     chi = S.chi_square_select(_chi_scores(prep), None, "p_value").select(
         "feature", F.col("rank").alias("chi_rank"))
-    df, index_cols = encoded(prep)
-    corr = S.label_correlations(df, FL.LABEL, index_cols + prep.numeric).select(
+    corr = S.label_correlations(prep.df, FL.LABEL, prep.numeric, prep.categorical).select(
         "feature", F.col("rank").alias("corr_rank"))
     fisher = S.fisher_scores(prep.df, FL.LABEL, prep.numeric).select(
         "feature", F.col("rank").alias("fisher_rank"))

@@ -180,6 +180,59 @@ def test_shuffle_join_path_matches_broadcast_path(spark):
     assert a == b
 
 
+@pytest.mark.parametrize("mode", ["keep", "skip"])
+def test_a_huge_column_leaves_small_ones_in_memory(spark, mode):
+    rows = [(f"id{i % 70}" if i % 3 else "hot", "xyz"[i % 3], None if i % 5 else "w") for i in range(300)]
+    df = spark.createDataFrame(rows, "huge string, small string, sparse string")
+    other = df.union(spark.createDataFrame([("new", "x", "w"), (None, "y", "w"), ("id3", "new", "w")], df.schema))
+    whole = E.fit_categories(df, df.columns)
+    split = E.fit_categories(df, df.columns, broadcast_max_values=20)
+    assert split.carried_values() == {"huge": 16, "small": 3, "sparse": 1}
+    out = split.transform(other, mode)
+    assert out.columns == whole.transform(other, mode).columns
+    assert sorted(map(str, out.collect())) == sorted(map(str, whole.transform(other, mode).collect()))
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+
+
+def test_a_value_missing_from_a_huge_column_is_an_error(spark):
+    df = spark.createDataFrame([(f"id{i}",) for i in range(30)], "huge string")
+    split = E.fit_categories(df, ["huge"], "error", broadcast_max_values=7)
+    assert split.transform(df).count() == 30
+    with pytest.raises(Exception, match="unseen or NULL value in huge: new"):
+        split.transform(spark.createDataFrame([("new",)], df.schema)).collect()
+
+
+def test_correlation_from_counts_equals_that_of_encoded_rows(spark):
+    rows = [("abcdefg"[i * i % 7], None if i % 4 == 0 else "uv"[i % 2], "same", float(i % 11), int(i * i % 7 < 3))
+            for i in range(500)]
+    df = spark.createDataFrame(rows, "a string, b string, c string, x double, y int")
+    texts = ["a", "b", "c"]
+    by_row = S.label_correlations(E.index_categories(df, texts), "y", ["x"] + [E.index_name(c) for c in texts])
+    by_count = S.label_correlations(df, "y", ["x"], texts)
+    expected = {r["feature"]: r for r in by_row.collect()}
+    for r in by_count.collect():
+        assert r["rank"] == expected[r["feature"]]["rank"]
+        assert r["correlation"] == pytest.approx(expected[r["feature"]]["correlation"], abs=1e-12)
+    assert expected["c_index"]["correlation"] is None
+
+
+def test_random_oversampling_does_not_depend_on_the_layout(spark):
+    rows = [(i, 0) for i in range(6000)] + [(i // 2, 1) for i in range(40)] + [(-1, 1)] * 2400
+    df = spark.createDataFrame(rows, "k int, y int")
+    sample = R.oversample_random(df, "y", seed=5).groupBy("k", "y").count()
+    other = R.oversample_random(df.repartition(7).orderBy(F.desc("k")), "y", seed=5).groupBy("k", "y").count()
+    found = {(r["k"], r["y"]): r["count"] for r in sample.collect()}
+    assert found == {(r["k"], r["y"]): r["count"] for r in other.collect()}
+    ratio = 6000 / 2440
+    assert abs(found[-1, 1] - 2400 * ratio) < 5 * (2400 * ratio) ** 0.5  # equal rows are drawn independently
+
+
+def test_rare_positives_are_drawn_to_parity(spark):
+    df = spark.range(40_000).selectExpr("id", "int(id < 20) y")
+    positives = R.oversample_random(df, "y").where("y = 1").count()
+    assert abs(positives - 39_980) < 5 * 39_980 ** 0.5
+
+
 def test_class_balance_and_weights(tiny):
     bal = R.class_balance(tiny, "y").first()
     assert (bal["negatives"], bal["positives"], bal["ratio"]) == (6, 2, 3.0)

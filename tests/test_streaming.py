@@ -38,3 +38,15 @@ def test_stream_matches_batch(spark, small):
     b = sorted(tuple(r) for r in batch.select(*cols).collect())
     assert a == b
     assert streamed.where(F.col("score").isNull()).count() == 0
+
+
+def test_seen_ids_are_kept_on_disk(spark, tmp_path):
+    spark.range(50).selectExpr("id % 20 id").write.parquet(str(tmp_path / "in"))
+    before = spark.conf.get(ST.STATE_STORE)
+    stream = ST.read_flights(spark, str(tmp_path / "in"), spark.range(1).schema).dropDuplicates(["id"])
+    query = ST.write_stream(stream, str(tmp_path / "out"), str(tmp_path / "progress"))
+    query.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 20
+    kept = query.recentProgress[0]["stateOperators"][0]["customMetrics"]
+    assert any(name.startswith("rocksdb") for name in kept)
+    assert spark.conf.get(ST.STATE_STORE) == before
