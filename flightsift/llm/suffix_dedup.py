@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 LENGTH, LEAD = 50, 16
 REACH = LENGTH - LEAD + 1  # places in a stretch where its anchor can be
@@ -234,9 +235,25 @@ def repeats(documents: DataFrame) -> DataFrame:
     return documents.mapInPandas(suffixes, SUFFIXES).groupBy("bucket").applyInPandas(compared, REPEATS)
 
 
-def _cut(text: str | None, runs: list[bytes] | None) -> tuple[bytes, int, int]:
+@F.pandas_udf(BinaryType())
+def _packed(texts: pd.Series) -> pd.Series:
+    """Compressed texts, which take about half the room when they move."""
+    import zstandard
+
+    pack = zstandard.ZstdCompressor(6).compress
+    return texts.map(lambda text: None if text is None else pack(text.encode("utf-8", "surrogatepass")))
+
+
+@F.pandas_udf(StringType())
+def _unpacked(packed: pd.Series) -> pd.Series:
+    import zstandard
+
+    unpack = zstandard.ZstdDecompressor().decompress
+    return packed.map(lambda data: None if data is None else unpack(data).decode("utf-8", "surrogatepass"))
+
+
+def _cut(data: bytes, runs: list[bytes] | None) -> tuple[bytes, int, int]:
     """What remains of a text, and how many bytes in how many spans went."""
-    data = (text or "").encode("utf-8", "surrogatepass")
     if runs is None or not len(runs):
         return data, 0, 0
     starts, counts = np.frombuffer(b"".join(runs), "<u4").astype(np.int64).reshape(-1, 2).T
@@ -256,14 +273,20 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """
 
     @F.pandas_udf("kept binary, n_removed bigint, n_spans bigint")
-    def cut(text: pd.Series, runs: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_cut(*x) for x in zip(text, runs)], columns=["kept", "n_removed", "n_spans"])
+    def cut(packed: pd.Series, runs: pd.Series) -> pd.DataFrame:
+        import zstandard
+
+        unpack = zstandard.ZstdDecompressor().decompress
+        return pd.DataFrame([_cut(b"" if data is None else unpack(data), own) for data, own in zip(packed, runs)],
+                            columns=["kept", "n_removed", "n_spans"])
 
     found = repeats(documents).groupBy("doc_id").agg(F.collect_list("runs").alias("_runs"))
-    plain = documents.drop("_runs", "_cut", "kept", "n_bytes", "n_removed", "n_spans")
-    return (plain.join(found, "doc_id", "left").withColumn("_cut", cut.asNondeterministic()("text", "_runs"))
-            .select(*plain.columns, "_cut.kept", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                    "_cut.n_removed", "_cut.n_spans"))
+    plain = documents.drop("_runs", "_cut", "_packed", "kept", "n_bytes", "n_removed", "n_spans")
+    moved = (plain.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
+             .withColumn("_packed", _packed("text")).drop("text"))
+    return (moved.join(found, "doc_id", "left").withColumn("_cut", cut.asNondeterministic()("_packed", "_runs"))
+            .withColumn("text", _unpacked("_packed"))
+            .select(*plain.columns, "_cut.kept", "n_bytes", "_cut.n_removed", "_cut.n_spans"))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
