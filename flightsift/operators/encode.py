@@ -16,9 +16,10 @@ ones. Up to ``broadcast_max_values`` values in all, the most frequent of each
 column, are handed to MLlib's ``StringIndexerModel``, which looks each row up in
 a hash map shipped with the tasks. Small columns fit whole and need no shuffle,
 whatever the size of the others. Of a column with more values, the rest is
-joined by value; rows with common values pass that join without a key, so no
-hot value gathers in one task. The nominal metadata is removed, so learners
-treat indices as ordered numbers.
+joined by value; rows with common values pass that join without a key and are
+spread over all tasks. A hot value that the dictionary lacks is left to adaptive
+execution to split. The nominal metadata is removed, so learners treat indices
+as ordered numbers.
 """
 
 from __future__ import annotations
