@@ -43,8 +43,8 @@ def _finite(c: Column) -> Column:
     return ~F.isnan(c) & (F.abs(c) != F.lit(_INF))
 
 
-def _rank(df: DataFrame, order: list[Column], name: str = "rank",
-          rank_when: Column | None = None) -> DataFrame:
+def rank_features(df: DataFrame, order: list[Column], name: str = "rank",
+                  rank_when: Column | None = None) -> DataFrame:
     """Rank the rows of a small score table (one row per feature)."""
     if rank_when is None:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
@@ -53,6 +53,11 @@ def _rank(df: DataFrame, order: list[Column], name: str = "rank",
     return df.withColumn(name, F.when(eligible, F.row_number().over(w)).cast("int"))
 
 
+def rounded(score: Column, digits: int = 9) -> Column:
+    """A score to so many digits: features with the same values then tie, in whatever order they were summed."""
+    return F.format_string(f"%.{digits - 1}e", score).cast("double")
+
+
 def _cells(df: DataFrame, cols: list[str], ids: dict[str, Column] | None = None) -> DataFrame:
     """(ids..., feature, x): one row per input row and feature, x the value as a double.
 
@@ -115,7 +120,7 @@ def fisher_scores(df: DataFrame, label: str, cols: list[str]) -> DataFrame:
     score = F.try_divide(F.pow(F.col("m1") - F.col("m0"), 2), denom)
     scored = stats.select("feature", F.when(denom > 0, score).alias("score"))
     kept = scored.where(F.col("score").isNotNull() & _finite(F.col("score")))
-    return _rank(kept, [F.col("score").desc(), F.col("feature").asc()])
+    return rank_features(kept, [F.col("score").desc(), F.col("feature").asc()])
 
 
 def class_gap_scores(df: DataFrame, label: str, cols: list[str]) -> DataFrame:
@@ -123,8 +128,8 @@ def class_gap_scores(df: DataFrame, label: str, cols: list[str]) -> DataFrame:
     stats = _class_stats(df, label, cols)
     gap = F.when((F.col("n0") > 0) & (F.col("n1") > 0), F.abs(F.col("m1") - F.col("m0")))
     scored = stats.select("feature", gap.alias("score"))
-    return _rank(scored, [F.col("score").desc(), F.col("feature").asc()],
-                 rank_when=F.col("score").isNotNull())
+    return rank_features(scored, [F.col("score").desc(), F.col("feature").asc()],
+                         rank_when=F.col("score").isNotNull())
 
 
 def mad_scores(df: DataFrame, label: str, cols: list[str]) -> DataFrame:
@@ -134,7 +139,7 @@ def mad_scores(df: DataFrame, label: str, cols: list[str]) -> DataFrame:
     """
     cells = _cells(df, cols, {"__y": quoted(label).cast("double")})
     scored = cells.groupBy("feature").agg(F.avg(F.abs(F.col("x") - F.col("__y"))).alias("score"))
-    return _rank(scored, [F.col("score").desc(), F.col("feature").asc()])
+    return rank_features(scored, [F.col("score").desc(), F.col("feature").asc()])
 
 
 def _varies(c: Column) -> Column:
@@ -192,8 +197,8 @@ def label_correlations(df: DataFrame, label: str, cols: list[str], categorical:
     if categorical:
         parts.append(_category_correlations(df, label, list(categorical)))
     scored = reduce(DataFrame.unionByName, parts).withColumn("abs_correlation", F.abs("correlation"))
-    return _rank(scored, [F.col("abs_correlation").desc(), F.col("feature").asc()],
-                 rank_when=F.col("correlation").isNotNull())
+    return rank_features(scored, [F.col("abs_correlation").desc(), F.col("feature").asc()],
+                         rank_when=F.col("correlation").isNotNull())
 
 
 def _column_summary(df: DataFrame, cols: list[str]) -> dict[str, Row]:
@@ -316,15 +321,15 @@ def _value_counts_by_class(df: DataFrame, label: str, cols: list[str], reported:
         F.count_if(F.col("__y") == 0).alias("n0"), F.count_if(F.col("__y") == 1).alias("n1"))
 
 
-def _mixed_value_counts(df: DataFrame, label: str, categorical: list[str], numeric: list[str],
-                        reported: dict[str, str]) -> DataFrame:
-    """(feature, n0, n1) per distinct value of text and numeric features, from one scan.
+def value_class_counts(df: DataFrame, label: str, categorical: list[str], numeric: list[str]) -> DataFrame:
+    """(feature, value, n0, n1): rows of each class per distinct value of text and numeric features, from one scan.
 
     Each value is carried as a (text, number) pair with one side NULL, so text
     and numeric features share one unpivot; numbers keep their own equality
     (NaN is one value, -0.0 equals 0.0) instead of a text form.
     """
     y = quoted(label)
+    reported = {source: name for name, source, _ in chi_square_features(df, categorical, numeric)}
     pair = "struct<text: string, number: double>"
 
     def carried(c: str, is_text: bool) -> Column:
@@ -336,9 +341,8 @@ def _mixed_value_counts(df: DataFrame, label: str, categorical: list[str], numer
                       *[carried(c, False) for c in numeric])
     names = [reported[c] for c in categorical + numeric]
     cells = frame.unpivot(ids=["__y"], values=names, variableColumnName="feature", valueColumnName="value")
-    counts = cells.groupBy("feature", "value").agg(
+    return cells.groupBy("feature", "value").agg(
         F.count_if(F.col("__y") == 0).alias("n0"), F.count_if(F.col("__y") == 1).alias("n1"))
-    return counts.select("feature", "n0", "n1")
 
 
 def chi_square_scores(df: DataFrame, label: str, categorical: list[str], numeric: list[str]) -> DataFrame:
@@ -350,12 +354,14 @@ def chi_square_scores(df: DataFrame, label: str, categorical: list[str], numeric
     ``p_value = Q(dof / 2, statistic / 2)``; below ``P_VALUE_FLOOR`` it is 0.
     Categorical features are reported as ``<name>_index``.
     """
-    spark = df.sparkSession
-    features = chi_square_features(df, categorical, numeric)
-    reported = {src: name for name, src, _ in features}
-    cells = _mixed_value_counts(df, label, categorical, numeric, reported)
     # every feature has the same class sizes, so they come from the label column alone
     c0, c1 = (df.agg(F.count_if(quoted(label) == c)).scalar() for c in (0, 1))
+    names = [name for name, _, _ in chi_square_features(df, categorical, numeric)]
+    return chi_square_from_counts(value_class_counts(df, label, categorical, numeric), names, c0, c1)
+
+
+def chi_square_from_counts(cells: DataFrame, features: list[str], c0: Column, c1: Column) -> DataFrame:
+    """:func:`chi_square_scores` of counts per value, given the features in order and the size of each class."""
     rows = (F.col("n0") + F.col("n1")).cast("double")
 
     def cell(observed: str, total: Column) -> Column:
@@ -369,8 +375,8 @@ def chi_square_scores(df: DataFrame, label: str, categorical: list[str], numeric
     stats = stats.select("feature", F.when(dof > 0, F.col("statistic")).otherwise(0.0).alias("statistic"),
                          dof.alias("dof"))
     p = chi_square_p_value(F.col("statistic"), F.col("dof"))
-    positions = spark.createDataFrame([(name, pos) for name, _, pos in features],
-                                      "feature string, position int")
+    positions = cells.sparkSession.createDataFrame([(name, i) for i, name in enumerate(features)],
+                                                   "feature string, position int")
     out = stats.join(F.broadcast(positions), "feature").select(
         "feature", "position", "statistic", "dof", p.alias("p_value"))
     return out.select("feature", "position", "statistic", "dof",
@@ -385,12 +391,12 @@ def chi_square_select(scores: DataFrame, k: int = 30, rank_by: str = "p_value")
     classic selector's rule); ``rank_by='statistic'`` by statistic descending.
     """
     if rank_by == "p_value":
-        order = [F.col("p_value").asc(), F.col("position").asc()]
+        order = [rounded(F.col("p_value")).asc(), F.col("position").asc()]
     elif rank_by == "statistic":
-        order = [F.col("statistic").desc(), F.col("position").asc()]
+        order = [rounded(F.col("statistic")).desc(), F.col("position").asc()]
     else:
         raise ValueError("rank_by must be 'p_value' or 'statistic'")
-    ranked = _rank(scores, order)
+    ranked = rank_features(scores, order)
     return ranked.where(F.col("rank") <= k) if k is not None else ranked
 
 

@@ -28,6 +28,7 @@ from ..operators import models as M
 from ..operators import sampling as R
 from ..operators import selection as S
 from ..operators.clean import quoted
+from ..operators.importance import permutation_importance
 from ..session import fresh_output_dir
 from ..sources import files
 from . import datasets as D
@@ -399,3 +400,13 @@ def learning_curve_job(spark: SparkSession, folder: str) -> DataFrame:
     flights = everything.groupBy(*group).agg(F.count_if(F.col("side") == "train").alias("train_flights"))
     return flights.join(auc.groupBy(*group).agg(of("train"), of("test")), group, "left") \
         .select("classifier", "percent", "train_flights", "train_auc", "test_auc")
+
+
+def feature_importance_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """How far each classifier's test AUC falls when one schedule feature's values are shuffled among the flights."""
+    inputs = inputs_for_list(spark, folder, SCHEDULE_LIST)
+    models = M.fit_all(inputs.train, inputs.features, LABEL, M.KINDS, WEIGHT)
+    inputs.release()
+    path = f"{target or fresh_output_dir(spark, 'feature_importance')}/importance"
+    permutation_importance(models, inputs.test, inputs.features, LABEL, FL.KEY, FL.SEED).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

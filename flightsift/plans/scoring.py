@@ -175,10 +175,14 @@ def feature_ranking_comparison(spark: SparkSession, folder: str) -> DataFrame:
         "feature", F.col("rank").alias("fisher_rank"))
     mad = S.mad_scores(prep.df, FL.LABEL, prep.numeric).select(
         "feature", F.col("rank").alias("mad_rank"))
-    out = chi.join(corr, "feature", "left").join(fisher, "feature", "left").join(mad, "feature", "left")
-    ranks = ["chi_rank", "corr_rank", "fisher_rank", "mad_rank"]
-    methods = sum(F.when(F.col(r) <= TOP_K, 1).otherwise(0) for r in ranks)
-    return out.select("feature", *ranks, methods.cast("int").alias("methods"))
+    return with_methods(chi.join(corr, "feature", "left").join(fisher, "feature", "left").join(mad, "feature", "left"))
+
+
+def with_methods(ranks: DataFrame) -> DataFrame:
+    """The four ranks of every feature, and how many of them are among the best 30."""
+    columns = ["chi_rank", "corr_rank", "fisher_rank", "mad_rank"]
+    methods = sum(F.when(F.col(r) <= TOP_K, 1).otherwise(0) for r in columns)
+    return ranks.select("feature", *columns, methods.cast("int").alias("methods"))
 
 
 def feature_health(spark: SparkSession, folder: str) -> DataFrame:

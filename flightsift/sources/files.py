@@ -36,6 +36,12 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).option("header", "true").csv(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder stands at ``path``, in whatever file system it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(place)
+
+
 def write_together(tables: dict[str, DataFrame], target: str, write: Callable[[DataFrame, str], None]) -> None:
     """Write several tables under ``target``, which must not exist, so that all appear or none.
 
