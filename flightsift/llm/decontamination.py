@@ -5,12 +5,17 @@ leaves the hash as it was, so the seeds of a document still meet those of the be
 hit the item is laid over the document and compared word by word.
 
 A document holds a leak where a stretch of an item, as long as the item or ``STRETCH`` words, agrees
-with it in at least 80% of its words. Items with fewer than ``SHORTEST`` words prove nothing and are
-left out.
+with it in at least 80% of its words. An item with fewer than ``SHORTEST`` words proves nothing within
+a text; it leaks only where it is the whole document, word for word. Items without words are left out.
+
+No such stretch escapes the seeds: those of long items are chosen so that any two changed words leave one
+of them whole. A shorter item that may have k changed words is dealt out in turn to k + 1 seeds, which
+have no position in common, so one of them stays whole too.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -21,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHORTEST, STRETCH, SIMILARITY = 5, 13, 0.8
-#: Positions that count (1) within a stretch of words. Short items are hashed whole instead.
+#: Positions that count (1) within a stretch of words, for items of at least ``STRETCH`` words.
 SEEDS = ["11111", "1101011", "1110011", "101101001", "11001000101"]
 #: Most characters of benchmark text that one pass over the documents carries to the executors.
 PASS_CHARS = 50_000_000
@@ -36,21 +41,34 @@ class Index:
     def __init__(self, items: list[tuple[int, str]]):
         self.numbers: defaultdict[str, int] = defaultdict(lambda: len(self.numbers) + 1)
         texts = [(item, [self.numbers[w] for w in _words(text.lower())]) for item, text in items]
+        self.whole: defaultdict[tuple[int, ...], list[int]] = defaultdict(list)  # items too short to be found within a text
+        for item, words in texts:
+            if 0 < len(words) < SHORTEST:
+                self.whole[tuple(words)].append(item)
         texts = [(item, words) for item, words in texts if len(words) >= SHORTEST]
         self.numbers.default_factory = None  # words outside the benchmark have number 0
         self.items = [item for item, _ in texts]
         self.words = [np.array(words, np.int64) for _, words in texts]
-        shapes = {tuple(i for i, c in enumerate(seed) if c == "1") for seed in SEEDS}
-        self.shapes = sorted(shapes | {tuple(range(len(w))) for w in self.words if len(w) < STRETCH})
         hits: defaultdict[int, list[tuple[int, int]]] = defaultdict(list)
+        shapes = set()
         for n, words in enumerate(self.words):
-            for shape in self.shapes:
+            for shape in self.shapes_for(len(words)):
+                shapes.add(shape)
                 for at, seed in enumerate(self.hashed(words, shape).tolist()):
                     hits[seed].append((n, at))
+        self.shapes = sorted(shapes)
         self.hits = dict(hits)
         self.maybe = np.zeros(1 << 22, bool)  # a quick test that lets few other seeds pass
         self.maybe[np.fromiter(hits, np.uint64, len(hits)) >> np.uint64(42)] = True
 
+    @staticmethod
+    def shapes_for(size: int) -> list[tuple[int, ...]]:
+        """The positions that each seed of an item with ``size`` words takes, from the first that it takes."""
+        if size >= STRETCH:
+            return [tuple(i for i, c in enumerate(seed) if c == "1") for seed in SEEDS]
+        parts = 1 + size - math.ceil(SIMILARITY * size)
+        return sorted({tuple(range(0, size - start, parts)) for start in range(parts)})
+
     @staticmethod
     def hashed(words: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
         """A hash of the chosen positions for every place where the shape fits."""
@@ -65,6 +83,8 @@ class Index:
         """For each leaked item its id, best share of equal words, and where that stretch lies."""
         known = self.numbers.get
         words = np.array([known(w, 0) for w in _words((text or "").lower())], np.int64)
+        if len(words) < SHORTEST:
+            return [(item, 1.0, 0, len(words)) for item in self.whole.get(tuple(words.tolist()), ())]
         lines = set()
         for shape in self.shapes:
             seeds = self.hashed(words, shape)

@@ -31,8 +31,8 @@ def judge(pages: DataFrame, rules: DataFrame, url: str = "url", otherwise: str =
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row of ``pages``.
 
     ``rules(host, path, verdict)`` hold a host, which also stands for its subdomains, and a path that
-    ends in ``/``, which stands for all paths that begin with it. The longest fitting rule decides;
-    of two with the same host and path, ``allow`` wins. Where none fits, ``rule`` is null and the
+    ends in ``/``, which stands for all paths that begin with it. The longest fitting rule decides, of
+    two equally long that with the longer host; of two with the same host and path, ``allow`` wins. Where none fits, ``rule`` is null and the
     verdict is ``otherwise``. Columns of ``pages`` that have one of the four names are replaced.
     """
     rules = (rules.groupBy("host", "path").agg(F.min("verdict").alias("verdict"))
@@ -53,7 +53,7 @@ def judge(pages: DataFrame, rules: DataFrame, url: str = "url", otherwise: str =
                                                   256).alias("found")))
     short = lambda digest: F.substring(digest, 1, PREFIX_DIGITS)
     judged = (expressions.join(rules, short("found") == short("digest")).where("found = digest")
-              .groupBy("host", "path").agg(F.max_by(F.struct("rule", "verdict"), F.length("rule")).alias("best"))
+              .groupBy("host", "path").agg(F.max_by(F.struct("rule", "verdict"), F.struct(F.length("rule"), -F.col("n"))).alias("best"))
               .select("host", "path", "best.rule", "best.verdict"))
     return (pages.join(judged, ["host", "path"], "left")
             .withColumn("verdict", F.coalesce("verdict", F.lit(otherwise))))

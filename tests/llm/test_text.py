@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -107,10 +108,25 @@ def test_leaks_survive_changed_words(spark):
     benchmark = spark.createDataFrame([(5, " ".join(item)), (6, None), (7, ""), (8, "tie tie tie"), (None, "x")],
                                       "item_id bigint, text string")
     found = decontamination.leaks(spark.createDataFrame(rows(*texts), DOCUMENTS), benchmark).collect()
-    assert sorted((r.doc_id, r.item_id) for r in found) == [(9, 5), (10, 5)]
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(7, 8), (8, 8), (9, 5), (10, 5)]
     assert decontamination.leaks(spark.createDataFrame([], DOCUMENTS), benchmark).count() == 0
 
 
+def test_every_allowed_change_of_words_is_found():
+    size = range(1, 16)
+    items = {n: [f"item{n}word{i}" for i in range(n)] for n in size}
+    index = decontamination.Index([(n, " ".join(words)) for n, words in items.items()])
+    for n in size:
+        for changes in range(n // 5 + 2 if n > 4 else 2):
+            for changed in itertools.combinations(range(n), changes):
+                text = " ".join("other" if i in changed else w for i, w in enumerate(items[n]))
+                # of a longer item, the best 13 words count
+                share = max(np.mean([i not in changed for i in range(a, a + min(n, 13))]) for a in range(max(1, n - 12)))
+                leaked = bool(share >= 0.8 and (n > 4 or not changes))
+                assert [x[0] for x in index.overlaps(text)] == [n] * leaked
+                assert [x[0] for x in index.overlaps(f"a b c d {text} e")] == [n] * (leaked and n > 4)
+
+
 def test_licences_are_found_inside_texts(spark):
     notices = [t for _, t in licenses.TEMPLATES]
     texts = ODD + [words(i, 5 + i) + " " + t.upper() + " " + words(50 + i, 9) for i, t in enumerate(notices)]
@@ -179,6 +195,9 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
-def test_digest_of_ids_is_over_little_endian_numbers(spark):
-    ids = spark.createDataFrame([("the",)], "text string").select(bpe.encode(F.col("text"))).first()[0]
-    assert len(ids) == 4 and hashlib.sha256(ids).digest()
+def test_digest_of_ids_is_over_little_endian_numbers(spark, tmp_path):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE)) as file:
+        ranks = bpe.read_ranks(file.read())
+    spark.createDataFrame([(1, "the"), (2, None)], "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.ids_sha256 for r in bpe.encoded_documents(spark, str(tmp_path)).collect()}
+    assert found == {1: hashlib.sha256(ranks[b"the"].to_bytes(4, "little")).hexdigest(), 2: hashlib.sha256(b"").hexdigest()}

@@ -27,6 +27,12 @@ def test_url_rules(spark):
             assert found[i] == (host, path, *max(fits, key=lambda x: len(x[0]), default=(None, "allow")))
 
 
+def test_of_equally_long_rules_the_longer_host_decides(spark):
+    pages = spark.createDataFrame([(1, "http://x.com/a/1"), (2, "http://y.com/a/1")], "page_id int, url string")
+    rules = spark.createDataFrame([("com", "/a/", "block"), ("x.com", "/", "allow")], "host string, path string, verdict string")
+    assert {r.page_id: r.rule for r in url_filter.judge(pages, rules).collect()} == {1: "x.com/", 2: "com/a/"}
+
+
 def archive(version, *records):
     more = " 200 - - 0 f.arc" if version == 2 else ""
     body = f"{version} 0 test\n{' '.join(arc.FIELDS[str(version)])}\n\n".encode()
