@@ -23,6 +23,7 @@ one grouped aggregation, which makes its parameters checkable exactly.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -31,7 +32,7 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, Li
                                        LogisticRegression, NaiveBayes, RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ..session import fresh_output_dir
@@ -176,18 +177,25 @@ def cross_validate_all(train: DataFrame, kinds: tuple[str, ...], features: list[
     for the exact ROC area of each (ties counting half). The grid point with the
     best mean AUC is refitted on all training rows. Fits run concurrently within
     the fit budget; a refit that depends on no fold runs alongside them.
-    ``weight`` applies to logistic regression only.
+    ``weight`` applies to logistic regression only. Naive Bayes fits no fold: one
+    pass over the rows gives the sums of which all its fold models consist.
     """
     spark = train.sparkSession
     root = fresh_output_dir(spark, "held_out_scores")
     grids = {kind: expand_grid((grids or {}).get(kind)) for kind in kinds}
     weights = {kind: weight if kind == "logistic" else None for kind in kinds}
 
+    sums = fold_sums(train, features, label, fold_col) if "naive_bayes" in kinds else None
+
     def fold_task(kind: str, point: int, fold: int):
         def run():
-            model = fit_classifier(train.where(quoted(fold_col) != fold), kind, features, label, weights[kind], seed,
-                                   **grids[kind][point])
-            held_out = predict(model, train.where(quoted(fold_col) == fold), kind, keep=[label])
+            held_out, params = train.where(quoted(fold_col) == fold), grids[kind][point]
+            if kind == "naive_bayes" and set(params) <= {"smoothing"}:
+                model = naive_bayes_without_fold(sums, features, fold, **params)
+                held_out = held_out.select(quoted(label), naive_bayes_score(model, features)[1].alias("score"))
+            else:
+                model = fit_classifier(train.where(quoted(fold_col) != fold), kind, features, label, weights[kind], seed, **params)
+                held_out = predict(model, held_out, kind, keep=[label])
             held_out.select(quoted(label).cast("int").alias("label"), "score").write.parquet(f"{root}/kind={kind}/point={point}/fold={fold}")
         return run
 
@@ -258,6 +266,28 @@ def naive_bayes_parameters(train: DataFrame, features: list[str], label: str,
                          log_prior.alias("log_prior"), log_weight.alias("log_weight"))
 
 
+def fold_sums(train: DataFrame, features: list[str], label: str, fold_col: str) -> list[Row]:
+    """For each fold and class its number of ``rows`` and the ``sums`` of all features, from one aggregation."""
+    return (train.groupBy(quoted(fold_col).alias("fold"), quoted(label).cast("int").alias("label"))
+            .agg(F.count("*").alias("rows"), F.array(*[F.sum(quoted(f).cast("double")) for f in features]).alias("sums"))
+            .collect())  # two rows for each fold
+
+
+def naive_bayes_without_fold(sums: list[Row], features: list[str], fold: int, smoothing: float = 1.0) -> list[dict]:
+    """:func:`naive_bayes_parameters` of the rows outside ``fold``, from :func:`fold_sums`."""
+    kept = [r for r in sums if r["fold"] != fold]
+    total = sum(r["rows"] for r in kept)
+    params = []
+    for c in (0, 1):
+        own = [r for r in kept if r["label"] == c]
+        per_feature = [math.fsum(r["sums"][i] for r in own) for i in range(len(features))]
+        prior = math.log((sum(r["rows"] for r in own) + smoothing) / (total + 2 * smoothing))
+        everything = math.fsum(per_feature) + len(features) * smoothing
+        params += [{"label": c, "feature": f, "log_prior": prior, "log_weight": math.log((s + smoothing) / everything)}
+                   for f, s in zip(features, per_feature)]
+    return params
+
+
 def naive_bayes_score(params: list[dict], features: list[str]) -> tuple[Column, Column]:
     """(raw_score, score) columns of a closed-form naive Bayes model.
 

@@ -110,7 +110,7 @@ def test_compare_classifiers(orders_split):
 def test_cross_validation_ranks_each_fold_on_its_own(orders_split):
     train, _ = orders_split
     folded = R.assign_folds(train, "row_id").cache()
-    features = BASE + ["duration"]
+    features = BASE  # with the leaking column any depth is perfect, so none is best
     found = M.cross_validate_all(folded, ("tree", "naive_bayes"), features, "label", "fold",
                                  grids={"tree": {"maxDepth": [1, 5]}})
     assert set(found) == {"tree", "naive_bayes"} and len(found["tree"].grid_scores) == 2
@@ -141,3 +141,18 @@ def test_naive_bayes_knows_a_class_that_training_lacks(spark):
     assert found[1, "b"]["log_weight"] == pytest.approx(math.log(1 / 2))
     score = M.naive_bayes_score([r.asDict() for r in found.values()], ["a", "b"])[1]
     assert all(0 <= r[0] < 0.5 for r in df.select(score).collect())
+
+
+def test_naive_bayes_folds_equal_separate_fits(spark):
+    data = spark.range(600).select(
+        (F.col("id") % 3).cast("int").alias("fold"), (F.col("id") * 7919 % 13 > 8).cast("int").alias("label"),
+        (F.col("id") * 7919 % 13 + F.col("id") % 5).cast("double").alias("a"), (F.col("id") * 31 % 17).cast("double").alias("b"))
+    found = M.cross_validate(data, "naive_bayes", ["a", "b"], "label", "fold", folds=3, grid={"smoothing": [0.5, 2.0]})
+    for params, mean in found.grid_scores:
+        fits = [M.fit_classifier(data.where(F.col("fold") != f), "naive_bayes", ["a", "b"], "label", **params) for f in range(3)]
+        scored = [M.predict(m, data.where(F.col("fold") == f), "naive_bayes", ["fold", "label"]) for f, m in enumerate(fits)]
+        auc = V.roc_auc(scored[0].union(scored[1]).union(scored[2]), ["fold"], "label", F.round("score", 12)).collect()
+        assert mean == pytest.approx(sum(r["auc"] for r in auc) / 3, abs=1e-3)
+        own = M.naive_bayes_without_fold(M.fold_sums(data, ["a", "b"], "label", "fold"), ["a", "b"], 0, **params)
+        theta = fits[0].stages[-1].theta.toArray()
+        assert [p["log_weight"] for p in own] == pytest.approx([*theta[0], *theta[1]], abs=1e-12)
