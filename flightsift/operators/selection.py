@@ -53,7 +53,7 @@ def rank_features(df: DataFrame, order: list[Column], name: str = "rank",
     return df.withColumn(name, F.when(eligible, F.row_number().over(w)).cast("int"))
 
 
-def rounded(score: Column, digits: int = 9) -> Column:
+def rounded(score: Column, digits: int = 12) -> Column:
     """A score to so many digits: features with the same values then tie, in whatever order they were summed."""
     return F.format_string(f"%.{digits - 1}e", score).cast("double")
 
@@ -372,7 +372,7 @@ def chi_square_from_counts(cells: DataFrame, features: list[str], c0: Column, c1
                                          F.sum(cell("n0", c0) + cell("n1", c1)).alias("statistic"))
     classes = (c0 > 0).cast("int") + (c1 > 0).cast("int")
     dof = ((F.col("values") - 1) * (classes - 1)).cast("bigint")
-    stats = stats.select("feature", F.when(dof > 0, F.col("statistic")).otherwise(0.0).alias("statistic"),
+    stats = stats.select("feature", F.when(dof > 0, rounded(F.col("statistic"))).otherwise(0.0).alias("statistic"),
                          dof.alias("dof"))
     p = chi_square_p_value(F.col("statistic"), F.col("dof"))
     positions = cells.sparkSession.createDataFrame([(name, i) for i, name in enumerate(features)],
@@ -391,9 +391,9 @@ def chi_square_select(scores: DataFrame, k: int = 30, rank_by: str = "p_value")
     classic selector's rule); ``rank_by='statistic'`` by statistic descending.
     """
     if rank_by == "p_value":
-        order = [rounded(F.col("p_value")).asc(), F.col("position").asc()]
+        order = [F.col("p_value").asc(), F.col("position").asc()]
     elif rank_by == "statistic":
-        order = [rounded(F.col("statistic")).desc(), F.col("position").asc()]
+        order = [F.col("statistic").desc(), F.col("position").asc()]
     else:
         raise ValueError("rank_by must be 'p_value' or 'statistic'")
     ranked = rank_features(scores, order)
