@@ -22,7 +22,7 @@ def save_scorer(spark: SparkSession, folder: str, path: str) -> None:
     prep = FL.labelled(spark, folder)
     features = D.list_features(spark, folder, prep, X.SCHEDULE_LIST)
     encoding = D.fit_encoding(prep, features)
-    inputs = X.model_inputs(D.prepare_datasets(prep, features, encoding=encoding), fits=1)
+    inputs = X.model_inputs(D.prepare_datasets(prep, features, encoding=encoding, counted=True), fits=1)
     encoding.save(f"{path}/categories")
     M.fit_classifier(inputs.train, KIND, features, X.LABEL).save(f"{path}/model")
     inputs.release()

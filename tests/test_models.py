@@ -11,6 +11,8 @@ from flightsift.operators import clean as C
 from flightsift.operators import metrics as V
 from flightsift.operators import models as M
 from flightsift.operators import sampling as R
+from flightsift.plans import datasets as D
+from flightsift.plans import flights as FL
 
 LABELLED_ORDERS = """
 SELECT row_id,
@@ -156,3 +158,32 @@ def test_naive_bayes_folds_equal_separate_fits(spark):
         own = M.naive_bayes_without_fold(M.fold_sums(data, ["a", "b"], "label", "fold"), ["a", "b"], 0, **params)
         theta = fits[0].stages[-1].theta.toArray()
         assert [p["log_weight"] for p in own] == pytest.approx([*theta[0], *theta[1]], abs=1e-12)
+
+
+def test_counted_copies_stand_for_repeated_rows(spark):
+    rows = [(i, float(i * 7 % 11), float(i * 5 % 13), int(i * 7 % 11 + i % 4 > 7), i % 3, 1 + i % 3) for i in range(90)]
+    counted = spark.createDataFrame(rows, f"id int, a double, b double, label int, fold int, {R.COPIES} int").coalesce(1)
+    plain = R.repeated(counted)
+    assert plain.count() == sum(r[-1] for r in rows)
+    assert R.class_counts(counted, "label").first() == R.class_counts(plain, "label").first()
+    both = [R.class_weights(df, "label").cache() for df in (counted, plain)]
+    models = [M.fit_all(train, ["a", "b"], "label", M.KINDS, "weight") for train in both]
+    for kind in M.KINDS:
+        found = [[r["score"] for r in M.predict(fitted[kind], counted, kind, keep=["id"]).orderBy("id").collect()]
+                 for fitted in models]
+        assert found[0] == pytest.approx(found[1], rel=0.01, abs=0.01), kind
+    folds = [M.cross_validate_all(train, ("tree", "naive_bayes"), ["a", "b"], "label", "fold", folds=3) for train in both]
+    for kind in folds[0]:
+        one, other = ([tuple(r) for r in found[kind].folds.orderBy("fold").collect()] for found in folds)
+        assert [r[:2] for r in one] == [r[:2] for r in other]
+        assert [r[2] for r in one] == pytest.approx([r[2] for r in other])
+
+
+def test_counted_training_tables_hold_the_same_copies(spark, small):
+    prep = FL.labelled(spark, small)
+    for mode in D.MODES:
+        plain, test = D.prepare_frames(prep, ["Distance"], mode)
+        counted, same_test = D.prepare_frames(prep, ["Distance"], mode, counted=True)
+        assert counted.count() < plain.count()
+        assert sorted(map(tuple, R.repeated(counted).collect())) == sorted(map(tuple, plain.collect()))
+        assert test.count() == same_test.count()
