@@ -26,6 +26,25 @@ DIGITS = 9
 ANY_DELIVERY = "[0-9]" * DIGITS
 
 
+MOST_LOOKED_UP = 2_000_000
+"""Most repeated record ids that are looked up in memory, where they take about 100 MB."""
+
+
+def one_of_each(flights: DataFrame, most: int = MOST_LOOKED_UP) -> DataFrame:
+    """One row of each record; rows without an id count as one record.
+
+    Few records are sent twice, so only the ids move to find them, and then only the rows that
+    share one. With more than ``most`` repeated ids, all rows move.
+    """
+    key = F.col(FL.KEY)
+    again = flights.where(key.isNotNull()).groupBy(key.alias("again")).count().where("count > 1").select("again").checkpoint()
+    if again.count() > most:
+        return flights.dropDuplicates([FL.KEY])
+    marked = flights.join(F.broadcast(again), key == F.col("again"), "left")
+    copied = key.isNull() | F.col("again").isNotNull()
+    return marked.where(~copied).union(marked.where(copied).dropDuplicates([FL.KEY])).drop("again")
+
+
 def _unseen(flights: DataFrame, target: str) -> DataFrame:
     """One row of each record that no earlier delivery held.
 
@@ -34,7 +53,7 @@ def _unseen(flights: DataFrame, target: str) -> DataFrame:
     known = flights.sparkSession.read.parquet(f"{target}/{ANY_DELIVERY}/ids").withColumnRenamed(FL.KEY, "known")
     low, high = flights.agg(F.min(FL.KEY), F.max(FL.KEY)).first()
     near = known.where(F.col("known").between(low, high) | F.col("known").isNull())
-    return flights.join(near, F.col(FL.KEY).eqNullSafe(F.col("known")), "left_anti").dropDuplicates([FL.KEY])
+    return one_of_each(flights).join(near, F.col(FL.KEY).eqNullSafe(F.col("known")), "left_anti")
 
 
 def count_delivery(flights: DataFrame, target: str, number: int) -> None:
@@ -47,7 +66,7 @@ def count_delivery(flights: DataFrame, target: str, number: int) -> None:
     if files.exists(spark, folder):  # it was counted before the stream could note its progress
         return
     ensure_checkpoint_dir(spark)
-    fresh = _unseen(flights, target) if number else flights.dropDuplicates([FL.KEY])
+    fresh = _unseen(flights, target) if number else one_of_each(flights)
     prep = FL.labelled_frame(C.clean(fresh.persist(StorageLevel.DISK_ONLY)))
     counts = S.value_class_counts(prep.df, FL.LABEL, prep.categorical, prep.numeric)
     if number:

@@ -44,3 +44,14 @@ def test_a_delivery_is_counted_once_if_the_stream_forgot_it(spark, small, tmp_pa
     counts = spark.read.parquet(f"{tmp_path}/000000001/counts").where("feature = 'Year'")
     ids = spark.read.parquet(f"{tmp_path}/{live_ranking.ANY_DELIVERY}/ids")
     assert counts.agg(F.sum(F.col("n0") + F.col("n1"))).first()[0] == ids.count() == ids.distinct().count()
+
+
+def test_only_copies_of_flights_move(spark):
+    made_up = [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "d"), (None, "d")]
+    flights = spark.createDataFrame(made_up, "record_id long, Airline string")
+    for most in (0, 10):  # all rows move, or only those with a repeated id
+        found = live_ranking.one_of_each(flights, most)
+        assert found.columns == flights.columns
+        assert sorted(r.Airline for r in found.collect()) == ["a", "b", "c", "d"]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Union") or "Union" in plan.splitlines()[1]
