@@ -64,6 +64,8 @@ def test_datasets_from_csv(spark, small, tmp_path):
     assert made.columns == ["side", "Distance", "Origin_index", "Cancelled"]
     assert {r.side for r in made.select("side").distinct().collect()} == {"train", "test"}
     assert spark.read.option("header", True).csv(f"{target}/train").columns == made.columns[1:]
+    written = [r.path for side in ("train", "test") for r in spark.read.format("binaryFile").load(f"{target}/{side}").select("path").collect()]
+    assert written and all(path.endswith(".csv.gz") for path in written)
     with pytest.raises(FileExistsError):
         from_csv.prepare_datasets(spark, source, names, target)
 
