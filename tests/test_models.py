@@ -61,6 +61,18 @@ def test_leaking_column_gives_perfect_separation(orders_split):
         assert 0.5 <= without <= 0.95, kind
 
 
+@pytest.mark.parametrize("kind", ["logistic", "forest"])
+def test_packed_rows_give_the_same_model(orders_split, kind):
+    train, test = orders_split
+    packed = M.with_columns(M.with_vectors(train, BASE), BASE)
+    scores = []
+    for rows in (train, packed):
+        model = M.fit_classifier(rows, kind, BASE, "label")
+        scores += [[tuple(r) for r in M.predict(model, side, kind, keep=["row_id"]).orderBy("row_id").limit(50).collect()]
+                   for side in (test, M.with_vectors(test, BASE))]
+    assert all(found == scores[0] for found in scores)
+
+
 def test_naive_bayes_matches_mllib(spark):
     rows = [(1.0, 0.0, 3.0, 1), (2.0, 1.0, 0.0, 0), (0.0, 4.0, 1.0, 1), (5.0, 2.0, 2.0, 0), (1.0, 1.0, 1.0, 0)]
     df = spark.createDataFrame(rows, "a double, b double, c double, label int")
