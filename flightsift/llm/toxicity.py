@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,7 +35,7 @@ LEAST_TEXTS = 20
 TRAINING_WINDOWS, TRAINING_TEXTS, CALIBRATION_TEXTS = 80_000, 4_000, 6_000
 THRESHOLD = 0.7
 #: Word scores that a Python worker remembers.
-MEMO_WORDS = 300_000
+MEMO_WORDS = 100_000
 
 _words = re.compile(r"\w+").findall
 
@@ -185,14 +184,9 @@ def fit(documents: DataFrame, labels: DataFrame) -> Scorer:
 
 
 def _apply(text: Column, model: Scorer, method: str) -> Column:
-    given = model.weights, model.bias, model.slope, model.shift
-
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        each = getattr(Scorer(*given), method)
-        for texts in batches:
-            yield pd.Series([each(x) for x in texts], dtype=float)
-
-    return F.pandas_udf(scored, "double")(text)
+    """A column of ``method`` for each text. Workers get few texts at a time, as thousands of long ones need much memory."""
+    fresh = Scorer(model.weights, model.bias, model.slope, model.shift)
+    return F.udf(getattr(fresh, method), "double", useArrow=False)(text)
 
 
 def score(text: Column, model: Scorer) -> Column:

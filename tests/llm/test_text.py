@@ -173,6 +173,13 @@ def test_toxicity_is_learnt_from_a_tiny_share_of_the_windows(spark, monkeypatch)
     assert model.weights.any() and model.score("grumblefoot " * 8) > model.score(plain[0])
 
 
+def test_toxicity_hands_few_texts_at_a_time_to_a_worker(spark):
+    model = toxicity.Scorer(np.zeros(toxicity.BUCKETS, np.float32), 0.0)
+    scored = spark.createDataFrame(rows("some text"), DOCUMENTS).select(toxicity.score(F.col("text"), model))
+    plan = scored._jdf.queryExecution().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan  # an Arrow batch holds thousands of texts
+
+
 PARAGRAPH = "A paragraph with commas, and more than one clause. It has two sentences."
 
 
