@@ -56,6 +56,22 @@ def test_stages_on_csv_equal_those_on_tables(spark, small, tmp_path):
         from_csv.score_by_fisher(spark, source, target)
 
 
+def test_scoring_stages_share_one_inference_of_types(spark, small, tmp_path, monkeypatch):
+    source, inferred, read = f"{tmp_path}/source", [], files.read_csv
+    files.write_csv(spark.read.parquet(f"{small}/flight_records.parquet"), source)
+
+    def counted(spark, path, schema=None):
+        inferred.append(schema is None)
+        return read(spark, path, schema)
+
+    monkeypatch.setattr(files, "read_csv", counted)
+    found = from_csv.score_features(spark, source, f"{tmp_path}/all")
+    assert inferred == [True] + [False] * 4
+    alone = from_csv.score_by_mad(spark, source, f"{tmp_path}/alone")
+    ranks = lambda rows: sorted(rows.where("method = 'mad'").select("feature", "rank").collect())
+    assert ranks(found) == ranks(alone)
+
+
 def test_datasets_from_csv(spark, small, tmp_path):
     source, names, target = (f"{tmp_path}/{n}" for n in ("source", "names", "target"))
     files.write_csv(spark.read.parquet(f"{small}/flight_records.parquet"), source)
