@@ -31,8 +31,8 @@ REACH = LENGTH - LEAD + 1  # places in a stretch where its anchor can be
 PIECE, RANGE = 2_000_000, 8_000_000
 #: Most splitters; if the corpus needs more ranges, each is divided further by a hash of the leading bytes.
 SPLITTERS, SAMPLED = 10_000, 50
-#: Stretches that are compared at once.
-COMPARED = 500_000
+#: Stretches that are compared at once, and those whose anchors are sought at once, which spares a task memory.
+COMPARED, BLOCK = 200_000, 100_000
 
 _draw = np.random.default_rng(50)
 _BYTES = _draw.integers(1, 1 << 63, 256, np.uint64)
@@ -46,7 +46,7 @@ REPEATS = "doc_id bigint, runs binary"
 
 def _words(text: np.ndarray) -> np.ndarray:
     """The eight bytes from each place on, as numbers that sort like the bytes."""
-    return np.ndarray(max(0, len(text) - 7), ">u8", text.tobytes(), strides=(1,))
+    return np.ndarray(max(0, len(text) - 7), ">u8", text, strides=(1,))
 
 
 def _leading(words: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -57,6 +57,13 @@ def _leading(words: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 def _anchors(text: np.ndarray) -> np.ndarray:
     """For each stretch of ``LENGTH`` bytes, the place where the ``LEAD`` bytes with the lowest hash begin."""
+    anchors = np.empty(max(0, len(text) - LENGTH + 1), np.int32)
+    for start in range(0, len(anchors), BLOCK):
+        anchors[start:start + BLOCK] = start + _block_anchors(text[start:start + BLOCK + LENGTH - 1])
+    return anchors
+
+
+def _block_anchors(text: np.ndarray) -> np.ndarray:
     hashes = _BYTES[text]
     for i, n in enumerate((1, 2, 4, 8)):
         hashes = hashes[:-n] * _FACTORS[i] + hashes[n:]
@@ -70,8 +77,9 @@ def _anchors(text: np.ndarray) -> np.ndarray:
 
 def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """``starts[i], starts[i] + 1, ...``, ``counts[i]`` of them, for each i."""
-    ends = np.cumsum(counts)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + counts, counts)
+    spread = np.repeat(starts - np.cumsum(counts) + counts, counts)
+    spread += np.arange(len(spread))
+    return spread
 
 
 def _repeated(words: np.ndarray, starts: np.ndarray, counts: np.ndarray, leads: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -110,15 +118,21 @@ def _repeated(words: np.ndarray, starts: np.ndarray, counts: np.ndarray, leads:
     return np.concatenate(found)
 
 
-def _runs(places: np.ndarray, anchors: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and counts of consecutive places (with the same anchor)."""
-    breaks = np.diff(places) != 1
-    if anchors is not None:
-        breaks |= np.diff(anchors[places]) != 0
-    heads = np.flatnonzero(np.concatenate([[True], breaks]))[:len(places)]
+def _runs(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and counts of consecutive places."""
+    heads = np.flatnonzero(np.concatenate([[True], np.diff(places) != 1]))[:len(places)]
     return places[heads], np.diff(np.append(heads, len(places)))
 
 
+def _anchored_runs(wanted: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and counts of consecutive places that are ``wanted`` and have the same anchor."""
+    first, last, change = wanted.copy(), wanted.copy(), anchors[1:] != anchors[:-1]
+    first[1:] &= change | ~wanted[:-1]
+    last[:-1] &= change | ~wanted[1:]
+    starts = np.flatnonzero(first)
+    return starts, np.flatnonzero(last) + 1 - starts
+
+
 def _answers(docs: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
     """Runs of repeated stretches, packed by document."""
     order = np.argsort(docs, kind="stable")
@@ -154,8 +168,10 @@ def _joined(held: list[tuple[bytes, int, int]]) -> tuple[np.ndarray, np.ndarray,
 
 
 def _stretches(borders: np.ndarray) -> np.ndarray:
-    """Places where a stretch begins that stays within its piece."""
-    return _spread(borders[:-1], np.diff(borders) - LENGTH + 1)
+    """For each place where a stretch begins, whether it stays within its piece."""
+    within = np.ones(borders[-1] - LENGTH + 1, bool)
+    within[_spread(borders[1:-1] - LENGTH + 1, np.full(len(borders) - 2, LENGTH - 1))] = False
+    return within
 
 
 def _splitters(documents: DataFrame, ranges: int) -> np.ndarray:
@@ -190,18 +206,18 @@ def repeats(documents: DataFrame) -> DataFrame:
 
         pack = zstandard.ZstdCompressor(6).compress
         for text, borders, docs, offsets in _pieces(frames):
-            words, anchors, places = _words(text), _anchors(text), _stretches(borders)
-            starts, counts = _runs(places, anchors)
+            words, anchors, new = _words(text), _anchors(text), _stretches(borders)
+            starts, counts = _anchored_runs(new, anchors)
             piece = np.searchsorted(borders, starts, "right") - 1
-            known = np.zeros(len(text), bool)
-            known[_repeated(words, starts, counts, anchors[starts], docs[piece])] = True
-            settled, n = _runs(np.flatnonzero(known))
+            known = np.sort(_repeated(words, starts, counts, anchors[starts], docs[piece]))
+            new[known] = False
+            settled, n = _runs(known)
             piece = np.searchsorted(borders, settled, "right") - 1
             done = _answers(docs[piece], settled - borders[piece] + offsets[piece], n)
             if len(done):
                 yield pd.DataFrame({"bucket": -1 - done["doc_id"] % wanted, "docs": [np.int64(d).tobytes() for d in done["doc_id"]],
                                     "starts": done["runs"], "counts": None, "leads": None, "around": None})
-            starts, counts = _runs(places[~known[places]], anchors)
+            starts, counts = _anchored_runs(new, anchors)
             piece = np.searchsorted(borders, starts, "right") - 1
             leads = anchors[starts]
             buckets = np.searchsorted(splitters, _leading(words, leads), "right") * parts
@@ -223,7 +239,13 @@ def repeats(documents: DataFrame) -> DataFrame:
         if key[0] < 0:  # settled where they were found
             return pd.DataFrame({"doc_id": [int(np.frombuffer(d, np.int64)[0]) for d in frame["docs"]], "runs": frame["starts"]})
         unpack = zstandard.ZstdDecompressor().decompress
-        joined = lambda column, kind: np.frombuffer(b"".join(map(unpack, frame[column])), kind)
+
+        def joined(column: str, kind: type) -> np.ndarray:
+            data = bytearray()
+            for packed in frame[column]:
+                data += unpack(packed)
+            return np.frombuffer(data, kind)
+
         docs, starts = joined("docs", np.int64), joined("starts", np.int64)
         counts, leads = joined("counts", np.uint8).astype(np.int64), joined("leads", np.uint8).astype(np.int64)
         text = joined("around", np.uint8)

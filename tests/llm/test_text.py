@@ -6,12 +6,14 @@ import hashlib
 import itertools
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from flightsift.llm import bpe, decontamination, html_text, licenses, simhash, suffix_dedup, toxicity
 
 DOCUMENTS = "doc_id bigint, text string, kept string, bits string"  # two columns named like results
@@ -72,6 +74,38 @@ def test_repeats_equal_brute_force(spark, monkeypatch):
         assert (bytes(found[i].kept), found[i].n_removed, found[i].n_spans) == expected
 
 
+def test_anchors_take_little_memory_and_do_not_depend_on_blocks(monkeypatch):
+    text = np.random.default_rng(1).integers(97, 101, 1_000_000).astype(np.uint8)
+    tracemalloc.start()
+    found = suffix_dedup._anchors(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12 * len(text)
+    monkeypatch.setattr(suffix_dedup, "BLOCK", len(text))
+    assert (found == suffix_dedup._anchors(text)).all()
+
+
+def test_pipeline_hands_python_few_documents_at_once(spark, monkeypatch, tmp_path):
+    spark.range(5000).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    sizes = lambda frames: (frame.assign(id=len(frame)).head(1) for frame in frames)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", lambda spark, docs, folder: docs.mapInPandas(sizes, "id long"))])
+    before = spark.conf.get(corpus_pipeline.BATCH_CONF)
+    assert [r.id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()] == [1000] * 5
+    assert spark.conf.get(corpus_pipeline.BATCH_CONF) == before
+
+
+def test_pipeline_cuts_repeats_in_one_python_step(spark):
+    shared, own = words(1, 30), words(2, 30)
+    texts = [None, "", shared, shared, own + "ß" + shared, own + "à" + shared]  # the last two differ in half a character
+    docs = spark.createDataFrame([(i, t, -1) for i, t in enumerate(texts)], "doc_id bigint, text string, n_chars int")
+    cut = corpus_pipeline.cut_repeats(spark, docs, "")
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 2  # packing and cutting; each step more takes a Python worker for every core
+    found = {r.doc_id: (r.text, r.n_chars) for r in cut.collect()}
+    left = {i: data.decode("utf-8", "replace") for i, (data, *_) in enumerate(removed(texts)) if i > 3}
+    assert found == {0: (None, -1), 1: ("", -1), 2: (shared, -1)} | {i: (t, len(t)) for i, t in left.items() if t}
+
+
 def test_leading_bytes_are_in_text_order():
     data = words(3, 60).encode()
     text, places = np.frombuffer(data, np.uint8), np.arange(len(data) - suffix_dedup.LEAD + 1)
